@@ -1,0 +1 @@
+"""Running all layers of the warehouse from one entry point."""

@@ -1,0 +1,60 @@
+"""Whole refreshes of a temporary warehouse."""
+
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tiffin.core.load import SALES_ID_MARK
+from tiffin.pipeline.refresh import control_totals, refresh_warehouse
+from tiffin.sources.folder import Sources
+from tiffin.storage.marks import Mark, MarkLog
+from tiffin.storage.warehouse import Warehouse
+
+
+class _DrillStop(Exception):
+    """Ends a run on purpose."""
+
+
+class _StopBeforeSalesMark(MarkLog):
+    """A mark log that ends the run once the facts are stored, instead of logging their mark."""
+
+    def log(self, key: str, mark: Mark) -> None:
+        if key == SALES_ID_MARK:
+            raise _DrillStop
+        super().log(key, mark)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill an empty warehouse from raw sources to stored report; returns the settlement mart."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_warehouse(warehouse, Sources(spark, source_dir))
+    return warehouse.marts.settlement.read()
+
+
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse that stands at the logged marks, recomputing only changed mart groups."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    refresh_warehouse(warehouse, sources.as_last_staged(), whole_mart=False)
+    refresh_warehouse(warehouse, sources, whole_mart=False)
+    return warehouse.marts.settlement.read()
+
+
+def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A restart drill: refresh, stop a second run before its last mark, and refresh again.
+
+    Returns the control totals of the stored tables, which show that no row is lost or doubled.
+    """
+    sources = Sources(spark, source_dir)
+    path = Warehouse.temporary(spark).path
+    refresh_warehouse(Warehouse(spark, path), sources.as_last_staged())
+
+    stopping = Warehouse(spark, path)
+    stopping.core.marks = _StopBeforeSalesMark(spark, stopping.core.marks.path)
+    with suppress(_DrillStop):
+        refresh_warehouse(stopping, sources)
+
+    restarted = Warehouse(spark, path)
+    refresh_warehouse(restarted, sources)
+    staging, core = restarted.staging, restarted.core
+    staged = [*staging.documents.values(), staging.ranks, staging.accounts, staging.event_log]
+    return control_totals([*staged, *core.dimensions(), core.sales, restarted.marts.settlement])

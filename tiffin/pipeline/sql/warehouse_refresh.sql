@@ -1,0 +1,2 @@
+-- uses: settlement_report
+FROM settlement_report
