@@ -12,14 +12,11 @@ from tiffin.core.restaurants import quarantine_menu_items, store_products, store
 from tiffin.core.sales import repair_links, store_sales
 from tiffin.functions import times
 from tiffin.operators.batches import Batch, next_batch
-from tiffin.operators.keyed import first_per_key, matching
-from tiffin.operators.partitions import union_all
-from tiffin.operators.surrogates import with_hashed_ids
+from tiffin.operators.keyed import first_per_key
 from tiffin.plans import dimensions, documents
 from tiffin.session import concurrently
 from tiffin.sources.folder import Changes
 from tiffin.storage.scratch import materialize, scratch_scope
-from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Core
 
 # The fact's mark is an event id. A warehouse that goes by event time keeps that mark instead.
@@ -33,10 +30,6 @@ _MEMBERS = {
 }
 
 
-class DuplicateIdError(RuntimeError):
-    """Two rows of a dimension have the same surrogate id."""
-
-
 def accept_documents(core: Core, collection: str, rows: DataFrame) -> DataFrame:
     """The typed versions among feed rows, after quarantining the unreadable ones."""
     sifted = materialize(documents.sift(rows, _MEMBERS[collection]))
@@ -44,22 +37,6 @@ def accept_documents(core: Core, collection: str, rows: DataFrame) -> DataFrame:
     return sifted.where("readable").drop("readable", "object_value")
 
 
-def check_unique_ids(since: dict[Table, int]) -> None:
-    """Raise if an id written to one of the tables after the given version occurs twice in it."""
-    ids = [
-        matching(table.read(), table.changes_since(version), ["id"]).select(
-            F.lit(table.name).alias("dimension"), "id"
-        )
-        for table, version in since.items()
-        if table.version() > version
-    ]
-    if not ids:
-        return
-    repeated = union_all(ids).groupBy("dimension", "id").count().where(F.col("count") > 1).first()
-    if repeated:
-        raise DuplicateIdError(f"{repeated.dimension} holds the id {repeated.id} more than once")
-
-
 class CoreLoad:
     """One run of the core load over staged changes.
 
@@ -77,10 +54,8 @@ class CoreLoad:
         """Upsert the current state of changed users."""
         with self._new_versions("users", "users") as versions:
             if versions is not None:
-                table = self.core.users
                 users = dimensions.as_users(versions)
-                latest = first_per_key(users, table.key, [F.desc("update_ts")])
-                table.merge(with_hashed_ids(latest, table.read(), table.key))
+                self.core.users.merge(first_per_key(users, ["user_id"], [F.desc("update_ts")]))
 
     def restaurants(self) -> None:
         """Add new restaurant versions and close the ones that they replace."""
@@ -163,13 +138,11 @@ class CoreLoad:
 
 @scratch_scope()
 def load_core(core: Core, staged: Changes) -> None:
-    """Run all six loads in dependency order, checking the ids before facts link to them."""
-    versions = {table: table.version() for table in core.dimensions()}
+    """Run all six loads, each after those that it links to.
+
+    Each dimension validates that its surrogate ids are unique before anything can link to them.
+    """
     load = CoreLoad(core, staged)
-    load.users()
-    load.restaurants()
-    load.products()
-    load.timestamps()
-    load.orders()
-    check_unique_ids(versions)
+    load.side_by_side(load.users, load.restaurants, load.timestamps)
+    load.side_by_side(load.products, load.orders)
     load.sales()

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.keyed import first_per_key, matching
+from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.keyed import first_per_key, look_up, matching
 from tiffin.operators.partitions import union_all
-from tiffin.operators.surrogates import with_hashed_ids
 from tiffin.plans import dimensions
 from tiffin.plans.dimensions import ORDER_COLUMNS
 from tiffin.storage.changes import unseen_changes
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import materialize, reusable
 from tiffin.storage.warehouse import Core
 
 
@@ -32,23 +32,23 @@ def store_orders(core: Core, versions: DataFrame | None) -> None:
             anonymous = core.orders.read().where(F.col("user_sk").isNull())
             due.append(matching(anonymous, users, ["user_id"]))
         if due:
-            states = union_all(rows.select(*ORDER_COLUMNS) for rows in due)
-            _place(core, first_per_key(states, ["order_key"], [F.desc("update_ts")]))
+            _place(core, reusable(union_all(rows.select(*ORDER_COLUMNS) for rows in due)))
 
 
 def _outside_their_version(orders: DataFrame, changed_restaurants: DataFrame) -> DataFrame:
     """The stored orders whose restaurant version has since been ended at or before their time."""
-    ends = changed_restaurants.select(F.col("id").alias("version_sk"), "active_to")
-    outlived = (F.col("restaurant_sk") == F.col("version_sk")) & (
-        F.col("order_ts") >= F.col("active_to")
+    ends = changed_restaurants.groupBy(F.col("id").alias("restaurant_sk")).agg(
+        F.min("active_to").alias("active_to")
     )
-    return orders.join(ends, outlived, "left_semi")
+    linked = look_up(narrowed_to(orders, ends, ["restaurant_sk"]), ends, ["restaurant_sk"])
+    return linked.where(F.col("order_ts") >= F.col("active_to"))
 
 
-def _place(core: Core, orders: DataFrame) -> None:
-    orders = materialize(orders)
-    restaurants = matching(core.restaurants.read(), orders, ["restaurant_id"])
-    users = matching(core.users.read(), orders, ["user_id"])
+def _place(core: Core, states: DataFrame) -> None:
+    """Put the latest of each order's states into the dimension, or else among the held orders."""
+    orders = first_per_key(states, ["order_key"], [F.desc("update_ts")])
+    restaurants = narrowed_to(core.restaurants.read(), states, ["restaurant_id"])
+    users = narrowed_to(core.users.read(), states, ["user_id"])
     linked = materialize(
         dimensions.with_restaurant(orders, restaurants, "id")
         .join(users.select("user_id", F.col("id").alias("user_sk")), "user_id", "left")
@@ -65,10 +65,6 @@ def _place(core: Core, orders: DataFrame) -> None:
     # An order enters its new table before it leaves the old one, so a stop never loses it.
     had_pending = core.pending_orders.version() > 0
     core.pending_orders.merge(dimensions.with_hold_reason(held, restaurants))
-    stored = core.orders.read()
-    core.orders.merge(
-        with_hashed_ids(kept, stored, ["order_key"]),
-        replacing=matching(stored, held, ["order_key"]),
-    )
+    core.orders.merge(kept, replacing=matching(core.orders.read(), held, ["order_key"]))
     if had_pending:
         core.pending_orders.delete(kept)

@@ -6,8 +6,8 @@ Versions may come in any order and more than once. Only the restaurants in the b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.key_filters import narrowed_to
 from tiffin.operators.keyed import matching, without
-from tiffin.operators.surrogates import with_hashed_ids
 from tiffin.plans import dimensions
 from tiffin.storage.warehouse import Core
 
@@ -21,7 +21,7 @@ def store_restaurants(core: Core, versions: DataFrame) -> None:
     if table.version():
         history = matching(table.read(), rows, ["restaurant_id"]).select(*rows.columns)
         rows = rows.union(without(history, rows, table.key))
-    table.merge(with_hashed_ids(dimensions.with_validity(rows), table.read(), table.key))
+    table.merge(dimensions.with_validity(rows))
 
 
 def store_products(core: Core, versions: DataFrame) -> None:
@@ -38,14 +38,14 @@ def store_products(core: Core, versions: DataFrame) -> None:
         delivered = menus.withColumnRenamed("active_from", "restaurant_from")
         entries = entries.union(without(history, delivered, _VERSION_KEY).select(*entries.columns))
 
-    owners = matching(core.restaurants.read(), menus, ["restaurant_id"]).select(
+    owners = narrowed_to(core.restaurants.read(), menus, ["restaurant_id"]).select(
         F.col("id").alias("restaurant_sk"),
         "restaurant_id",
         F.col("active_from").alias("restaurant_from"),
         "active_to",
     )
     products = dimensions.with_product_bounds(entries.join(owners, _VERSION_KEY))
-    table.merge(with_hashed_ids(products, table.read(), table.key), replacing=history)
+    table.merge(products, replacing=history)
 
 
 def quarantine_menu_items(core: Core, versions: DataFrame) -> None:

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.keyed import matching
+from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.keyed import look_up, matching
 from tiffin.operators.partitions import union_all
 from tiffin.plans import dimensions, payments
 from tiffin.session import concurrently
@@ -57,22 +58,18 @@ def repair_links(core: Core) -> None:
 
 
 def _sold_after_change(facts: DataFrame, changed_products: DataFrame) -> DataFrame:
-    changes = changed_products.groupBy(F.col("product_id").alias("changed_id")).agg(
-        F.min("active_from").alias("changed_from")
-    )
-    concerned = (F.col("product_id") == F.col("changed_id")) & (
-        F.col("event_ts") > F.col("changed_from")
-    )
-    return facts.join(materialize(changes), concerned, "left_semi")
+    changes = changed_products.groupBy("product_id").agg(F.min("active_from").alias("changed_from"))
+    sold = look_up(narrowed_to(facts, changed_products, ["product_id"]), changes, ["product_id"])
+    return sold.where(F.col("event_ts") > F.col("changed_from")).drop("changed_from")
 
 
 def _linked(core: Core, lines: DataFrame) -> DataFrame:
-    products = matching(core.products.read(), lines, ["product_id"])
+    products = narrowed_to(core.products.read(), lines, ["product_id"])
     orders = core.orders.read().select(
         F.col("order_key").alias("order_id"), F.col("id").alias("order_sk")
     )
     return (
         dimensions.with_product(lines, products, "id")
         .select(*lines.columns, F.col("match.id").alias("product_sk"))
-        .join(matching(orders, lines, ["order_id"]), "order_id", "left")
+        .join(narrowed_to(orders, lines, ["order_id"]), "order_id", "left")
     )

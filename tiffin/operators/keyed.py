@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.key_filters import narrowed_to
 from tiffin.storage.scratch import materialize
 
 
@@ -39,14 +40,17 @@ def same_key(key: Sequence[str]) -> Column:
     return F.expr(" and ".join(f"`{column}` <=> other.`{column}`" for column in key))
 
 
-def with_other(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_other(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Add the struct `other`: the row of `others` with the same key, or null."""
-    return rows.join(others.select(F.struct("*").alias("other")), same_key(key), "left")
+    return rows.join(others.select(F.struct("*").alias("other")), same_key(key), how)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
-    return rows.join(_distinct_keys(others, key), same_key(key), "left_semi")
+    candidates = narrowed_to(rows, others, key)
+    return candidates.join(_distinct_keys(others, key), same_key(key), "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing how rows are spread over tasks."""
+"""Judging the size of rows and choosing how they are spread over tasks."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -18,6 +18,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: close for stored rows, too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
@@ -30,7 +40,7 @@ def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
     have enough tasks already and are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TRIVIAL_BYTES < _estimated_bytes(rows) <= _small_bytes(cores):
+    if rows.isStreaming or not _TRIVIAL_BYTES < estimated_bytes(rows) <= _small_bytes(cores):
         return rows
     return rows.repartition(cores, *columns)
 
@@ -38,14 +48,10 @@ def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
 def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
     """Bring rows of one output folder together, leaving Spark free to split a large folder."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) <= _small_bytes(cores):
+    if estimated_bytes(rows) <= _small_bytes(cores):
         return rows.repartition(cores, column)
     return rows.hint("rebalance", column)
 
 
 def _small_bytes(cores: int) -> int:
     return min(cores * _SMALL_BYTES_PER_CORE, _SMALL_BYTES_AT_MOST)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,47 +1,49 @@
 """Surrogate ids without a database sequence."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.keyed import matching, without
+from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.keyed import without
+from tiffin.operators.partitions import union_all
 from tiffin.operators.sequences import along, rows_before
-from tiffin.storage.scratch import materialize
 
 
-def candidate_id(key: Sequence[str], attempt: int) -> Column:
-    """The id that a key asks for at its given attempt."""
+def hashed_id(key: Sequence[str], attempt: int) -> Column:
+    """The id that a key asks for at its given attempt.
+
+    A hash needs no coordination and comes out the same when a load is repeated. But 64 bits do
+    collide among billions of keys, so a key may need more than one attempt.
+    """
     return F.xxhash64(*key, F.lit(attempt))
 
 
-def with_hashed_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add a unique `id` to rows with distinct keys; a key in `stored` keeps the id it has there.
+def duplicate_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ids that several keys of `rows` and `stored` have, each with its rightful `owner`.
 
-    A hash needs no coordination and comes out the same when a load is repeated. But 64 bits do
-    collide among billions of keys, so a new key whose id is taken is hashed again until it's free.
+    A stored key keeps its id. Among new keys, the least one does.
     """
-    columns = rows.columns
-    rows = rows.join(matching(stored, rows, key).select(*key, "id"), list(key), "left").select(
-        *columns,
-        F.col("id").isNull().alias("_is_new"),
-        F.coalesce("id", candidate_id(key, 0)).alias("id"),
+    sides = {False: narrowed_to(stored, rows, ["id"]), True: rows}
+    claims = union_all(
+        side.select("id", F.lit(is_new).alias("is_new"), F.struct(*key).alias("key"))
+        for is_new, side in sides.items()
     )
-    taken = stored.select("id", F.lit(False).alias("_is_new"), *key)
-    claim = F.struct("_is_new", *key)
-    for attempt in count(1):
-        rows = materialize(rows)
-        new = rows.where("_is_new").select(*taken.columns)
-        claims = new.union(matching(taken, new, ["id"]))
-        contested = claims.groupBy("id").count().where(F.col("count") > 1)
-        if contested.isEmpty():
-            return rows.select("id", *columns)
-        owners = matching(claims, contested, ["id"]).groupBy("id").agg(F.min(claim).alias("_owner"))
-        next_id = F.when(claim != F.col("_owner"), candidate_id(key, attempt))
-        rows = rows.join(owners, "id", "left").select(
-            *columns, "_is_new", F.coalesce(next_id, "id").alias("id")
-        )
+    ids = claims.groupBy("id").agg(
+        F.min(F.struct("is_new", "key"))["key"].alias("owner"),
+        (F.min("key") != F.max("key")).alias("is_shared"),
+    )
+    return ids.where("is_shared").select("id", "owner")
+
+
+def rehash_duplicates(
+    rows: DataFrame, duplicates: DataFrame, key: Sequence[str], attempt: int
+) -> DataFrame:
+    """Give another id to each row whose id has another owner."""
+    next_id = F.when(F.struct(*key) != F.col("owner"), hashed_id(key, attempt))
+    judged = rows.join(duplicates, "id", "left")
+    return judged.withColumn("id", F.coalesce(next_id, "id")).select(*rows.columns)
 
 
 def number_new_keys(

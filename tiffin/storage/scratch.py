@@ -60,6 +60,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read twice: materialized, unless they are a plain scan already."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows, or those that meet `where`, in the same pass."""
     observation = Observation()

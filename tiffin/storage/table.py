@@ -9,16 +9,19 @@ showing the table as it was then. A table has one writer at a time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.operators import surrogates
+from tiffin.operators.key_filters import narrowed_to, split_by_keys
 from tiffin.operators.keyed import first_per_key, matching, same_key, with_other, without
-from tiffin.operators.partitions import cluster_for_writing
+from tiffin.operators.partitions import cluster_for_writing, is_small
 from tiffin.storage import files
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import reusable
 
 # A load adds new keys, changes or deletes stored ones, or holds the whole table.
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
@@ -58,17 +61,13 @@ class Table:
         rows = self._scan([load for load in live if load.kind != UPSERT])
         upserts = [load for load in live if load.kind == UPSERT]
         if upserts:
-            changes = self._scan(upserts)
-            later = changes.select(F.struct(*self.key, "load").alias("other"))
-            replaced = same_key(self.key) & (F.col("other.load") > F.col("load"))
-            newest = first_per_key(changes, self.key, [F.desc("load")]).where(~F.col("_deleted"))
-            rows = rows.join(later, replaced, "left_anti").unionByName(newest)
-        return rows.select(*self.schema.names)
+            rows = self._overlay(rows, self._scan(upserts))
+        return self._declared(rows)
 
     def changes_since(self, version: int) -> DataFrame:
         """Every row inserted, updated or deleted after `version`; a key may come several times."""
         loads = [load for load in self._loads() if load.number > version and load.kind != SNAPSHOT]
-        return self._scan(loads).select(*self.schema.names)
+        return self._declared(self._scan(loads))
 
     def insert_missing(self, rows: DataFrame, within: Column | None = None) -> int:
         """Append the rows whose key is not stored yet, and return their number.
@@ -76,9 +75,8 @@ class Table:
         `within` is a condition that all of `rows` meet. It lets the search skip stored files.
         """
         if self.version():
-            rows = materialize(rows.select(*self.schema.names))
-            stored = self.read() if within is None else self.read().where(within)
-            rows = without(rows, matching(stored, rows, self.key), self.key)
+            rows, rivals = self._with_rivals(rows, within)
+            rows = with_other(rows, rivals.select(*self.key), self.key, "left_anti")
         return self._write(rows, APPEND)
 
     def merge(
@@ -87,18 +85,20 @@ class Table:
         *,
         keep: Sequence[str] = (),
         newest_by: Sequence[str] = (),
+        within: Column | None = None,
         replacing: DataFrame | None = None,
     ) -> int:
         """Upsert rows with distinct keys, and return how many stored rows that changed.
 
         On a key match, the columns in `keep` retain their stored values. With `newest_by`, a
-        stored row gives way only to one that is greater in those columns. `replacing` is a part
-        of the stored rows; those of them that `rows` lacks are deleted in the same write.
+        stored row gives way only to one that is greater in those columns; one that fails `within`
+        gives way unread. `replacing` is a part of the stored rows; those of them that `rows` lacks
+        are deleted in the same write.
         """
         if not self.version():
             return self._write(rows, APPEND)
-        rows = materialize(rows.select(*self.schema.names))
-        paired = with_other(rows, matching(self.read(), rows, self.key), self.key)
+        rows, rivals = self._with_rivals(rows if replacing is None else reusable(rows), within)
+        paired = with_other(rows, rivals, self.key)
         is_new = F.col("other").isNull()
         compared = newest_by or [column for column in self.schema.names if column not in keep]
         offered = F.struct(*compared)
@@ -149,22 +149,32 @@ class Table:
         folders = [f"{self.path}/{load.folder}" for load in loads]
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, deleted: DataFrame | None = None) -> int:
+    def _declared(self, rows: DataFrame, *more: str) -> DataFrame:
         typed = [f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
-        rows = rows.selectExpr(*typed, "false _deleted")
-        if deleted is not None:
-            rows = rows.union(deleted.selectExpr(*typed, "true _deleted"))
-        by_day = [self.day_column] if self.day_column else []
-        if by_day:
-            rows = cluster_for_writing(rows, self.day_column)
+        return rows.selectExpr(*typed, *more)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply upserts to the other loads, shuffling only the rows that they may have replaced."""
+        doubtful, untouched = split_by_keys(rows, changes, self.key)
+        later = changes.select(F.struct(*self.key, "load").alias("other"))
+        replaced = same_key(self.key) & (F.col("other.load") > F.col("load"))
+        newest = first_per_key(changes, self.key, [F.desc("load")]).where("not _deleted")
+        return untouched.union(doubtful.join(later, replaced, "left_anti")).unionByName(newest)
+
+    def _with_rivals(self, rows: DataFrame, within: Column | None) -> tuple[DataFrame, DataFrame]:
+        """The rows, and at least the stored rows that have their keys."""
+        stored = self.read() if within is None else self.read().where(within)
+        if is_small(stored):
+            return self._declared(rows), stored
+        rows = reusable(self._declared(rows))
+        return rows, narrowed_to(stored, rows, self.key)
 
+    def _write(self, rows: DataFrame, kind: str, deleted: DataFrame | None = None) -> int:
+        rows = self._declared(rows, "false _deleted")
+        if deleted is not None:
+            rows = rows.union(self._declared(deleted, "true _deleted"))
         previous = self.version()
-        folder = files.NewFolder(self.spark, self.path, f"load={previous + 1:09d}-{kind}")
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.mode("append").partitionBy(*by_day).parquet(folder.path)
-        written = observation.get["rows"]
-
+        folder, written = self._draft(rows, f"load={previous + 1:09d}-{kind}")
         if not written and kind != SNAPSHOT:
             folder.remove()
         elif self.version() != previous:
@@ -173,3 +183,37 @@ class Table:
         else:
             files.write_text(self.spark, f"{self.path}/_done/{folder.name}", f"{written}\n")
         return written
+
+    def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
+        """Write rows into a new folder that no reader sees yet, and count them."""
+        by_day = [self.day_column] if self.day_column else []
+        if by_day:
+            rows = cluster_for_writing(rows, self.day_column)
+        folder, observation = files.NewFolder(self.spark, self.path, name), Observation()
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted.write.mode("append").partitionBy(*by_day).parquet(folder.path)
+        return folder, observation.get["rows"]
+
+
+class Dimension(Table):
+    """A table that gives each key a surrogate `id` and keeps it through all updates.
+
+    Every write is checked for duplicate ids before it counts, so readers never see one.
+    """
+
+    def merge(self, rows: DataFrame, *, keep: Sequence[str] = (), **options) -> int:
+        """As `Table.merge`, for rows without an `id`."""
+        numbered = rows.withColumn("id", surrogates.hashed_id(self.key, attempt=0))
+        return super().merge(numbered, keep=["id", *keep], **options)
+
+    def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
+        folder, written = super()._draft(rows, name)
+        for attempt in count(1):
+            drafted = self.spark.read.schema(rows.schema).parquet(folder.path)
+            duplicates = surrogates.duplicate_ids(drafted, self.read(), self.key)
+            if not written or duplicates.isEmpty():
+                return folder, written
+            rejected = folder
+            corrected = surrogates.rehash_duplicates(drafted, duplicates, self.key, attempt)
+            folder, written = super()._draft(corrected, name)
+            rejected.remove()

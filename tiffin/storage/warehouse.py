@@ -10,7 +10,7 @@ from tiffin.functions.money import AMOUNT, TOTAL
 from tiffin.sources.schemas import COLLECTIONS, FEED, OUTBOX
 from tiffin.storage.marks import MarkLog
 from tiffin.storage.scratch import scratch_folder
-from tiffin.storage.table import Table
+from tiffin.storage.table import Dimension, Table
 
 _WHOLE_FEED_ROW = ("object_id", "update_ts", "object_value")
 _ORDER = """order_key string, update_ts timestamp_ntz, order_ts timestamp_ntz,
@@ -81,17 +81,17 @@ class Core(Layer):
         super().__init__(spark, path)
         # For each table that links to a dimension: the dimension version its links reflect.
         self.link_marks = MarkLog(spark, f"{path}/link_marks")
-        self.users = self.table(
+        self.users = self._dimension(
             "dm_users", "id bigint, user_id string, user_name string, user_login string", "user_id"
         )
-        self.restaurants = self.table(
+        self.restaurants = self._dimension(
             "dm_restaurants",
             """id bigint, restaurant_id string, restaurant_name string,
             active_from timestamp_ntz, active_to timestamp_ntz""",
             "restaurant_id",
             "active_from",
         )
-        self.products = self.table(
+        self.products = self._dimension(
             "dm_products",
             f"""id bigint, restaurant_sk bigint, restaurant_id string,
             restaurant_from timestamp_ntz, product_id string, product_name string,
@@ -105,7 +105,7 @@ class Core(Layer):
             "id bigint, ts timestamp_ntz, year int, month int, day int, time string, date date",
             "ts",
         )
-        self.orders = self.table(
+        self.orders = self._dimension(
             "dm_orders",
             f"id bigint, {_ORDER}, user_sk bigint, restaurant_sk bigint, timestamp_sk bigint",
             "order_key",
@@ -140,6 +140,9 @@ class Core(Layer):
         """The five dimensions, in load order."""
         return [self.users, self.restaurants, self.products, self.timestamps, self.orders]
 
+    def _dimension(self, name: str, ddl: str, *key: str) -> Dimension:
+        return Dimension(self.spark, f"{self.path}/{name}", ddl, key)
+
 
 class Marts(Layer):
     """What report readers use."""

@@ -18,7 +18,7 @@ from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.state import JobState, standing_after
 
 
-def stage_documents(warehouse: Warehouse, collection: str, feed: DataFrame) -> DataStreamWriter:
+def stage_documents(warehouse: Warehouse, feed: DataFrame, collection: str) -> DataStreamWriter:
     """Keep a collection's staging table current; a late older document never replaces a newer."""
     upsert = partial(upsert_documents, warehouse.staging, collection)
     return JobState(warehouse, f"stage_{collection}").each_batch(feed, upsert)

@@ -22,7 +22,7 @@ from tiffin.streaming.settlement import SettlementStream, monitor_sales, quarter
 def stream_document_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage orders from a stream of changed documents; returns the staging table."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    replay(partial(loads.stage_documents, warehouse, "orders"), sources.feed("orders"))
+    replay(partial(loads.stage_documents, warehouse, collection="orders"), sources.feed("orders"))
     return warehouse.staging.documents["orders"].read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions import money, times
+from tiffin.operators.key_filters import narrowed_to
 from tiffin.operators.keyed import matching, without
 from tiffin.operators.partitions import union_all
 from tiffin.plans import dimensions, documents, payments, settlement
@@ -60,7 +61,7 @@ class SettlementStream(JobState):
 
     def _orders_of(self, batch: DataFrame) -> DataFrame:
         latest = materialize(documents.latest_versions(batch, documents.order_members))
-        restaurants = matching(self.warehouse.core.restaurants.read(), latest, ["restaurant_id"])
+        restaurants = narrowed_to(self.warehouse.core.restaurants.read(), latest, ["restaurant_id"])
         placed = dimensions.with_restaurant(latest, restaurants, "active_from", "restaurant_name")
         arrivals = placed.select(
             "*",
