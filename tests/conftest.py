@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.odd_sources import OddSources, write_tables
-from tiffin.session import build_session
+from tiffin.session import build_session, overridden
 from tiffin.sources.folder import Sources
 from tiffin.storage.scratch import scratch_scope
 from tiffin.storage.warehouse import Warehouse
@@ -29,7 +29,6 @@ def spark():
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )
 
@@ -42,21 +41,7 @@ def clean_scratch():
 
 @pytest.fixture
 def settings(spark):
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(overridden, spark)
 
 
 @pytest.fixture

@@ -38,16 +38,17 @@ def test_marks_and_event_types_reach_the_scan(spark, odd_dir, settings):
     assert "LessThanOrEqual(id,77)" in pushed and "EqualTo(event_type,bonus_transaction)" in pushed
 
 
-def test_hot_key_is_split_when_looked_up_in_an_aggregate(spark, settings):
+def test_hot_key_is_split_between_two_aggregations_by_it(spark, settings):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, -1) key", "id")
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(small_limits):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"], "left")
-        total = joined.agg(F.sum(F.col("id") * F.col("count")))
+        total = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
         total.collect()
     assert "skew=true" in plan_of(total)

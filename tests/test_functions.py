@@ -5,14 +5,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tiffin.functions import json_values as js
 from tiffin.functions import money, times
+from tiffin.functions.json_values import DOCUMENT, Json, with_document
 
 
 def read_member(spark, reader, cases):
     """What `reader` makes of each JSON spelling in `cases`."""
-    rows = spark.createDataFrame([(case, f'{{"m": {case}}}') for case in cases], "c string, t string")
-    return dict(js.with_document(rows, "t").select("c", reader(F.col("doc"), "$.m")).collect())
+    texts = [(case, f'{{"m": {case}}}') for case in cases]
+    rows = with_document(spark.createDataFrame(texts, "c string, t string"), "t")
+    return dict(rows.select("c", reader(DOCUMENT["m"])).collect())
 
 
 def test_only_one_whole_object_is_readable(spark):
@@ -22,7 +23,7 @@ def test_only_one_whole_object_is_readable(spark):
         *['{"a": NaN}', '{"a": 01}', '{"a": "raw\nbreak"}', "{} x", "{}{}", "{},{}", "{}] x"],
     ]
     rows = spark.createDataFrame([(text,) for text in readable + unreadable], "t string")
-    parsed = js.with_document(rows, "t").where("doc is not null").select("t")
+    parsed = with_document(rows, "t").where("readable").select("t")
     assert {row.t for row in parsed.collect()} == set(readable)
 
 
@@ -38,7 +39,7 @@ def test_amounts_are_numbers_or_plain_decimal_strings(spark):
         f'"0.{"3" * 50}"': "0.33333",
     }
     junk = ['"1e3"', '" 5"', '"5\\n"', '""', '"n/a"', "true", "null", "[1]", "1e14", "1e400"]
-    found = read_member(spark, js.amount, [*expected, *junk, "99999999999999.999995"])
+    found = read_member(spark, Json.amount, [*expected, *junk, "99999999999999.999995"])
     assert {case: value for case, value in found.items() if value is not None} == {
         case: Decimal(value) for case, value in expected.items()
     }
@@ -46,7 +47,7 @@ def test_amounts_are_numbers_or_plain_decimal_strings(spark):
 
 def test_text_members_are_decoded_and_otherwise_untouched(spark):
     expected = {'" A\\n"': " A\n", '"\\ud83c\\udf5cж"': "🍜ж", "null": None, "1" * 30: "1" * 30}
-    assert read_member(spark, js.text, expected) == expected
+    assert read_member(spark, Json.text, expected) == expected
 
 
 def test_dates_drop_their_zone_and_must_be_possible(spark):
@@ -58,7 +59,7 @@ def test_dates_drop_their_zone_and_must_be_possible(spark):
     junk = ["2024-02-30T00:00:00", "2024-01-01T24:00:00", "2024-01-01 10:00:00", "2024-01-01"]
     expected |= dict.fromkeys([*junk, "2024-01-01T10:00:00.1234567", "0000-01-01T00:00:00"])
     cases = {f'{{"$date": "{text}"}}': value for text, value in expected.items()}
-    assert read_member(spark, js.moment, cases) == cases
+    assert read_member(spark, Json.moment, cases) == cases
 
 
 def test_clock_carries_into_hours_but_never_into_the_date(spark):

@@ -10,12 +10,12 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_sources import order, payment, restaurant
 from tiffin import catalog
 from tiffin.core import views
-from tiffin.core.load import load_core
+from tiffin.core.load import load_core, load_from_staging
 from tiffin.marts.settlement import rebuild_days, stored_report
 from tiffin.pipeline import integrity
 from tiffin.pipeline.refresh import refresh_warehouse
 from tiffin.sources.folder import Sources
-from tiffin.staging.order_system import stage_collection
+from tiffin.staging.order_system import stage_collection, store_changes
 from tiffin.storage import files
 
 DEFINITIONS = catalog.sql_definitions()
@@ -133,6 +133,26 @@ def test_capped_runs_drain_a_feed_with_ties(spark, warehouse, sources_of):
     )
 
 
+def test_rows_staged_behind_the_core_marks_are_still_loaded(warehouse, sources_of):
+    def stage_and_load(name, day, event_id):
+        sources = sources_of(
+            restaurant_docs=[("r", restaurant(name, soup=day), january(day))],
+            user_docs=[("u", f'{{"name": "{name}"}}', january(day))],
+            bonus_outbox=[payment(event_id, january(3), "o", soup=1)],
+        )
+        for collection in ("restaurants", "users"):
+            store_changes(warehouse.staging, collection, sources.feed(collection))
+        warehouse.staging.event_log.insert_missing(sources.events())
+        load_from_staging(warehouse)
+
+    stage_and_load("New", day=9, event_id=20)
+    stage_and_load("Old", day=2, event_id=10)
+    core = warehouse.core
+    assert_same_rows(core.users.read().select("user_name"), [("New",)])
+    prices = views.sales_in_full(core).select("event_id", "product_price")
+    assert_same_rows(prices, [(10, 2), (20, 2)])
+
+
 def test_integrity_check_finds_a_damaged_dimension(warehouse, sources_of):
     versions = [("r", restaurant("R", soup=10), january(day)) for day in (1, 5)]
     load_core(warehouse.core, sources_of(restaurant_docs=versions))

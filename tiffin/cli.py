@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
-from tiffin.core.load import load_core
+from tiffin.core.load import load_from_staging
 from tiffin.marts import publish, settlement
 from tiffin.pipeline import integrity
 from tiffin.pipeline.refresh import control_totals, refresh_warehouse
@@ -100,7 +100,7 @@ class Commands:
     @_takes("--warehouse")
     def load_core(self) -> None:
         """Load the dimensions and the sales fact from staging."""
-        load_core(self.warehouse.core, self.warehouse.staging)
+        load_from_staging(self.warehouse)
 
     @_takes("--warehouse", "--changed-only")
     def settle(self) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,12 @@ from tiffin.operators.keyed import first_per_key
 from tiffin.plans import dimensions, documents
 from tiffin.session import concurrently
 from tiffin.sources.folder import Changes
+from tiffin.sources.mark_logs import FEED_OF_LOAD
+from tiffin.storage.changes import unseen_changes
+from tiffin.storage.marks import Mark
 from tiffin.storage.scratch import materialize, scratch_scope
-from tiffin.storage.warehouse import Core
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Core, Warehouse
 
 # The fact's mark is an event id. A warehouse that goes by event time keeps that mark instead.
 SALES_ID_MARK = "fct_product_sales_event_id"
@@ -52,20 +57,20 @@ class CoreLoad:
 
     def users(self) -> None:
         """Upsert the current state of changed users."""
-        with self._new_versions("users", "users") as versions:
+        with self._new_versions("users") as versions:
             if versions is not None:
                 users = dimensions.as_users(versions)
                 self.core.users.merge(first_per_key(users, ["user_id"], [F.desc("update_ts")]))
 
     def restaurants(self) -> None:
         """Add new restaurant versions and close the ones that they replace."""
-        with self._new_versions("restaurants", "restaurants") as versions:
+        with self._new_versions("restaurants") as versions:
             if versions is not None:
                 store_restaurants(self.core, dimensions.as_restaurants(versions))
 
     def products(self) -> None:
         """Add the products of new restaurant versions and close the ones that they replace."""
-        with self._new_versions("products", "restaurants") as versions:
+        with self._new_versions("products") as versions:
             if versions is not None:
                 menus = dimensions.as_restaurants(versions)
                 concurrently(
@@ -76,13 +81,13 @@ class CoreLoad:
 
     def timestamps(self) -> None:
         """Add the moments at which changed orders were placed, however long ago that was."""
-        with self._new_versions("timestamps", "orders") as versions:
+        with self._new_versions("timestamps") as versions:
             if versions is not None:
                 self.core.timestamps.insert_missing(dimensions.calendar(versions))
 
     def orders(self) -> None:
         """Upsert changed orders, and retry held ones whose restaurant has new versions."""
-        with self._new_versions("orders", "orders") as versions:
+        with self._new_versions("orders") as versions:
             store_orders(self.core, None if versions is None else dimensions.as_orders(versions))
 
     def sales(self) -> None:
@@ -122,8 +127,9 @@ class CoreLoad:
         self.side_by_side(self.products, self.orders)
 
     @contextmanager
-    def _new_versions(self, mark_key: str, collection: str) -> Iterator[DataFrame | None]:
+    def _new_versions(self, mark_key: str) -> Iterator[DataFrame | None]:
         """The versions after a mark, or None; the next mark is logged when the block succeeds."""
+        collection = FEED_OF_LOAD[mark_key]
         mark = self.core.marks.current(mark_key, times.TIME_FLOOR)
         if (collection, mark) not in self._taken:
             feed = self.staged.feed(collection)
@@ -146,3 +152,29 @@ def load_core(core: Core, staged: Changes) -> None:
     load.side_by_side(load.users, load.restaurants, load.timestamps)
     load.side_by_side(load.products, load.orders)
     load.sales()
+
+
+def load_from_staging(warehouse: Warehouse) -> None:
+    """Load the core layer from what the staging layer has stored.
+
+    Exports and streams can stage rows that lie behind a core mark. That mark is first set back to
+    just before the oldest of them, so nothing staged is ever passed over.
+    """
+    core, staging = warehouse.core, warehouse.staging
+    for key, collection in FEED_OF_LOAD.items():
+        changes = staging.changes[collection]
+        _set_back(core, key, changes, "update_ts", times.TIME_FLOOR, times.MICROSECOND)
+    _set_back(core, SALES_ID_MARK, staging.event_log, "id", 0, 1)
+    load_core(core, staging)
+
+
+def _set_back(
+    core: Core, key: str, staged: Table, column: str, floor: Mark, step: timedelta | int
+) -> None:
+    mark = core.marks.current(key, floor)
+    with unseen_changes(core.seen_versions, key, staged) as rows:
+        if rows is not None and mark > floor:
+            behind = rows.where(Batch(column, floor, mark).condition)
+            oldest = behind.agg(F.min(column)).first()[0]
+            if oldest is not None:
+                core.marks.log(key, oldest - step)

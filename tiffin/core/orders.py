@@ -20,8 +20,8 @@ def store_orders(core: Core, versions: DataFrame | None) -> None:
     ensures.
     """
     with (
-        unseen_changes(core.link_marks, core.orders.name, core.restaurants) as restaurants,
-        unseen_changes(core.link_marks, core.orders.name, core.users) as users,
+        unseen_changes(core.seen_versions, core.orders.name, core.restaurants) as restaurants,
+        unseen_changes(core.seen_versions, core.orders.name, core.users) as users,
     ):
         due = [] if versions is None else [versions]
         if restaurants is not None and core.pending_orders.version():
@@ -49,10 +49,10 @@ def _place(core: Core, states: DataFrame) -> None:
     orders = first_per_key(states, ["order_key"], [F.desc("update_ts")])
     restaurants = narrowed_to(core.restaurants.read(), states, ["restaurant_id"])
     users = narrowed_to(core.users.read(), states, ["user_id"])
+    users = users.select("user_id", F.col("id").alias("user_sk"))
+    placed = dimensions.with_restaurant(orders, restaurants, "id")
     linked = materialize(
-        dimensions.with_restaurant(orders, restaurants, "id")
-        .join(users.select("user_id", F.col("id").alias("user_sk")), "user_id", "left")
-        .select(
+        look_up(placed, users, ["user_id"], "left").select(
             *ORDER_COLUMNS,
             "user_sk",
             F.col("match.id").alias("restaurant_sk"),

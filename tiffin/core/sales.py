@@ -43,8 +43,8 @@ def repair_links(core: Core) -> None:
     No fact is added or removed. One that still finds no order stays unlinked until it arrives.
     """
     with (
-        unseen_changes(core.link_marks, core.sales.name, core.orders) as orders,
-        unseen_changes(core.link_marks, core.sales.name, core.products) as products,
+        unseen_changes(core.seen_versions, core.sales.name, core.orders) as orders,
+        unseen_changes(core.seen_versions, core.sales.name, core.products) as products,
     ):
         due = []
         if orders is not None and core.sales.version():
@@ -68,8 +68,6 @@ def _linked(core: Core, lines: DataFrame) -> DataFrame:
     orders = core.orders.read().select(
         F.col("order_key").alias("order_id"), F.col("id").alias("order_sk")
     )
-    return (
-        dimensions.with_product(lines, products, "id")
-        .select(*lines.columns, F.col("match.id").alias("product_sk"))
-        .join(narrowed_to(orders, lines, ["order_id"]), "order_id", "left")
-    )
+    priced = dimensions.with_product(lines, products, "id")
+    priced = priced.select(*lines.columns, F.col("match.id").alias("product_sk"))
+    return look_up(priced, narrowed_to(orders, lines, ["order_id"]), ["order_id"], "left")

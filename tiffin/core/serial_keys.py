@@ -19,7 +19,7 @@ def serial_key_table(core: Core) -> Table:
 @scratch_scope()
 def number_orders(keys: Table, feed: DataFrame, load_no: int) -> int:
     """Number the feed's orders that have no number yet, oldest first; returns how many."""
-    saved = documents.shred(feed, lambda doc: []).where("readable")
+    saved = documents.shred(feed, documents.no_members).where("readable")
     orders = saved.groupBy(F.col("object_id").alias("order_key")).agg(
         F.min("update_ts").alias("first_ts")
     )

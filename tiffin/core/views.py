@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.keyed import look_up
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Core
 
@@ -13,7 +14,7 @@ def follow(rows: DataFrame, link: str, dimension: Table, *same: str, **renamed:
     """Replace the column `link` by columns of the dimension row it points to, null without one."""
     aliases = [F.col(column).alias(name) for name, column in renamed.items()]
     targets = dimension.read().select(F.col("id").alias(link), *same, *aliases)
-    return rows.join(targets, link, "left").drop(link)
+    return look_up(rows, targets, [link], "left").drop(link)
 
 
 def orders(core: Core) -> DataFrame:

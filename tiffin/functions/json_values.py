@@ -4,13 +4,15 @@ A text is parsed once into a variant, and members are then picked from it by pat
 wrong kind nulls only its own column, where `from_json` would discard the array around it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
 from tiffin.functions.money import AMOUNT
 
-_JSON_WHITESPACE = " \t\n\r"
+_SEAL = "seal_7f3a9c1e"
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
 # The kind of a JSON value by its first character; every other value is a number.
@@ -26,48 +28,70 @@ def evaluated_once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
-def with_document(rows: DataFrame, text_column: str) -> DataFrame:
-    """Add `doc`: the text as a variant if it is exactly one well-formed JSON object, else null."""
-    source = F.col(text_column)
-    # Spark stops reading after the first value. Putting the text into an array in front of its
-    # own hash exposes anything that trails it: the hash is then no longer the second element.
-    seal = F.hash(source).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(',"'), seal, F.lit('"]')))
-    is_whole = text(F.col("_sealed"), "$[1]") == seal
-    is_object = F.ltrim(source, F.lit(_JSON_WHITESPACE)).startswith("{")
-    document = F.when(is_whole & is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
-    parsed = rows.select("*", evaluated_once(sealed).alias("_sealed"))
-    return parsed.select(*rows.columns, document.alias("doc"))
+@dataclass(frozen=True)
+class Json:
+    """A place in a parsed value. Indexing only extends the path; nothing is copied until read."""
+
+    variant: Column | str
+    path: str = "$"
 
+    def __getitem__(self, member: str) -> "Json":
+        return Json(self.variant, f"{self.path}.{member}")
 
-def text(value: Column, path: str) -> Column:
-    """A member as decoded text, a number as its digits; null if missing or JSON null."""
-    return F.try_variant_get(value, path, "string")
+    def text(self) -> Column:
+        """Decoded text, or a number's digits; null if missing or JSON null."""
+        return self._as("string")
 
+    def amount(self) -> Column:
+        """A JSON number or a quoted plain decimal as an amount; null if neither or too large."""
+        plain = F.regexp_extract(self.text(), _PLAIN_DECIMAL, 0).try_cast(AMOUNT)
+        # Only a number may have an exponent, and only a string can be read as binary.
+        with_exponent = F.when(self._as("binary").isNull(), self.text().try_cast(AMOUNT))
+        return F.coalesce(plain, with_exponent)
 
-def elements(value: Column, path: str) -> Column:
-    """The elements of an array member; null if the member is anything else."""
-    return F.try_variant_get(value, path, "array<variant>")
+    def object_id(self) -> Column:
+        """The id inside an extended-JSON `{"$oid": ...}`."""
+        return self["$oid"].text()
 
+    def moment(self) -> Column:
+        """The time inside an extended-JSON `{"$date": ...}`, without its zone."""
+        return times.parse_iso(self["$date"].text())
 
-def amount(value: Column, path: str) -> Column:
-    """A JSON number or a quoted plain decimal as an amount; null if neither or too large."""
-    stored_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    is_numeric = text(value, path).rlike(_PLAIN_DECIMAL) | stored_type.rlike("^(DOUBLE|DECIMAL)")
-    return F.when(is_numeric, F.try_variant_get(value, path, AMOUNT))
+    def elements(self) -> Column:
+        """An array's elements as variants; null for anything else."""
+        return self._as("array<variant>")
 
+    def members(self) -> Column:
+        """An object's members as a map from name to variant; null for anything else."""
+        return self._as("map<string, variant>")
 
-def object_id(value: Column, path: str) -> Column:
-    """The id inside an extended-JSON `{"$oid": ...}` member."""
-    return text(value, f"{path}.$oid")
+    def _as(self, data_type: str) -> Column:
+        return F.try_variant_get(self.variant, self.path, data_type)
 
 
-def moment(value: Column, path: str) -> Column:
-    """The time inside an extended-JSON `{"$date": ...}` member, without its zone."""
-    return times.parse_iso(text(value, f"{path}.$date"))
+# The object that `with_document` parsed.
+DOCUMENT = Json("_parsed", "$[0]")
 
 
-def kind(value: Column) -> Column:
+def with_document(rows: DataFrame, text_column: str) -> DataFrame:
+    """Parse a column for `DOCUMENT`, and add `readable`: whether it is one well-formed object.
+
+    All members of an unreadable text read as null.
+    """
+    source = F.col(text_column)
+    # Spark stops reading after the first value. Putting the text into an array in front of a seal
+    # exposes anything that trails it: the seal is then no longer the second element.
+    is_object = source.startswith("{") | source.rlike(r"\A\s*\{")
+    sealed = F.when(is_object, F.concat(F.lit("["), source, F.lit(f',{{"{_SEAL}":[]}}]')))
+    readable = Json("_sealed", "$[1]")[_SEAL].elements().isNotNull()
+    parsed = rows.select("*", evaluated_once(F.try_parse_json(sealed)).alias("_sealed"))
+    return parsed.withColumns(
+        {"readable": readable, "_parsed": F.when(readable, F.col("_sealed"))}
+    ).drop("_sealed")
+
+
+def kind(variant: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`."""
+    first_character = F.substring(F.to_json(variant), 1, 1)
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.coalesce(F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    return F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))

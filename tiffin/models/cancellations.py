@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.keyed import look_up
 from tiffin.plans.dimensions import CANCELLED, is_closed
 from tiffin.storage.scratch import materialize, scratch_scope
 
@@ -39,7 +40,7 @@ def train(orders: DataFrame, model_dir: str) -> None:
         _fold_rates(known, party, average).write.parquet(f"{model_dir}/{party}")
         rates = spark.read.parquet(f"{model_dir}/{party}")
         rates = rates.select(party, "fold", F.col("out_of_fold").alias(f"{party}_rate"))
-        examples = examples.join(rates, [party, "fold"], "left")
+        examples = look_up(examples, rates, [party, "fold"], "left")
 
     # One featureless order of each outcome keeps the fit defined when history lacks an outcome.
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
@@ -54,7 +55,7 @@ def score(orders: DataFrame, model_dir: str) -> DataFrame:
     for party in _PARTIES:
         rates = orders.sparkSession.read.parquet(f"{model_dir}/{party}").where("is_first_fold")
         rates = rates.select(party, F.col("overall").alias(f"{party}_rate"))
-        featured = featured.join(rates, party, "left")
+        featured = look_up(featured, rates, [party], "left")
     regression = LogisticRegressionModel.load(f"{model_dir}/regression")
     scored = regression.transform(featured.select(*orders.columns, _features()))
     probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")

@@ -15,15 +15,7 @@ from tiffin.operators.sequences import along, next_row, previous_row, rows_befor
 from tiffin.plans.documents import CHANGE_KEY
 from tiffin.plans.payments import is_transaction
 from tiffin.sources.folder import Sources
-
-# The feed that each document load reads.
-_FEED_OF = {
-    "users": "users",
-    "restaurants": "restaurants",
-    "products": "restaurants",
-    "timestamps": "orders",
-    "orders": "orders",
-}
+from tiffin.sources.mark_logs import FEED_OF_LOAD
 
 
 def waiting_work(marks: DataFrame, sources: Sources) -> DataFrame:
@@ -38,7 +30,7 @@ def waiting_work(marks: DataFrame, sources: Sources) -> DataFrame:
             rows = sources.outbox().where(is_transaction() & is_new)
             key, position = "id", F.col("event_ts").alias("mark_ts")
         else:
-            feed = sources.feed(_FEED_OF[load.workflow_key])
+            feed = sources.feed(FEED_OF_LOAD[load.workflow_key])
             rows = feed.where(F.col("update_ts") > times.literal(load.mark_ts))
             key, position = "object_id", F.col("update_ts").alias("mark_ts")
         names = [F.lit(load[column]).alias(column) for column in ("layer", "workflow_key")]

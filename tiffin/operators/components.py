@@ -35,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Move each edge's lesser end to the least node around that end."""
-    moved = edges.join(surroundings, F.col("low") == F.col("node"))
-    return moved.select("high", F.col("least").alias("low"))
+    moved = look_up(edges, surroundings.withColumnRenamed("node", "low"), ["low"])
+    return materialize(moved.select("high", F.col("least").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

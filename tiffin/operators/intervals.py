@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
-from tiffin.operators.keyed import matching, top_per_key, without
+from tiffin.operators.keyed import look_up, matching, top_per_key, without
 from tiffin.operators.sequences import along, max_before, next_row, rows_before
 from tiffin.storage.scratch import materialize, materialize_counted
 
@@ -67,7 +67,7 @@ def as_of_join(
 
 def _search_arrays(rows: DataFrame, packed: DataFrame, key: str, at: str) -> DataFrame:
     in_force = F.filter("_intervals", lambda i: (i["start"] <= F.col(at)) & (F.col(at) < i["end"]))
-    found = rows.join(packed, key, "left").select(*rows.columns, in_force.alias("_found"))
+    found = look_up(rows, packed, [key], "left").withColumn("_found", in_force)
     return found.select(
         *rows.columns,
         F.get("_found", 0)["value"].alias("match"),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.key_filters import narrowed_to
-from tiffin.storage.scratch import materialize
 
 
 def top_per_key(
@@ -29,10 +28,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, many of which may share a key, to a table that has each key once.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
-    table just aggregated by that key does not. Written out first it does, and its size is known.
+    Adaptive execution splits a hot key only if the join shares its partitioning with neither the
+    aggregation before it nor the one after it. A null-safe comparison partitions by other
+    expressions than the bare key, so it never does. Null keys still match nothing.
     """
-    return rows.join(materialize(table), list(key), how)
+    added = [F.col("other")[name].alias(name) for name in table.columns if name not in key]
+    return with_other(rows, table.dropna(subset=list(key)), key, how).select(*rows.columns, *added)
 
 
 def same_key(key: Sequence[str]) -> Column:

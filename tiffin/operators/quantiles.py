@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.keyed import look_up
 from tiffin.operators.sequences import along, sum_before
+from tiffin.storage.scratch import materialize
 
 # `percentile_approx` misses a rank by at most one part in this many.
 SKETCH_ACCURACY = 10_000
@@ -22,9 +23,9 @@ def exact_percentiles(
     """
     frequencies = rows.groupBy(*key, column).agg(F.count("*").alias("_times"))
     ranked = along(frequencies, key, [column], _below=sum_before(F.col("_times")))
-    sized = look_up(ranked, rows.groupBy(*key).agg(F.count("*").alias("_size")), key)
+    sizes = materialize(rows.groupBy(*key).agg(F.count("*").alias("_size")))
     reached = (F.col("_below") + F.col("_times")) * 100
-    return sized.groupBy(*key).agg(
+    return look_up(ranked, sizes, key).groupBy(*key).agg(
         *[
             F.min(F.when(reached >= F.col("_size") * percent, F.col(column))).alias(name)
             for name, percent in percents.items()

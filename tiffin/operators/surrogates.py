@@ -9,40 +9,43 @@ from tiffin.operators.key_filters import narrowed_to
 from tiffin.operators.keyed import without
 from tiffin.operators.partitions import union_all
 from tiffin.operators.sequences import along, rows_before
+from tiffin.storage.scratch import materialize
 
 
 def hashed_id(key: Sequence[str], attempt: int) -> Column:
     """The id that a key asks for at its given attempt.
 
     A hash needs no coordination and comes out the same when a load is repeated. But 64 bits do
-    collide among billions of keys, so a key may need more than one attempt.
+    collide among billions of keys, so a key may need more than one attempt. The attempt is hashed
+    first: it then seeds the hash of the key, and two keys that collided once part ways.
     """
-    return F.xxhash64(*key, F.lit(attempt))
+    return F.xxhash64(F.lit(attempt), *key)
 
 
-def duplicate_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ids that several keys of `rows` and `stored` have, each with its rightful `owner`.
-
-    A stored key keeps its id. Among new keys, the least one does.
-    """
+def id_claims(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `id` and `key` of all rows, and of at least those stored rows that have the same id."""
     sides = {False: narrowed_to(stored, rows, ["id"]), True: rows}
-    claims = union_all(
+    return union_all(
         side.select("id", F.lit(is_new).alias("is_new"), F.struct(*key).alias("key"))
         for is_new, side in sides.items()
     )
-    ids = claims.groupBy("id").agg(
-        F.min(F.struct("is_new", "key"))["key"].alias("owner"),
-        (F.min("key") != F.max("key")).alias("is_shared"),
-    )
-    return ids.where("is_shared").select("id", "owner")
+
+
+def duplicate_ids(claims: DataFrame) -> DataFrame:
+    """The ids that different keys claim. Keys are told apart by an independent second hash."""
+    fingerprint = F.xxhash64("key")
+    ids = claims.groupBy("id").agg((F.min(fingerprint) != F.max(fingerprint)).alias("is_shared"))
+    return ids.where("is_shared").select("id")
 
 
 def rehash_duplicates(
-    rows: DataFrame, duplicates: DataFrame, key: Sequence[str], attempt: int
+    rows: DataFrame, claims: DataFrame, key: Sequence[str], attempt: int
 ) -> DataFrame:
-    """Give another id to each row whose id has another owner."""
+    """Leave each duplicate id to its stored key, or else its least, and give the others new ids."""
+    contested = claims.join(materialize(duplicate_ids(claims)), "id")
+    owners = contested.groupBy("id").agg(F.min(F.struct("is_new", "key"))["key"].alias("owner"))
     next_id = F.when(F.struct(*key) != F.col("owner"), hashed_id(key, attempt))
-    judged = rows.join(duplicates, "id", "left")
+    judged = rows.join(materialize(owners), "id", "left")
     return judged.withColumn("id", F.coalesce(next_id, "id")).select(*rows.columns)
 
 

@@ -10,53 +10,59 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions import json_values as js
+from tiffin.functions.json_values import DOCUMENT, Json, with_document
 from tiffin.functions.times import is_dated
 from tiffin.operators.keyed import first_per_key
 from tiffin.operators.partitions import spread_if_small
 
-Members = Callable[[Column], list[Column]]
+Members = Callable[[Json], list[Column]]
 
 CHANGE_KEY = ["object_id", "update_ts"]
 # Of two states of a document, the one that is greater in these columns is the later.
 RECENCY = ["update_ts", "object_value"]
 
 
-def order_members(doc: Column) -> list[Column]:
+def order_members(doc: Json) -> list[Column]:
     """When an order was placed, where, by whom, and its status."""
     return [
-        js.moment(doc, "$.date").alias("order_ts"),
-        js.object_id(doc, "$.restaurant.id").alias("restaurant_id"),
-        js.object_id(doc, "$.user.id").alias("user_id"),
-        js.text(doc, "$.final_status").alias("order_status"),
+        doc["date"].moment().alias("order_ts"),
+        doc["restaurant"]["id"].object_id().alias("restaurant_id"),
+        doc["user"]["id"].object_id().alias("user_id"),
+        doc["final_status"].text().alias("order_status"),
     ]
 
 
-def user_members(doc: Column) -> list[Column]:
+def user_members(doc: Json) -> list[Column]:
     """A user's name and login."""
-    return [js.text(doc, "$.name").alias("user_name"), js.text(doc, "$.login").alias("user_login")]
+    return [doc["name"].text().alias("user_name"), doc["login"].text().alias("user_login")]
 
 
-def restaurant_members(doc: Column) -> list[Column]:
+def restaurant_members(doc: Json) -> list[Column]:
     """A restaurant's name."""
-    return [js.text(doc, "$.name").alias("restaurant_name")]
+    return [doc["name"].text().alias("restaurant_name")]
 
 
-def menu_members(doc: Column) -> list[Column]:
+def menu_members(doc: Json) -> list[Column]:
     """A restaurant's name and its `menu`, sorted by product id and then by place on the menu."""
 
-    def typed(item: Column, index: Column) -> Column:
+    def typed(element: Column, index: Column) -> Column:
+        item = Json(element)
         return F.struct(
-            js.object_id(item, "$._id").alias("product_id"),
+            item["_id"].object_id().alias("product_id"),
             (index + 1).alias("item_no"),
-            js.text(item, "$.name").alias("product_name"),
-            js.amount(item, "$.price").alias("product_price"),
+            item["name"].text().alias("product_name"),
+            item["price"].amount().alias("product_price"),
         )
 
-    menu = F.sort_array(F.transform(js.elements(doc, "$.menu"), typed))
+    menu = F.sort_array(F.transform(doc["menu"].elements(), typed))
     return [*restaurant_members(doc), menu.alias("menu")]
 
 
+def no_members(_doc: Json) -> list[Column]:
+    """Nothing, for work that only asks whether a row is readable."""
+    return []
+
+
 def latest_rows(feed: DataFrame) -> DataFrame:
     """The latest dated row of each document, whatever its value."""
     newest_first = [F.desc(column) for column in RECENCY]
@@ -64,15 +70,14 @@ def latest_rows(feed: DataFrame) -> DataFrame:
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add `doc`, the parsed value, which is null for an unreadable row."""
-    return js.with_document(spread_if_small(feed, *CHANGE_KEY), "object_value")
+    """Parse each row's value, and add `readable`."""
+    return with_document(spread_if_small(feed, *CHANGE_KEY), "object_value")
 
 
 def shred(feed: DataFrame, members: Members) -> DataFrame:
     """The dated rows of a feed with `readable` and the typed members."""
-    doc = F.col("doc")
     return parse_feed(feed.where(is_dated("update_ts"))).select(
-        *CHANGE_KEY, "object_value", doc.isNotNull().alias("readable"), *members(doc)
+        *CHANGE_KEY, "object_value", "readable", *members(DOCUMENT)
     )
 
 

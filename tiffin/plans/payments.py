@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions import json_values as js
+from tiffin.functions.json_values import DOCUMENT, Json, with_document
 from tiffin.functions.times import is_dated
 
 TRANSACTION_TYPE = "bonus_transaction"
@@ -23,21 +23,21 @@ def dated_transactions(events: DataFrame) -> DataFrame:
 
 def open_payloads(transactions: DataFrame) -> DataFrame:
     """Each event with `readable`, its `order_id` and its untyped `product_payments`."""
-    doc = F.col("doc")
-    return js.with_document(transactions, "event_value").select(
+    return with_document(transactions, "event_value").select(
         F.col("id").alias("event_id"),
         "event_ts",
         "event_value",
-        doc.isNotNull().alias("readable"),
-        js.text(doc, "$.order_id").alias("order_id"),
-        js.elements(doc, "$.product_payments").alias("product_payments"),
+        "readable",
+        DOCUMENT["order_id"].text().alias("order_id"),
+        DOCUMENT["product_payments"].elements().alias("product_payments"),
     )
 
 
-def line_members(payment: Column) -> list[Column]:
+def line_members(element: Column) -> list[Column]:
     """The product and the five amounts of one element of `product_payments`."""
-    amounts = [js.amount(payment, f"$.{name}").alias(name) for name in LINE_AMOUNTS]
-    return [js.text(payment, "$.product_id").alias("product_id"), *amounts]
+    payment = Json(element)
+    amounts = [payment[name].amount().alias(name) for name in LINE_AMOUNTS]
+    return [payment["product_id"].text().alias("product_id"), *amounts]
 
 
 def expand_lines(payloads: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions import json_values as js
+from tiffin.functions.json_values import DOCUMENT, kind, with_document
 from tiffin.storage.scratch import materialize
 
 
@@ -12,14 +12,12 @@ def member_profile(texts: DataFrame) -> DataFrame:
 
     No member list is assumed, so a new member or a changed kind of value shows up by itself.
     """
-    objects = js.with_document(texts, "text").where(F.col("doc").isNotNull())
-    by_name = F.try_variant_get("doc", "$", "map<string, variant>")
-    members = objects.select(
-        "source", "ts", F.posexplode_outer(by_name).alias("index", "member", "value")
-    )
+    objects = with_document(texts, "text").where("readable")
+    member = F.posexplode_outer(DOCUMENT.members()).alias("index", "member", "value")
+    members = objects.select("source", "ts", member)
     # Every object has exactly one row that is its first, even an object without members.
     profile = materialize(
-        members.groupBy("source", "member", js.kind(F.col("value")).alias("kind")).agg(
+        members.groupBy("source", "member", kind(F.col("value")).alias("kind")).agg(
             F.count("*").alias("row_count"),
             F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("first_rows"),
             F.min("ts").alias("first_ts"),

@@ -46,7 +46,7 @@ def overlapping_versions(products: DataFrame) -> DataFrame:
         (F.min("version.restaurant_id") != F.max("version.restaurant_id")).alias("is_shared"),
         F.max("first_day").alias("last_start"),
     )
-    shared = look_up(valid, owners.where("is_shared"), ["product_id"])
+    shared = look_up(valid, materialize(owners.where("is_shared")), ["product_id"])
     days = F.explode(F.sequence("first_day", F.least("last_day", "last_start")))
     running = shared.select("product_id", days.alias("day"), F.col("version").alias("earlier"))
     starting = shared.select(

@@ -38,7 +38,7 @@ def resent_payments(events: DataFrame) -> DataFrame:
         F.min("event_id").alias("first_event_id"), F.count("*").alias("copies")
     )
     return (
-        look_up(signed, originals.where(F.col("copies") > 1), ["digest"])
+        look_up(signed, materialize(originals.where(F.col("copies") > 1)), ["digest"])
         .where(F.col("event_id") != F.col("first_event_id"))
         .select("event_id", "order_id", "event_ts", "first_event_id", "line_count", "total_sum")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tiffin.functions import money
 from tiffin.functions.json_values import evaluated_once
 from tiffin.functions.times import is_undated
-from tiffin.operators.keyed import first_per_key, look_up
+from tiffin.operators.key_filters import split_by_keys
+from tiffin.operators.keyed import first_per_key, look_up, matching
 from tiffin.plans import documents, payments
 from tiffin.session import concurrently
 from tiffin.sources.schemas import FEED
@@ -48,7 +49,7 @@ def judge_documents(feeds: DataFrame) -> DataFrame:
     own_fault = (
         F.when(is_undated("update_ts"), "no_change_time")
         .when(F.col("object_value").isNull(), "no_value")
-        .when(F.col("doc").isNull(), "unreadable")
+        .when(~F.col("readable"), "unreadable")
     )
     checked = documents.parse_feed(feeds).withColumn("reason", own_fault)
     distinct = checked.groupBy(*_CHANGE, "object_value", "reason")
@@ -56,12 +57,13 @@ def judge_documents(feeds: DataFrame) -> DataFrame:
 
     # Ties are rare, so they are found on the key columns before any text is compared.
     sound = rows.where(F.col("reason").isNull())
-    ties = sound.groupBy(*_CHANGE).count().where(F.col("count") > 1)
-    tied = look_up(sound, ties, _CHANGE, "left_semi")
-    winners = first_per_key(tied, _CHANGE, [F.desc("object_value")])
-    winners = winners.select(*_CHANGE, F.col("object_value").alias("winner"))
+    ties = materialize(sound.groupBy(*_CHANGE).count().where(F.col("count") > 1))
+    winners = first_per_key(matching(sound, ties, _CHANGE), _CHANGE, [F.desc("object_value")])
+    winners = materialize(winners.select(*_CHANGE, F.col("object_value").alias("winner")))
+    maybe_tied, untied = split_by_keys(rows, winners, _CHANGE)
     reason = F.coalesce("reason", F.when(F.col("object_value") < F.col("winner"), "lost_tie"))
-    return look_up(rows, winners, _CHANGE, "left").withColumn("reason", reason).drop("winner")
+    decided = look_up(maybe_tied, winners, _CHANGE, "left").withColumn("reason", reason)
+    return untied.union(decided.drop("winner"))
 
 
 @scratch_scope()

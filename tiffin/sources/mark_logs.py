@@ -11,6 +11,14 @@ WORKFLOWS = {
     "staging": ["restaurants", "users", "orders", "outbox"],
     "core": ["users", "restaurants", "products", "timestamps", "orders", "fct_product_sales"],
 }
+# The feed that each document load reads.
+FEED_OF_LOAD = {
+    "users": "users",
+    "restaurants": "restaurants",
+    "products": "restaurants",
+    "timestamps": "orders",
+    "orders": "orders",
+}
 
 
 def typed_entries(log: DataFrame) -> DataFrame:

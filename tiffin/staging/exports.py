@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions import json_values as js
+from tiffin.functions.json_values import DOCUMENT, with_document
 from tiffin.functions.times import is_undated
 from tiffin.session import concurrently
-from tiffin.staging.order_system import upsert_documents
+from tiffin.staging.order_system import store_changes
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Staging
 
@@ -16,12 +16,11 @@ from tiffin.storage.warehouse import Staging
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an export as feed rows; `reason` is null for those that can be staged."""
     lines = spark.read.schema("object_value string").text(folder)
-    doc = F.col("doc")
-    rows = js.with_document(lines, "object_value").select(
-        js.object_id(doc, "$._id").alias("object_id"),
+    rows = with_document(lines, "object_value").select(
+        DOCUMENT["_id"].object_id().alias("object_id"),
         "object_value",
-        js.moment(doc, "$.update_ts").alias("update_ts"),
-        doc.isNotNull().alias("readable"),
+        DOCUMENT["update_ts"].moment().alias("update_ts"),
+        "readable",
     )
     reason = (
         F.when(~F.col("readable"), "unreadable")
@@ -48,8 +47,7 @@ def ingest_export(staging: Staging, collection: str, folder: str) -> DataFrame:
     concurrently(
         staging.spark,
         partial(staging.rejected_lines[collection].merge, rejected),
-        partial(staging.changes[collection].insert_missing, accepted),
-        partial(upsert_documents, staging, collection, accepted),
+        partial(store_changes, staging, collection, accepted),
     )
     return accepted
 

@@ -210,10 +210,10 @@ class Dimension(Table):
         folder, written = super()._draft(rows, name)
         for attempt in count(1):
             drafted = self.spark.read.schema(rows.schema).parquet(folder.path)
-            duplicates = surrogates.duplicate_ids(drafted, self.read(), self.key)
-            if not written or duplicates.isEmpty():
+            claims = surrogates.id_claims(drafted, self.read(), self.key)
+            if not written or surrogates.duplicate_ids(claims).isEmpty():
                 return folder, written
             rejected = folder
-            corrected = surrogates.rehash_duplicates(drafted, duplicates, self.key, attempt)
+            corrected = surrogates.rehash_duplicates(drafted, claims, self.key, attempt)
             folder, written = super()._draft(corrected, name)
             rejected.remove()

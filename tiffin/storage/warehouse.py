@@ -79,8 +79,8 @@ class Core(Layer):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        # For each table that links to a dimension: the dimension version its links reflect.
-        self.link_marks = MarkLog(spark, f"{path}/link_marks")
+        # For each load: the version that it last saw of each table it depends on.
+        self.seen_versions = MarkLog(spark, f"{path}/seen_versions")
         self.users = self._dimension(
             "dm_users", "id bigint, user_id string, user_name string, user_login string", "user_id"
         )

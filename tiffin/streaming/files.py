@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tiffin.operators.partitions import estimated_bytes
+from tiffin.session import STATE_SETTINGS, overridden
 from tiffin.storage import files
 from tiffin.storage.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000
+_INPUT_BYTES_PER_PARTITION = 64 << 20
 
 
 def read_inbox(
@@ -60,5 +63,12 @@ def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries:
     The job is stopped after the first delivery and resumes from its checkpoint for the others.
     """
     replays = [_Replay(rows, deliveries) for rows in tables]
-    for count in (1, deliveries - 1):
-        drain(job(*[table.deliver(count) for table in replays]))
+    # A stream's partitions are fixed at its first start and each has a state store of its own, so
+    # there should be no more of them than the input can fill.
+    spark = tables[0].sparkSession
+    needed = sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_PARTITION
+    useful = max(needed, spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.shuffle.partitions"
+    with overridden(spark, {**STATE_SETTINGS, setting: min(useful, int(spark.conf.get(setting)))}):
+        for count in (1, deliveries - 1):
+            drain(job(*[table.deliver(count) for table in replays]))

@@ -12,7 +12,7 @@ from tiffin.plans import dimensions, documents
 from tiffin.session import concurrently
 from tiffin.sources.folder import unique_events
 from tiffin.sources.schemas import FEED
-from tiffin.staging.order_system import upsert_documents
+from tiffin.staging.order_system import store_changes
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.state import JobState, standing_after
@@ -20,7 +20,7 @@ from tiffin.streaming.state import JobState, standing_after
 
 def stage_documents(warehouse: Warehouse, feed: DataFrame, collection: str) -> DataStreamWriter:
     """Keep a collection's staging table current; a late older document never replaces a newer."""
-    upsert = partial(upsert_documents, warehouse.staging, collection)
+    upsert = partial(store_changes, warehouse.staging, collection)
     return JobState(warehouse, f"stage_{collection}").each_batch(feed, upsert)
 
 
@@ -43,7 +43,7 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     texts = state.table("version_texts", FEED, *documents.CHANGE_KEY)
 
     def merge(batch: DataFrame) -> None:
-        rows = materialize(documents.shred(batch, lambda doc: []))
+        rows = materialize(documents.shred(batch, documents.no_members))
         winners = standing_after(texts, rows.where("readable"))
         winners = materialize(documents.shred(winners, documents.menu_members))
         versions = dimensions.as_restaurants(winners)

@@ -106,8 +106,7 @@ def quarter_hour_table(warehouse: Warehouse) -> Table:
 def monitor_sales(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     """Sum payments, bonuses and fees per quarter hour, revising a window when a late event comes.
 
-    The state store holds one id per event and one row per window. Give a long-running job the
-    RocksDB state store, so that the ids stay off the heap.
+    The state store holds one id per event and one row per window.
     """
     events = payments.dated_transactions(outbox.where(is_event())).dropDuplicates(["id"])
     window_start = times.floor_to(F.col("event_ts"), times.QUARTER_HOUR).alias("window_start")
