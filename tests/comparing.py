@@ -27,7 +27,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     found, wanted = bag(actual), bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(extra)} unexpected, like {extra[:2]}; {len(missing)} missing, like {missing[:2]}"
     )
 
 

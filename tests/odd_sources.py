@@ -124,7 +124,8 @@ class OddSources(random.Random):
         for key, members, time in states:
             document = {"_id": {"$oid": key}, **members, "update_ts": {"$date": time.isoformat()}}
             change_time = self._rarely(time, None, datetime(1970, 1, 1), datetime(1980, 1, 1))
-            rows += [(key, self._damaged(document), change_time)] * self._rarely(1, 2, 5, chance=0.2)
+            row = (key, self._damaged(document), change_time)
+            rows += [row] * self._rarely(1, 2, 5, chance=0.2)
         self.shuffle(rows)
         return rows
 

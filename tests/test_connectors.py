@@ -15,9 +15,9 @@ from tiffin.plans.star import Star
 from tiffin.sources.database import Database
 from tiffin.sources.document_store import Collection
 from tiffin.sources.folder import Sources
-from tiffin.sources.schemas import FEED_TABLES, OUTBOX
+from tiffin.sources.schemas import FEED_TABLES, OUTBOX, PULLED_COLUMNS
 from tiffin.staging.exports import ingest_export, staged_with_line_counts
-from tiffin.staging.live import database_pulls, extract_live
+from tiffin.staging.live import database_pulls, extract_live, mirror_live
 from tiffin.staging.queries import documents_to_extended_json
 from tiffin.storage.files import java_class
 
@@ -29,7 +29,8 @@ def database(spark, tmp_path):
     log_file = str(tmp_path / "derby.log")
     java_class(spark, "java.lang.System").setProperty("derby.stream.error.file", log_file)
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    return Database(spark, url, connections=4, text_type="VARCHAR(1000)")
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return Database(spark, url, properties, connections=4, text_type="VARCHAR(1000)")
 
 
 def test_extended_json_parses_back_to_the_same_values(spark, odd_dir):
@@ -65,7 +66,8 @@ def test_typed_orders_from_a_connector_reach_the_model(spark, warehouse, tmp_pat
     warehouse.staging.marks.log("orders", NOON)
     extract_live(warehouse.staging, {"orders": collection.pull})
     changed = later.replace(tzinfo=None)
-    assert_same_rows(Star(warehouse.staging).latest_orders, [("o", changed, NOON, "r", None, "OPEN")])
+    staged = Star(warehouse.staging).latest_orders
+    assert_same_rows(staged, [("o", changed, NOON, "r", None, "OPEN")])
     assert collection.pull(warehouse.staging.marks.current("orders", TIME_FLOOR)) is None
 
 
@@ -111,12 +113,20 @@ def test_live_extract_resumes_from_its_marks(spark, warehouse, database, sources
     assert staging.marks.entries().count() == 4
 
 
+def test_live_mirror_takes_every_id(spark, warehouse, database):
+    accounts = [(-5, "a"), (0, None), (2**62, "b")]
+    for table, rows in {"bonus_users": accounts, "bonus_ranks": []}.items():
+        database.create(table, spark.createDataFrame(rows, PULLED_COLUMNS[table]))
+    mirror_live(warehouse.staging, database)
+    assert_same_rows(warehouse.staging.accounts.read(), accounts)
+
+
 def test_publishing_survives_doubled_tasks_and_a_failed_transaction(
     spark, odd_dir, warehouse, database, monkeypatch
 ):
     sources, marts, mart = Sources(spark, odd_dir), warehouse.marts, warehouse.marts.settlement
     create, execute = Database.create, Database.execute
-    monkeypatch.setattr(Database, "create", lambda db, name, rows: create(db, name, rows.union(rows)))
+    monkeypatch.setattr(Database, "create", lambda db, to, rows: create(db, to, rows.union(rows)))
     merge_report(mart, Star(sources.as_last_staged()).settlement)
     create_report_table(marts, database, "report")
     publish_settlement(marts, database, "report")

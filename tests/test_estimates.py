@@ -44,14 +44,18 @@ def test_customer_estimates(spark, source_dir):
         WHERE is_latest AND order_status = 'CLOSED' AND restaurant_id || user_id || month NOTNULL
         GROUP BY restaurant_id, ROLLUP (month)""",
     )
-    found = {row[:3]: row.customers for row in approx_restaurant_customers(spark, source_dir).collect()}
+    estimates = approx_restaurant_customers(spark, source_dir).collect()
+    found = {row[:3]: row.customers for row in estimates}
     assert found.keys() == {row[:3] for row in exact}
     assert all(abs(found[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
 
 
 def test_order_value_quantiles(spark, source_dir):
     statement = """SELECT restaurant_id, list(value ORDER BY value)
-        FROM (SELECT restaurant_id, order_key, sum(product_cost) AS value FROM settled_lines GROUP BY ALL)
+        FROM (
+            SELECT restaurant_id, order_key, sum(product_cost) AS value
+            FROM settled_lines GROUP BY ALL
+        )
         WHERE value IS NOT NULL GROUP BY ALL"""
     exact = dict(select(source_dir, "settled_lines", statement))
     found = approx_order_value_quantiles(spark, source_dir).collect()
@@ -79,7 +83,7 @@ def test_backfill_ranges(spark, source_dir):
     assert ranges[-1].upper_ts == times[-1]
     for row in ranges:
         assert_near_quantile(times, row.upper_ts, row.range_no / 32, 0.005)
-        assert row.row_count == bisect_right(times, row.upper_ts) - bisect_right(times, row.lower_ts)
+        assert row.row_count == sum(row.lower_ts < time <= row.upper_ts for time in times)
 
 
 def test_backfill_ranges_of_one_instant_and_of_nothing(spark, sources_of):

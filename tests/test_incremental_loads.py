@@ -1,5 +1,6 @@
 """Recurring runs: late rows, repeated runs, and stops between any two writes."""
 
+import shutil
 from datetime import date, datetime
 from itertools import count
 
@@ -13,10 +14,11 @@ from tiffin.core import views
 from tiffin.core.load import load_core, load_from_staging
 from tiffin.marts.settlement import rebuild_days, stored_report
 from tiffin.pipeline import integrity
-from tiffin.pipeline.refresh import refresh_warehouse
+from tiffin.pipeline.refresh import compact_warehouse, refresh_warehouse
 from tiffin.sources.folder import Sources
 from tiffin.staging.order_system import stage_collection, store_changes
 from tiffin.storage import files
+from tiffin.storage.warehouse import Warehouse
 
 DEFINITIONS = catalog.sql_definitions()
 
@@ -25,6 +27,14 @@ def january(day, hour=12):
     return datetime(2024, 1, day, hour)
 
 
+def surrogate_ids(warehouse):
+    return {
+        (table.name, *key): value
+        for table in warehouse.core.dimensions()
+        for value, *key in table.read().select("id", *table.key).collect()
+    }
+
+
 class Stop(Exception):
     pass
 
@@ -46,15 +56,13 @@ def test_sources_that_lag_one_another_end_as_one_full_load(spark, odd_dir, wareh
     sources = Sources(spark, odd_dir)
     early = sources.up_to(restaurants=january(15), users=january(9), orders=datetime(2024, 2, 10))
     refresh_warehouse(warehouse, early)
-    ids = [set(table.read().select("id", *table.key).collect()) for table in warehouse.core.dimensions()]
+    ids = surrogate_ids(warehouse)
     refresh_warehouse(warehouse, sources)
 
     assert_matches_sql(views.sales_in_full(warehouse.core), odd_dir, DEFINITIONS["staging_to_star"])
     assert_matches_sql(views.orders(warehouse.core), odd_dir, DEFINITIONS["dim_orders"])
     assert integrity.violations(warehouse).where("violations > 0").collect() == []
-    for before, table in zip(ids, warehouse.core.dimensions()):
-        after = {row[1:]: row.id for row in table.read().select("id", *table.key).collect()}
-        assert all(after.get(row[1:], row.id) == row.id for row in before)
+    assert all(ids.get(key, value) == value for key, value in surrogate_ids(warehouse).items())
 
     commits.clear()
     refresh_warehouse(warehouse, sources)
@@ -153,6 +161,28 @@ def test_rows_staged_behind_the_core_marks_are_still_loaded(warehouse, sources_o
     assert_same_rows(prices, [(10, 2), (20, 2)])
 
 
+def test_refresh_goes_on_after_compacted_folders_are_removed(spark, tmp_path, sources_of):
+    sources = sources_of(
+        restaurant_docs=[("r", restaurant("R"), january(1))],
+        order_docs=[
+            *[(key, order("r", january(2)), january(day)) for key, day in [("a", 2), ("b", 4)]],
+            ("b", order("r", january(3)), january(6)),
+        ],
+        bonus_outbox=[payment(1, january(2), "a", tea=2), payment(2, january(2), "b", soup=10)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    for day in (2, 4):
+        refresh_warehouse(warehouse, sources.up_to(orders=january(day)))
+    removable = compact_warehouse(warehouse)
+    assert any("dm_orders" in folder for folder in removable)
+    for folder in removable:
+        shutil.rmtree(folder)
+
+    refresh_warehouse(warehouse, sources, changed_only=True)
+    totals = warehouse.marts.settlement.read().select(F.day("settlement_date"), "orders_total_sum")
+    assert_same_rows(totals, [(2, 2), (3, 10)])
+
+
 def test_integrity_check_finds_a_damaged_dimension(warehouse, sources_of):
     versions = [("r", restaurant("R", soup=10), january(day)) for day in (1, 5)]
     load_core(warehouse.core, sources_of(restaurant_docs=versions))

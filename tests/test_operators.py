@@ -139,7 +139,7 @@ def test_itemsets_count_wide_baskets_in_full(spark, wide):
     draw = random.Random(5)
     baskets = [draw.sample(range(20), size) for size in [20, 18, 15, 12, *[1, 2, 3, 4] * 8]]
     counts = Counter(
-        found for basket in baskets for size in (2, 3) for found in combinations(sorted(basket), size)
+        found for items in baskets for n in (2, 3) for found in combinations(sorted(items), n)
     )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = frequent_itemsets(spark.createDataFrame(rows, "basket int, item int"), 3, 3, wide)

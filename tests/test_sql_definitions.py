@@ -1,5 +1,7 @@
 """Every query with an exact result against its SQL definition, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, run_sql
@@ -14,10 +16,19 @@ def check(spark, name, source_dir):
     assert_matches_sql(QUERIES[name](spark, source_dir), source_dir, DEFINITIONS[name])
 
 
+@pytest.fixture(scope="module")
+def odd_row_checks(request, spark, odd_dir):
+    """The selected checks of `test_odd_rows`, run a few at a time in sessions of their own."""
+    tests = [item for item in request.session.items if item.originalname == "test_odd_rows"]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark.newSession(), name, odd_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_odd_rows(spark, odd_dir, name):
+def test_odd_rows(odd_dir, odd_row_checks, name):
     assert run_sql(odd_dir, DEFINITIONS[name])[1], "the odd rows give this query nothing to find"
-    check(spark, name, odd_dir)
+    odd_row_checks[name].result()
 
 
 @pytest.mark.parametrize(

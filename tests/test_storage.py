@@ -86,6 +86,7 @@ def test_compaction_keeps_rows_changes_and_old_folders(table, rows):
     assert_same_rows(by_day.changes_since(1), [("a", "tuesday", 2)])
     assert all("name=tuesday" in file for file in by_day.read().inputFiles())
     assert [Path(folder).exists() for folder in by_day.obsolete_folders()] == [True, True]
+    assert (by_day.version(), by_day.obsolete_folders(version=1)) == (2, [])
 
 
 def test_colliding_hashes_still_give_unique_stable_ids(spark, tmp_path, rows, monkeypatch):

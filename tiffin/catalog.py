@@ -82,4 +82,5 @@ def sql_definitions() -> dict[str, str]:
 
     The dimensions' surrogate ids are arbitrary, so their definitions leave the `id` column out.
     """
-    return {name: expand_sql(_sql_files()[name]) for name in named_queries() if name in _sql_files()}
+    files = _sql_files()
+    return {name: expand_sql(files[name]) for name in named_queries() if name in files}

@@ -12,7 +12,7 @@ from tiffin import catalog
 from tiffin.core.load import load_from_staging
 from tiffin.marts import publish, settlement
 from tiffin.pipeline import integrity
-from tiffin.pipeline.refresh import control_totals, refresh_warehouse
+from tiffin.pipeline.refresh import compact_warehouse, control_totals, refresh_warehouse
 from tiffin.session import build_session
 from tiffin.sources.database import Database
 from tiffin.sources.folder import Sources
@@ -36,7 +36,7 @@ _OPTIONS = {
     "--create": {"action": "store_true", "help": "create the table first"},
     "--inbox": {"required": True, "help": "folder with one subfolder of files per source table"},
     "--every": {"help": "keep running at this interval, such as '15 minutes'"},
-    "--output": {"help": "new folder for the result as Parquet; without it, a preview is shown"},
+    "--output": {"help": "new folder for the result as Parquet; else its first rows are shown"},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"choices": list(catalog.named_queries()), "metavar": "NAME"},
 }
@@ -75,7 +75,7 @@ class Commands:
     @_takes("--sources", "--warehouse", "--changed-only")
     def refresh(self) -> None:
         """Run all layers, from the sources to the settlement mart."""
-        refresh_warehouse(self.warehouse, self.sources, whole_mart=not self.args.changed_only)
+        refresh_warehouse(self.warehouse, self.sources, self.args.changed_only)
 
     @_takes("--sources", "--warehouse", "--cap")
     def stage_orders(self) -> None:
@@ -94,7 +94,8 @@ class Commands:
 
     @_takes("--database", "--warehouse")
     def stage_live(self) -> None:
-        """Stage changed documents and new events from a running database."""
+        """Stage all six sources from a running database."""
+        live.mirror_live(self.warehouse.staging, self.database)
         live.extract_live(self.warehouse.staging, live.database_pulls(self.database))
 
     @_takes("--warehouse")
@@ -105,15 +106,13 @@ class Commands:
     @_takes("--warehouse", "--changed-only")
     def settle(self) -> None:
         """Recompute the settlement report and merge it into the mart."""
-        if self.args.changed_only:
-            settlement.refresh_changed_groups(self.warehouse)
-        else:
-            settlement.refresh_settlement(self.warehouse)
+        settlement.refresh_settlement(self.warehouse, self.args.changed_only)
 
     @_takes("--warehouse", "--first-day", "--last-day")
     def backfill(self) -> None:
         """Rebuild a range of days in the mart, removing groups that no longer exist."""
-        mart, report = self.warehouse.marts.settlement, settlement.stored_report(self.warehouse.core)
+        mart = self.warehouse.marts.settlement
+        report = settlement.stored_report(self.warehouse.core)
         settlement.rebuild_days(mart, report, self.args.first_day, self.args.last_day)
 
     @_takes("--warehouse", "--database", "--table", "--create")
@@ -150,10 +149,8 @@ class Commands:
     @_takes("--warehouse")
     def compact(self) -> None:
         """Fold each table's loads into one, and list the folders that are no longer read."""
-        for table in self.warehouse.tables():
-            table.compact()
-            for folder in table.obsolete_folders():
-                print(folder)
+        for folder in compact_warehouse(self.warehouse):
+            print(folder)
 
     @_takes("name", "--sources", "--output")
     def query(self) -> None:

@@ -32,7 +32,12 @@ def store_orders(core: Core, versions: DataFrame | None) -> None:
             anonymous = core.orders.read().where(F.col("user_sk").isNull())
             due.append(matching(anonymous, users, ["user_id"]))
         if due:
-            _place(core, reusable(union_all(rows.select(*ORDER_COLUMNS) for rows in due)))
+            # A version just read goes before a stored state of the same time, whose tie it won.
+            ranked = (
+                rows.select(*ORDER_COLUMNS, F.lit(rank).alias("precedence"))
+                for rank, rows in enumerate(due)
+            )
+            _place(core, reusable(union_all(ranked)))
 
 
 def _outside_their_version(orders: DataFrame, changed_restaurants: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def _outside_their_version(orders: DataFrame, changed_restaurants: DataFrame) ->
 
 def _place(core: Core, states: DataFrame) -> None:
     """Put the latest of each order's states into the dimension, or else among the held orders."""
-    orders = first_per_key(states, ["order_key"], [F.desc("update_ts")])
+    orders = first_per_key(states, ["order_key"], [F.desc("update_ts"), "precedence"])
     restaurants = narrowed_to(core.restaurants.read(), states, ["restaurant_id"])
     users = narrowed_to(core.users.read(), states, ["user_id"])
     users = users.select("user_id", F.col("id").alias("user_sk"))

@@ -13,7 +13,9 @@ SELECT
     r.active_to::DATE::TIMESTAMP AS active_to
 FROM dim_restaurants r
 JOIN document_versions v
-    ON v.collection = 'restaurants' AND v.object_id = r.restaurant_id AND v.update_ts = r.active_from,
+    ON v.collection = 'restaurants'
+    AND v.object_id = r.restaurant_id
+    AND v.update_ts = r.active_from,
     unnest(json_extract(v.doc, '$.menu[*]')) WITH ORDINALITY AS items(item, item_no)
 WHERE product_id IS NOT NULL
 QUALIFY item_no = min(item_no) OVER (PARTITION BY r.restaurant_id, r.active_from, product_id)

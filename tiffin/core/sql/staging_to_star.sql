@@ -10,5 +10,6 @@ LEFT JOIN dim_products p
     AND p.restaurant_from = f.product_restaurant_from
 LEFT JOIN dim_orders o ON o.order_key = f.order_key
 LEFT JOIN dim_users u ON u.user_id = o.user_id
-LEFT JOIN dim_restaurants r ON r.restaurant_id = o.restaurant_id AND r.active_from = o.restaurant_from
+LEFT JOIN dim_restaurants r
+    ON r.restaurant_id = o.restaurant_id AND r.active_from = o.restaurant_from
 LEFT JOIN dim_timestamps t ON t.ts = o.order_ts

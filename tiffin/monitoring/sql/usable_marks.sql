@@ -8,6 +8,8 @@ FROM (
         ) THEN try_cast(workflow_settings AS TIMESTAMP) END AS mark_ts,
         CASE WHEN workflow_key = 'outbox' AND regexp_full_match(workflow_settings, '\d+')
             THEN try_cast(workflow_settings AS BIGINT) END AS mark_id
-    FROM (SELECT 'staging' AS layer, * FROM staging_marks UNION ALL SELECT 'core', * FROM core_marks)
+    FROM (
+        SELECT 'staging' AS layer, * FROM staging_marks UNION ALL SELECT 'core', * FROM core_marks
+    )
 )
 WHERE mark_ts IS NOT NULL OR mark_id IS NOT NULL

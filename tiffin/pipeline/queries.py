@@ -34,8 +34,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a warehouse that stands at the logged marks, recomputing only changed mart groups."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    refresh_warehouse(warehouse, sources.as_last_staged(), whole_mart=False)
-    refresh_warehouse(warehouse, sources, whole_mart=False)
+    refresh_warehouse(warehouse, sources.as_last_staged(), changed_only=True)
+    refresh_warehouse(warehouse, sources, changed_only=True)
     return warehouse.marts.settlement.read()
 
 

@@ -10,14 +10,19 @@ MARK_LOG = "id bigint, workflow_key string, workflow_settings string"
 FEED_TABLES = {"restaurants": "restaurant_docs", "users": "user_docs", "orders": "order_docs"}
 COLLECTIONS = tuple(FEED_TABLES)
 
+# The bonus-system tables that are pulled in full.
+PULLED_COLUMNS = {
+    "bonus_users": "id bigint, order_user_id string",
+    "bonus_ranks": f"""id bigint, name string, bonus_percent {AMOUNT},
+        min_payment_threshold {AMOUNT}""",
+}
+
 TABLE_SCHEMAS = {
     "restaurant_docs": FEED,
     "user_docs": FEED,
     "order_docs": FEED,
     "bonus_outbox": OUTBOX,
-    "bonus_users": "id bigint, order_user_id string, pulled_ts timestamp_ntz",
-    "bonus_ranks": f"""id bigint, name string, bonus_percent {AMOUNT},
-        min_payment_threshold {AMOUNT}, pulled_ts timestamp_ntz""",
+    **{name: f"{columns}, pulled_ts timestamp_ntz" for name, columns in PULLED_COLUMNS.items()},
     "restaurant_collection": """id string, name string,
         menu array<struct<id: string, name: string, price: double>>, update_ts timestamp_ntz""",
     "staging_marks": MARK_LOG,

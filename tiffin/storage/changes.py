@@ -1,6 +1,6 @@
 """Following a table's changes, so that what depends on it can be kept right without a rebuild."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -26,5 +26,12 @@ def unseen_changes(marks: MarkLog, reader: str, table: Table) -> Iterator[DataFr
         marks.log(_mark_key(reader, table), current)
 
 
+def oldest_seen(logs: Iterable[MarkLog], table: Table) -> int:
+    """The version of `table` that its slowest reader has reached."""
+    suffix = _mark_key("", table)
+    seen = [log.current(key, 0) for log in logs for key in log.keys() if key.endswith(suffix)]
+    return min(seen, default=table.version())
+
+
 def _mark_key(reader: str, table: Table) -> str:
     return f"{reader}.{table.name}"

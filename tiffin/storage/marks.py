@@ -44,7 +44,11 @@ class MarkLog:
         entry = {"id": number, "workflow_key": key, "workflow_settings": mark_text(mark)}
         files.write_text(self.spark, f"{self.path}/{key}/{number:09d}.json", json.dumps(entry))
 
+    def keys(self) -> list[str]:
+        """The keys that have a mark."""
+        return files.list_names(self.spark, self.path)
+
     def entries(self) -> DataFrame:
         """The whole log; ids rise within each key."""
-        folders = [f"{self.path}/{key}" for key in files.list_names(self.spark, self.path)]
+        folders = [f"{self.path}/{key}" for key in self.keys()]
         return self.spark.read.schema(MARK_LOG).json(folders)

@@ -9,7 +9,6 @@ showing the table as it was then. A table has one writer at a time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +25,8 @@ from tiffin.storage.scratch import reusable
 # A load adds new keys, changes or deletes stored ones, or holds the whole table.
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
+_MAX_ID_ATTEMPTS = 10
+
 
 class _Load(NamedTuple):
     number: int
@@ -33,6 +34,10 @@ class _Load(NamedTuple):
     folder: str
 
 
+def _load_name(number: int, kind: str) -> str:
+    return f"load={number:09d}-{kind}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table; `ddl` declares its columns, and `day_column` gives each day a subfolder."""
@@ -66,8 +71,8 @@ class Table:
 
     def changes_since(self, version: int) -> DataFrame:
         """Every row inserted, updated or deleted after `version`; a key may come several times."""
-        loads = [load for load in self._loads() if load.number > version and load.kind != SNAPSHOT]
-        return self._declared(self._scan(loads))
+        later = [load for load in self._loads() if load.number > version and load.kind != SNAPSHOT]
+        return self._declared(self._scan(later if version else self._live_loads()))
 
     def insert_missing(self, rows: DataFrame, within: Column | None = None) -> int:
         """Append the rows whose key is not stored yet, and return their number.
@@ -120,14 +125,20 @@ class Table:
         return self._write(rows, SNAPSHOT)
 
     def compact(self) -> None:
-        """Fold all loads into one, so that reading is a plain scan again."""
-        if len(self._live_loads()) > 1:
-            self.replace(self.read())
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that `read` no longer uses. Removing them is left to the table's owner."""
-        live = set(self._live_loads())
-        return [f"{self.path}/{load.folder}" for load in self._loads() if load not in live]
+        """Fold all loads into one, so that reading is a plain scan again. The version stays."""
+        live = self._live_loads()
+        if len(live) > 1:
+            rows = self._declared(self.read(), "false _deleted")
+            self._commit(*self._draft(rows, _load_name(live[-1].number, SNAPSHOT)))
+
+    def obsolete_folders(self, version: int | None = None) -> list[str]:
+        """Folders not needed from `version` on, or from now on; the owner may remove them."""
+        oldest = self._live_loads(version)[:1]
+        return [
+            f"{self.path}/{load.folder}"
+            for load in self._loads()
+            if any(load.number <= needed.number and load != needed for needed in oldest)
+        ]
 
     def _loads(self) -> list[_Load]:
         loads = []
@@ -138,8 +149,8 @@ class Table:
 
     def _live_loads(self, version: int | None = None) -> list[_Load]:
         loads = [load for load in self._loads() if version is None or load.number <= version]
-        start = max((load.number for load in loads if load.kind == SNAPSHOT), default=0)
-        return [load for load in loads if load.number >= start]
+        base = [load for load in loads if load.kind == SNAPSHOT][-1:]
+        return base + [load for load in loads if not base or load.number > base[0].number]
 
     def _scan(self, loads: list[_Load]) -> DataFrame:
         ddl = f"{self.ddl}, _deleted boolean, load string"
@@ -174,16 +185,19 @@ class Table:
         if deleted is not None:
             rows = rows.union(self._declared(deleted, "true _deleted"))
         previous = self.version()
-        folder, written = self._draft(rows, f"load={previous + 1:09d}-{kind}")
+        folder, written = self._draft(rows, _load_name(previous + 1, kind))
         if not written and kind != SNAPSHOT:
             folder.remove()
         elif self.version() != previous:
             folder.remove()
             raise RuntimeError(f"another job wrote to {self.path} at the same time")
         else:
-            files.write_text(self.spark, f"{self.path}/_done/{folder.name}", f"{written}\n")
+            self._commit(folder, written)
         return written
 
+    def _commit(self, folder: files.NewFolder, written: int) -> None:
+        files.write_text(self.spark, f"{self.path}/_done/{folder.name}", f"{written}\n")
+
     def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
         """Write rows into a new folder that no reader sees yet, and count them."""
         by_day = [self.day_column] if self.day_column else []
@@ -208,7 +222,7 @@ class Dimension(Table):
 
     def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
         folder, written = super()._draft(rows, name)
-        for attempt in count(1):
+        for attempt in range(1, _MAX_ID_ATTEMPTS):
             drafted = self.spark.read.schema(rows.schema).parquet(folder.path)
             claims = surrogates.id_claims(drafted, self.read(), self.key)
             if not written or surrogates.duplicate_ids(claims).isEmpty():
@@ -217,3 +231,5 @@ class Dimension(Table):
             corrected = surrogates.rehash_duplicates(drafted, claims, self.key, attempt)
             folder, written = super()._draft(corrected, name)
             rejected.remove()
+        folder.remove()
+        raise RuntimeError(f"{self.path} holds a surrogate id more than once")
