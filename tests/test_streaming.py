@@ -12,6 +12,7 @@ from tiffin.core.load import CoreLoad
 from tiffin.functions.times import OPEN_END
 from tiffin.sources.schemas import TABLE_SCHEMAS
 from tiffin.storage import files
+from tiffin.streaming import state
 from tiffin.streaming.files import drain, read_inbox
 from tiffin.streaming.jobs import STREAM_JOBS
 from tiffin.streaming.orders import PaymentMatchStream
@@ -104,6 +105,16 @@ def test_closing_is_withdrawn_when_it_loses_a_late_tie(warehouse, deliver):
     assert closings.read().count() == 0
 
 
+def test_job_compacts_its_tables_between_batches(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
+    for day in (1, 3, 2):
+        deliver("stage-users", user_docs=[("u", f"day {day}", january(day))])
+    staged = warehouse.staging.documents["users"]
+    assert len(staged.obsolete_folders()) == 2
+    assert_same_rows(staged.read(), [("u", "day 3", january(3))])
+    assert warehouse.staging.feed("users").count() == 3
+
+
 def test_replayed_batch_counts_no_event_twice(warehouse, deliver, fail_after_first_write):
     first, second = payment(2, january(5), "o", soup=10, tea=2), payment(1, january(5), "p", tea=2)
     with fail_after_first_write():

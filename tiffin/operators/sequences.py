@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffin.operators.keyed import matching, same_key, without
-from tiffin.operators.partitions import rows_per_task
+from tiffin.operators.partitions import estimated_bytes, rows_per_task
 from tiffin.storage.scratch import materialize, materialize_counted
 
+# Input too small to hold a long sequence even at this size per row is not counted at all.
+_LEAST_BYTES_PER_ROW = 8
+
 
 class Look(NamedTuple):
     """A value that each row takes from the rows before or after it.
@@ -70,10 +73,12 @@ def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Lo
 
     `order` must tell a key's rows apart. With no key, all rows form one sequence.
     """
-    rows, count = materialize_counted(rows)
     if not key:
-        return _in_slices(rows, key, order, looks)
+        return _in_slices(materialize(rows), key, order, looks)
     limit = rows_per_task(rows.sparkSession)
+    if estimated_bytes(rows) <= limit * _LEAST_BYTES_PER_ROW:
+        return _in_one_window(rows, key, order, looks)
+    rows, count = materialize_counted(rows)
     if count > limit:
         sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
         long_keys, found = materialize_counted(sizes.where(F.col("_rows") > limit))

@@ -15,13 +15,17 @@ from tiffin.sources.extended_json import to_feed
 
 @dataclass(frozen=True)
 class Collection:
-    """One collection: the connector's format and options, and the schema of its documents."""
+    """One collection: the connector's format and options, and the schema of its documents.
+
+    With `cap`, a pull takes only about that many of the oldest changes.
+    """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
     schema: str
     id_field: str = "_id"
+    cap: int | None = None
 
     def pull(self, mark: datetime) -> tuple[Batch, DataFrame] | None:
         """The batch after `mark` and its documents as feed rows; zoned times are taken in UTC."""
@@ -31,5 +35,5 @@ class Collection:
         is_zoned = isinstance(documents.schema["update_ts"].dataType, TimestampType)
         bound = F.lit(mark.replace(tzinfo=UTC)) if is_zoned else times.literal(mark)
         feed = to_feed(documents.where(F.col("update_ts") > bound), self.id_field)
-        batch = next_batch(feed, "update_ts", mark)
+        batch = next_batch(feed, "update_ts", mark, self.cap, key=["object_id"])
         return batch and (batch, feed.where(batch.condition))

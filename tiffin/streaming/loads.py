@@ -20,17 +20,20 @@ from tiffin.streaming.state import JobState, standing_after
 
 def stage_documents(warehouse: Warehouse, feed: DataFrame, collection: str) -> DataStreamWriter:
     """Keep a collection's staging table current; a late older document never replaces a newer."""
-    upsert = partial(store_changes, warehouse.staging, collection)
-    return JobState(warehouse, f"stage_{collection}").each_batch(feed, upsert)
+    staging = warehouse.staging
+    store = partial(store_changes, staging, collection)
+    outputs = [staging.documents[collection], staging.changes[collection]]
+    return JobState(warehouse, f"stage_{collection}").each_batch(feed, store, *outputs)
 
 
 def stage_events(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     """Store each event exactly once, however far apart its repeats arrive."""
+    log = warehouse.staging.event_log
 
     def append(batch: DataFrame) -> None:
-        warehouse.staging.event_log.insert_missing(unique_events(batch), _id_range(batch, "id"))
+        log.insert_missing(unique_events(batch), _id_range(batch, "id"))
 
-    return JobState(warehouse, "stage_events").each_batch(outbox, append)
+    return JobState(warehouse, "stage_events").each_batch(outbox, append, log)
 
 
 def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -57,7 +60,7 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         )
         store_products(core, versions)
 
-    return state.each_batch(feed, merge)
+    return state.each_batch(feed, merge, texts, core.restaurants, core.products)
 
 
 def load_sales(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
@@ -67,7 +70,7 @@ def load_sales(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
         repair_links(warehouse.core)
         store_sales(warehouse.core, unique_events(batch), _id_range(batch, "event_id"))
 
-    return JobState(warehouse, "load_sales").each_batch(outbox, append)
+    return JobState(warehouse, "load_sales").each_batch(outbox, append, warehouse.core.sales)
 
 
 def _id_range(events: DataFrame, column: str) -> Column:

@@ -45,7 +45,8 @@ class SettlementStream(JobState):
 
     def writer(self, order_feed: DataFrame, outbox: DataFrame) -> DataStreamWriter:
         """The job. Both streams feed one query, so that the mart has a single writer."""
-        return self.each_batch(union_all([order_feed, outbox]), self._apply)
+        both = union_all([order_feed, outbox])
+        return self.each_batch(both, self._apply, self.warehouse.marts.settlement)
 
     def _apply(self, batch: DataFrame) -> None:
         orders, paid = concurrently(
@@ -120,4 +121,4 @@ def monitor_sales(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     )
     figures = windows.withColumn("window_end", F.col("window_start") + F.lit(times.QUARTER_HOUR))
     table = quarter_hour_table(warehouse)
-    return JobState(warehouse, "monitor_sales").each_batch(figures, table.merge)
+    return JobState(warehouse, "monitor_sales").each_batch(figures, table.merge, table)

@@ -16,6 +16,9 @@ from tiffin.storage.scratch import scratch_scope
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Layer, Warehouse
 
+# Once a day for a job that is triggered every 15 minutes.
+BATCHES_PER_COMPACTION = 96
+
 
 class JobState(Layer):
     """The folder of one streaming job, with its checkpoint and the tables only it writes."""
@@ -24,13 +27,19 @@ class JobState(Layer):
         super().__init__(warehouse.spark, f"{warehouse.path}/streams/{job}")
 
     def each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame], object]
+        self, stream: DataFrame, apply: Callable[[DataFrame], object], *outputs: Table
     ) -> DataStreamWriter:
-        """A writer that hands every batch to `apply` and cleans up its scratch files after it."""
+        """A writer that hands every batch to `apply` and cleans up its scratch files after it.
+
+        As their only writer, the job also compacts its own tables and `outputs` now and then.
+        """
 
-        def run(batch: DataFrame, _batch_id: int) -> None:
+        def run(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 apply(batch)
+                if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                    for table in [*self.tables(), *outputs]:
+                        table.compact()
 
         writer = stream.writeStream.outputMode("update").foreachBatch(run)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint")
