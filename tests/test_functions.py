@@ -50,6 +50,13 @@ def test_text_members_are_decoded_and_otherwise_untouched(spark):
     assert read_member(spark, Json.text, expected) == expected
 
 
+def test_numbers_in_free_text_members_keep_their_spelling(spark):
+    expected = {f'{{"m" : {number} }}': number for number in ["1.50", "100.0", "-1e3", "9" * 50]}
+    expected |= {'{"m": 01}': None, '{"m": 1.}': None, '{"m": "{\\"m\\": 1.0}"}': '{"m": 1.0}'}
+    rows = with_document(spark.createDataFrame([(t,) for t in expected], "t string"), "t", ["m"])
+    assert dict(rows.select("t", DOCUMENT["m"].text()).collect()) == expected
+
+
 def test_dates_drop_their_zone_and_must_be_possible(spark):
     expected = {
         "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),

@@ -13,8 +13,8 @@ from tiffin import catalog
 from tiffin.core import views
 from tiffin.core.load import load_core, load_from_staging
 from tiffin.marts.settlement import rebuild_days, stored_report
-from tiffin.pipeline import integrity
-from tiffin.pipeline.refresh import compact_warehouse, refresh_warehouse
+from tiffin.runs import integrity
+from tiffin.runs.refresh import compact_warehouse, refresh_warehouse
 from tiffin.sources.folder import Sources
 from tiffin.staging.order_system import stage_collection, store_changes
 from tiffin.storage import files

@@ -20,7 +20,7 @@ AREAS = (
     "staging",
     "core",
     "marts",
-    "pipeline",
+    "runs",
     "streaming",
     "monitoring",
     "quality",

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin import catalog
 from tiffin.core.load import load_from_staging
 from tiffin.marts import publish, settlement
-from tiffin.pipeline import integrity
-from tiffin.pipeline.refresh import compact_warehouse, control_totals, refresh_warehouse
+from tiffin.runs import integrity
+from tiffin.runs.refresh import compact_warehouse, control_totals, refresh_warehouse
 from tiffin.session import build_session
 from tiffin.sources.database import Database
 from tiffin.sources.folder import Sources

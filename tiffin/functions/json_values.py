@@ -4,7 +4,11 @@ A text is parsed once into a variant, and members are then picked from it by pat
 wrong kind nulls only its own column, where `from_json` would discard the array around it.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from tiffin.functions import times
 from tiffin.functions.money import AMOUNT
 
 _SEAL = "seal_7f3a9c1e"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
 # The kind of a JSON value by its first character; every other value is a number.
@@ -73,15 +78,18 @@ class Json:
 DOCUMENT = Json("_parsed", "$[0]")
 
 
-def with_document(rows: DataFrame, text_column: str) -> DataFrame:
+def with_document(rows: DataFrame, text_column: str, free_text: Sequence[str] = ()) -> DataFrame:
     """Parse a column for `DOCUMENT`, and add `readable`: whether it is one well-formed object.
 
-    All members of an unreadable text read as null.
+    All members of an unreadable text read as null. A variant keeps a number's value but not its
+    spelling, so numbers in the members named in `free_text` are quoted first: `1.50` stays `1.50`.
     """
     source = F.col(text_column)
+    is_object = source.startswith("{") | source.rlike(r"\A\s*\{")
+    if free_text:
+        source = _quote_numbers(source, free_text)
     # Spark stops reading after the first value. Putting the text into an array in front of a seal
     # exposes anything that trails it: the seal is then no longer the second element.
-    is_object = source.startswith("{") | source.rlike(r"\A\s*\{")
     sealed = F.when(is_object, F.concat(F.lit("["), source, F.lit(f',{{"{_SEAL}":[]}}]')))
     readable = Json("_sealed", "$[1]")[_SEAL].elements().isNotNull()
     parsed = rows.select("*", evaluated_once(F.try_parse_json(sealed)).alias("_sealed"))
@@ -90,6 +98,14 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     ).drop("_sealed")
 
 
+def _quote_numbers(source: Column, members: Sequence[str]) -> Column:
+    names = [f'"{member}"' for member in members]
+    pattern = rf"((?:{'|'.join(map(re.escape, names))})\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])"
+    # Searching for the names is far cheaper than the pattern, and most documents have none of them.
+    has_member = reduce(or_, map(source.contains, names))
+    return F.when(has_member, F.regexp_replace(source, pattern, '$1"$2"')).otherwise(source)
+
+
 def kind(variant: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`."""
     first_character = F.substring(F.to_json(variant), 1, 1)

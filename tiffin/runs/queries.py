@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.core.load import SALES_ID_MARK
-from tiffin.pipeline.refresh import control_totals, refresh_warehouse
+from tiffin.runs.refresh import control_totals, refresh_warehouse
 from tiffin.sources.folder import Sources
 from tiffin.storage.marks import Mark, MarkLog
 from tiffin.storage.warehouse import Warehouse
