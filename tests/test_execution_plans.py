@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin import catalog
 from tiffin.operators.keyed import look_up
+from tiffin.operators.partitions import estimated_bytes
 from tiffin.plans.star import Star
 from tiffin.sources.folder import Sources
 
@@ -20,9 +21,10 @@ def plan_of(rows):
     [("payment_lines", 1), ("sales_asof_exact", 1), ("settlement_monthly_rollup", 2)],
 )
 def test_each_input_is_parsed_once_inside_the_jvm(spark, odd_dir, name, parsed_inputs):
-    plan = plan_of(catalog.named_queries()[name](spark, odd_dir))
-    assert plan.count("parseJson") == parsed_inputs
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    result = catalog.named_queries()[name](spark, odd_dir)
+    expressions = result._jdf.queryExecution().optimizedPlan().toString()
+    assert expressions.count("parseJson") == parsed_inputs
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(result))
 
 
 def test_latest_version_is_chosen_before_the_only_shuffle(spark, odd_dir):
@@ -31,6 +33,13 @@ def test_latest_version_is_chosen_before_the_only_shuffle(spark, odd_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_parsing_does_not_make_large_inputs_look_small(spark, sample_dir):
+    sources = Sources(spark, sample_dir)
+    star = Star(sources)
+    assert estimated_bytes(star.lines) >= estimated_bytes(sources.outbox())
+    assert estimated_bytes(star.latest_orders) >= estimated_bytes(sources.feed("orders"))
+
+
 def test_marks_and_event_types_reach_the_scan(spark, odd_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(Star(Sources(spark, odd_dir).up_to(outbox=77)).lines)

@@ -24,13 +24,15 @@ _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def evaluated_once(expensive: Column) -> Column:
-    """The same value, as the output of a one-row generator.
+def with_computed(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
+    """Like `withColumn`, but the expression is evaluated once however many filters use it.
 
-    Spark copies a projected expression into every filter that it pushes below the projection.
-    It pushes nothing through a generator, so parsing is not repeated for each such filter.
+    Spark copies a projected expression into every filter that it pushes below the projection, but
+    it pushes nothing through a generator. The generator's input is projected first because only a
+    projection adds a column's width to the size estimate: dropping a wide column that was never
+    added would make large results look small enough to broadcast.
     """
-    return F.explode(F.array(expensive))
+    return rows.withColumn(name, F.array(expensive)).withColumn(name, F.explode_outer(name))
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def with_document(rows: DataFrame, text_column: str, free_text: Sequence[str] =
     # exposes anything that trails it: the seal is then no longer the second element.
     sealed = F.when(is_object, F.concat(F.lit("["), source, F.lit(f',{{"{_SEAL}":[]}}]')))
     readable = Json("_sealed", "$[1]")[_SEAL].elements().isNotNull()
-    parsed = rows.select("*", evaluated_once(F.try_parse_json(sealed)).alias("_sealed"))
+    parsed = with_computed(rows, "_sealed", F.try_parse_json(sealed))
     return parsed.withColumns(
         {"readable": readable, "_parsed": F.when(readable, F.col("_sealed"))}
     ).drop("_sealed")

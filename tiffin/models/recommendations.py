@@ -52,7 +52,7 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
         look_up(candidates, _ranked_shelves(shelved), ["shelf", "rank"])
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("interest") * F.col("share")).alias("score"))
-        .join(sold, ["user_id", "product_id"], "left_anti")
+        .join(sold.hint("merge"), ["user_id", "product_id"], "left_anti")
     )
     best = top_per_key(scores, ["user_id"], [F.desc("score"), "product_id"], count)
     return best.select("user_id", "place", "product_id", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import money
-from tiffin.functions.json_values import evaluated_once
+from tiffin.functions.json_values import with_computed
 from tiffin.functions.times import is_undated
 from tiffin.operators.key_filters import split_by_keys
 from tiffin.operators.keyed import first_per_key, look_up, matching
@@ -94,13 +94,10 @@ def payment_findings(events: DataFrame) -> DataFrame:
         .when(~money.is_priced_within(cost, quantity, price, COST_TOLERANCE), "cost_mismatch")
     )
     is_first_row = F.coalesce("line_no", F.lit(1)) == 1
-    findings = lines.where(event_fault.isNull() | is_first_row).select(
-        "event_id",
-        F.when(event_fault.isNull(), F.col("line_no")).otherwise(0).alias("line_no"),
-        evaluated_once(F.coalesce(event_fault, line_fault)).alias("reason"),
-        "event_value",
-    )
-    return findings.where(F.col("reason").isNotNull())
+    checked = lines.where(event_fault.isNull() | is_first_row)
+    judged = with_computed(checked, "reason", F.coalesce(event_fault, line_fault))
+    line_no = F.when(event_fault.isNull(), F.col("line_no")).otherwise(0).alias("line_no")
+    return judged.dropna(subset=["reason"]).select("event_id", line_no, "reason", "event_value")
 
 
 def validate_payments(quarantine: Quarantine, events: DataFrame) -> int:
