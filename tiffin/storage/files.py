@@ -48,12 +48,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Like `write_bytes`, in UTF-8."""
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file, which appears with all of its content or not at all."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

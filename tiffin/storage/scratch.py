@@ -17,7 +17,8 @@ from tiffin.storage.files import NewFolder
 _scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share; only a local session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -30,7 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty shared folder that lasts until the enclosing scope, or the application, ends."""
-    folder = NewFolder(spark, _shared_root(spark), f"tiffin-{label}")
+    folder = NewFolder(spark, shared_root(spark), f"tiffin-{label}")
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
