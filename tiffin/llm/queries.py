@@ -1,10 +1,13 @@
 """Each corpus operator over the tables of one folder, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, search
-from tiffin.llm.corpus import is_held_out, read_documents, read_table
+from tiffin.llm import bpe, chat, language, packing, quality, search, toxicity
+from tiffin.llm.corpus import is_held_out, read_documents, read_table, training_labels
+from tiffin.llm.near_duplicates import Similarity, near_duplicate_classes
+from tiffin.llm.reply_trees import as_reply_chains, best_branches
+from tiffin.llm.substrings import remove_repeated_passages
 from tiffin.llm.vocabulary import Vocabulary
 
 
@@ -17,12 +20,34 @@ def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def quality_votes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's quality, by the vote of its nearest labelled neighbours."""
+    docs = read_documents(spark, corpus_dir)
+    model = quality.fit_quality(docs, training_labels(spark, corpus_dir, "quality"))
+    return _predictions(docs, quality.quality_score(F.col("text"), model), quality.THRESHOLD)
+
+
 def exact_top_k(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     rows = search.quantize(read_table(spark, corpus_dir, "embeddings"))
     return search.top_inner_products(rows.where(F.col("vec_id") % 100 == 0), rows)
 
 
+def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Remove 50-word windows that an earlier document has; returns what each document keeps."""
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text")
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+def sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; returns where each piece lies."""
+    pieces = packing.cut_into_pieces(read_documents(spark, corpus_dir), Vocabulary.load())
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode and decode every document; returns its token count and digests of ids and text."""
     vocabulary = Vocabulary.load()
@@ -34,3 +59,40 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations; returns digests of the turns and the loss text read back from each."""
+    formatted = chat.format_conversations(best_branches(as_reply_chains(turns)))
+    read_back = formatted.select(
+        F.col("tree_id").alias("conv_id"),
+        chat.parse_turns(F.col("text")).alias("turns"),
+        chat.loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def near_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, linked at 80% similarity of word pairs."""
+    return near_duplicate_classes(read_documents(spark, corpus_dir), Similarity(shingle_words=2))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from confirmed toxic examples and unlabelled text."""
+    docs = read_documents(spark, corpus_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, corpus_dir, "toxic"))
+    return _predictions(docs, toxicity.toxicity_score(F.col("text"), model), toxicity.THRESHOLD)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
