@@ -91,13 +91,16 @@ class Words:
         """The number of each text's first word, followed by the number of all words."""
         return bounds_of(self.counts)
 
+    def eight_bytes_at(self, at: np.ndarray) -> np.ndarray:
+        """The bytes from each position on, as one little-endian number."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[at]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         lengths = self.ends - self.starts
         reads = (lengths + 7) >> 3
         at = np.repeat(self.starts, reads) + 8 * places(reads)
         excess = np.maximum(at + 8 - np.repeat(self.ends, reads), 0)
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[at]
-        eights <<= (8 * excess).view(np.uint64)
+        eights = self.eight_bytes_at(at) << (8 * excess).view(np.uint64)
         return mix(hash_runs(eights, reads) + lengths.view(np.uint64))

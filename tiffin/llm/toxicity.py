@@ -5,31 +5,34 @@ confirms toxic documents, while the rest of a corpus is a mix of both kinds. The
 text is estimated as the loss on that mix less the class prior's share of the loss on the toxic
 examples, and is kept from going negative, which is how such a model would overfit.
 
-The classifier is logistic in the presence of terms, which are words and their stems. Its weights
-are non-negative, so no amount of harmless text around a toxic passage lowers a score.
+The classifier is logistic in the presence of terms: words and their first few bytes, seen once or
+twice. Its weights are non-negative, so no harmless text around a toxic passage lowers a score.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import bounds_of, find, mix, owners, sorted_distinct
+from tiffin.llm.arrays import bounds_of, find, is_run_start, mix, owners
 from tiffin.llm.corpus import labels_of, sample_texts
 from tiffin.llm.tasks import expand_batches, stored, text_function
 from tiffin.llm.texts import SLICE_ROWS, Texts
 
 THRESHOLD = 0.7
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(4, 9)
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _LEAST_EVIDENCE = 5.0
 _STEPS, _STEP_SIZE = 400, 0.15
 
+# A unit of weight costs this share of the loss of missing one toxic example.
+_SPARSITY = 0.01
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -124,25 +127,24 @@ def minimize_pu_risk(
     return parameters
 
 
-_SPARSITY = 0.1
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
 def _distinct_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's row with each of its terms once."""
+    """Each text's row with each of its terms once; a second occurrence is a term of its own."""
     words = texts.words(_WORD_BYTES)
-    rows = owners(words.counts)
+    rows, lengths = owners(words.counts), words.ends - words.starts
     keys = [words.hashes().view(np.int64) << _ROW_BITS | rows]
+    heads = words.eight_bytes_at(words.starts)
     for length in STEM_BYTES:
-        is_longer = words.ends - words.starts > length
-        starts = words.starts[is_longer]
-        stems = mix(replace(words, starts=starts, ends=starts + length).hashes())
-        keys.append(stems.view(np.int64) << _ROW_BITS | rows[is_longer])
-    keys = sorted_distinct(np.concatenate(keys))
-    return keys & (1 << _ROW_BITS) - 1, keys >> _ROW_BITS
+        stems = mix(heads[lengths > length] << np.uint64(64 - 8 * length))
+        keys.append(stems.view(np.int64) << _ROW_BITS | rows[lengths > length])
+    keys = np.sort(np.concatenate(keys))
+    is_first = is_run_start(keys)
+    once, twice = keys[is_first], keys[1:][is_first[:-1] & ~is_first[1:]]
+    terms = np.concatenate([once >> _ROW_BITS, ~twice >> _ROW_BITS])
+    return np.concatenate([once, twice]) & (1 << _ROW_BITS) - 1, terms
 
 
 def _present(terms: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
