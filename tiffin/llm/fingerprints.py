@@ -16,9 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A symbol is a word of up to 16 characters with the space after it, or else one character. Thai,
-# Lao and the CJK blocks are written without spaces, so their characters are symbols of their own.
-SYMBOL = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]{1,16}\s*|(?s:.)"
+# A symbol is a word, or one character of a longer run, as in scripts written without spaces.
+LONGEST_WORD_BYTES = 48
 
 # Sort keys are single longs that end in a text position. No Spark array holds 2^27 strings.
 POSITION_BITS = 27
@@ -54,8 +53,7 @@ def order_minhash(text: Column, k: int = 2, tuple_size: int = 2, coordinates: in
         selected = _let(_numbered(kmers), lambda keys: _select(keys, tuple_size, coordinates))
         return _let(selected, lambda positions: _hash_tuples(kmers, positions, coordinates))
 
-    symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SYMBOL), 0)
-    return _let(_let(symbols, lambda found: _kmer_hashes(found, k)), signature)
+    return _let(_let(_symbols(text), lambda symbols: _kmer_hashes(symbols, k)), signature)
 
 
 def likeness(signature: Column, other: Column) -> Column:
@@ -78,6 +76,18 @@ def _upto(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1, F.lit(1))
 
 
+def _symbols(text: Column) -> Column:
+    is_long = lambda word: F.octet_length(word) > LONGEST_WORD_BYTES
+    spelled = lambda word: F.when(is_long(word), F.split(word, "")).otherwise(F.array(word))
+
+    def with_runs_spelled(words: Column) -> Column:
+        symbols = F.flatten(F.transform(words, spelled))
+        return F.when(F.exists(words, is_long), symbols).otherwise(words)
+
+    spaced = F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("\n "))
+    return _let(F.split(spaced, " "), with_runs_spelled)
+
+
 def _kmer_hashes(symbols: Column, k: int) -> Column:
     starts = _upto(F.greatest(F.size(symbols) - (k - 1), F.lit(1)))
     return F.transform(starts, lambda at: F.xxhash64(*(F.get(symbols, at + i) for i in range(k))))
