@@ -13,6 +13,9 @@ from tiffin.session import overridden
 from tiffin.shipping import ship_library
 from tiffin.storage.scratch import materialize
 
+BATCH_BYTES = 12 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -22,13 +25,26 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def batch_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to an array of as many results.
 
     It is declared non-deterministic only so that a filter on the result doesn't compute it again.
     """
-    ship_library(SparkSession.active())
-    return F.arrow_udf(lambda *columns: compute(*columns), result_type).asNondeterministic()
+    prepare_workers(SparkSession.active())
+
+    def per_batch(*columns):
+        result = compute(*columns)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return F.arrow_udf(per_batch, result_type).asNondeterministic()
 
 
 def text_function(
@@ -49,7 +65,7 @@ def expand_batches(
     rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[list]], schema: str
 ) -> DataFrame:
     """Turn each Arrow batch into any number of rows; `expand` yields them as lists of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
