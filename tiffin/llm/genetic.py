@@ -4,6 +4,7 @@ See Falkenauer, "A Hybrid Grouping Genetic Algorithm for Bin Packing" (1996). Th
 bins. A packing is an array with the bin of each item; its bins are numbered from 0 without gaps.
 """
 
+import math
 from bisect import bisect_left, insort
 
 import numpy as np
@@ -41,9 +42,14 @@ class Island:
         self.population = sorted(packings, key=self.cost)[:size]
 
     def evolve(self, generations: int) -> None:
-        """Breed one child per generation, which replaces the worst packing unless it is worse."""
-        size = len(self.population)
+        """Breed one child per generation, which replaces the worst packing unless it is worse.
+
+        Breeding stops once no packing could have fewer bins than the best.
+        """
+        size, fewest_bins = len(self.population), math.ceil(self.lengths.sum() / self.capacity)
         for _ in range(generations):
+            if self.cost(self.population[0])[0] == fewest_bins:
+                return
             host, donor = sorted(self.random.choice(size, 2, replace=size < 2))
             child = self.crossover(self.population[host], self.population[donor])
             insort(self.population, self.mutate(child), key=self.cost)

@@ -32,13 +32,13 @@ _INDIVIDUAL = "pool long, island int, bins int, evenness long, packing array<int
 
 @dataclass(frozen=True)
 class Evolution:
-    """How hard the search tries. `generations` is per island and epoch."""
+    """How hard the search tries. `generations` is the most per island and epoch."""
 
     pool_pieces: int = 2048
     islands: int = 3
     population: int = 4
     epochs: int = 2
-    generations: int = 12
+    generations: int = 32
 
 
 def cut_into_pieces(
