@@ -1,5 +1,7 @@
 """Each corpus operator over the tables of one folder, with digests in place of bulky results."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,11 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return _predictions(docs, toxicity.toxicity_score(F.col("text"), model), toxicity.THRESHOLD)
 
 
+def sql_definition(name: str) -> str:
+    """DuckDB SQL that states the result of the function of this name by brute force."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
