@@ -4,24 +4,20 @@ A text is parsed once into a variant, and members are then picked from it by pat
 wrong kind nulls only its own column, where `from_json` would discard the array around it.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
+from tiffin.functions.json_parsing import SEAL, parse_sealed, sealed_text
 from tiffin.functions.money import AMOUNT
 
-_SEAL = "seal_7f3a9c1e"
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
-# The kind of a JSON value by its first character; every other value is a number.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The kind of a JSON value by its first character; every other one is a string or a number.
+_KINDS = {"{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def with_computed(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
@@ -46,15 +42,20 @@ class Json:
         return Json(self.variant, f"{self.path}.{member}")
 
     def text(self) -> Column:
-        """Decoded text, or a number's digits; null if missing or JSON null."""
+        """Decoded text, a number's digits, or another value's JSON; null if missing or null."""
         return self._as("string")
 
     def amount(self) -> Column:
         """A JSON number or a quoted plain decimal as an amount; null if neither or too large."""
         plain = F.regexp_extract(self.text(), _PLAIN_DECIMAL, 0).try_cast(AMOUNT)
-        # Only a number may have an exponent, and only a string can be read as binary.
-        with_exponent = F.when(self._as("binary").isNull(), self.text().try_cast(AMOUNT))
-        return F.coalesce(plain, with_exponent)
+        # Only a number may have an exponent.
+        is_number = ~self.is_string() | self.text().startswith(SEAL)
+        digits = F.replace(self.text(), F.lit(SEAL))
+        return F.coalesce(plain, F.when(is_number, digits.try_cast(AMOUNT)))
+
+    def is_string(self) -> Column:
+        """Whether the value is a JSON string, the only kind that can be read as binary."""
+        return self._as("binary").isNotNull()
 
     def object_id(self) -> Column:
         """The id inside an extended-JSON `{"$oid": ...}`."""
@@ -77,39 +78,28 @@ class Json:
 
 
 # The object that `with_document` parsed.
-DOCUMENT = Json("_parsed", "$[0]")
+DOCUMENT = Json("_parsed", "$.sealed[0]")
 
 
-def with_document(rows: DataFrame, text_column: str, free_text: Sequence[str] = ()) -> DataFrame:
+def with_document(
+    rows: DataFrame, text_column: str, texts: Sequence[str] = (), amounts: Sequence[str] = ()
+) -> DataFrame:
     """Parse a column for `DOCUMENT`, and add `readable`: whether it is one well-formed object.
 
-    All members of an unreadable text read as null. A variant keeps a number's value but not its
-    spelling, so numbers in the members named in `free_text` are quoted first: `1.50` stays `1.50`.
+    All members of an unreadable text read as null. A number keeps its spelling in the members named
+    in `texts`, at any depth, and all its digits in those named in `amounts`.
     """
-    source = F.col(text_column)
-    is_object = source.startswith("{") | source.rlike(r"\A\s*\{")
-    if free_text:
-        source = _quote_numbers(source, free_text)
-    # Spark stops reading after the first value. Putting the text into an array in front of a seal
-    # exposes anything that trails it: the seal is then no longer the second element.
-    sealed = F.when(is_object, F.concat(F.lit("["), source, F.lit(f',{{"{_SEAL}":[]}}]')))
-    readable = Json("_sealed", "$[1]")[_SEAL].elements().isNotNull()
-    parsed = with_computed(rows, "_sealed", F.try_parse_json(sealed))
+    rows = rows.withColumn("_sealed", sealed_text(F.col(text_column), texts, amounts))
+    readable = Json("_sealed", "$.sealed[1]")[SEAL].text().isNotNull()
+    parsed = with_computed(rows, "_sealed", parse_sealed("_sealed"))
     return parsed.withColumns(
         {"readable": readable, "_parsed": F.when(readable, F.col("_sealed"))}
     ).drop("_sealed")
 
 
-def _quote_numbers(source: Column, members: Sequence[str]) -> Column:
-    names = [f'"{member}"' for member in members]
-    pattern = rf"((?:{'|'.join(map(re.escape, names))})\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])"
-    # Searching for the names is far cheaper than the pattern, and most documents have none of them.
-    has_member = reduce(or_, map(source.contains, names))
-    return F.when(has_member, F.regexp_replace(source, pattern, '$1"$2"')).otherwise(source)
-
-
 def kind(variant: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`."""
     first_character = F.substring(F.to_json(variant), 1, 1)
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))
+    unquoted = F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))
+    return F.when(Json(variant).is_string(), "string").otherwise(unquoted)

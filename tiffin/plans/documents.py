@@ -20,8 +20,8 @@ Members = Callable[[Json], list[Column]]
 CHANGE_KEY = ["object_id", "update_ts"]
 # Of two states of a document, the one that is greater in these columns is the later.
 RECENCY = ["update_ts", "object_value"]
-# Members that people type in, and that clients sometimes send as numbers.
-_FREE_TEXT = ["name", "login"]
+# Members that are read as text although clients sometimes send numbers.
+_TEXT_MEMBERS = ["$oid", "final_status", "name", "login"]
 
 
 def order_members(doc: Json) -> list[Column]:
@@ -73,7 +73,8 @@ def latest_rows(feed: DataFrame) -> DataFrame:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse each row's value, and add `readable`."""
-    return with_document(spread_if_small(feed, *CHANGE_KEY), "object_value", _FREE_TEXT)
+    feed = spread_if_small(feed, *CHANGE_KEY)
+    return with_document(feed, "object_value", _TEXT_MEMBERS, ["price"])
 
 
 def shred(feed: DataFrame, members: Members) -> DataFrame:

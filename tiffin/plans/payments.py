@@ -23,7 +23,8 @@ def dated_transactions(events: DataFrame) -> DataFrame:
 
 def open_payloads(transactions: DataFrame) -> DataFrame:
     """Each event with `readable`, its `order_id` and its untyped `product_payments`."""
-    return with_document(transactions, "event_value").select(
+    parsed = with_document(transactions, "event_value", ["order_id", "product_id"], LINE_AMOUNTS)
+    return parsed.select(
         F.col("id").alias("event_id"),
         "event_ts",
         "event_value",

@@ -16,7 +16,7 @@ from tiffin.storage.warehouse import Staging
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an export as feed rows; `reason` is null for those that can be staged."""
     lines = spark.read.schema("object_value string").text(folder)
-    rows = with_document(lines, "object_value").select(
+    rows = with_document(lines, "object_value", ["$oid"]).select(
         DOCUMENT["_id"].object_id().alias("object_id"),
         "object_value",
         DOCUMENT["update_ts"].moment().alias("update_ts"),
