@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.keyed import top_per_key
+from tiffin.operators.pairs import tiled_join
 from tiffin.operators.partitions import union_all
 from tiffin.storage.scratch import materialize, materialize_counted
 
@@ -51,7 +52,7 @@ def _extend(holders: DataFrame, members: list[str], min_count: int, wide: int) -
     siblings = holders.withColumnRenamed(last, added)
 
     def propose(seeds: DataFrame) -> DataFrame:
-        return seeds.join(siblings, family).where(F.col(last) < F.col(added))
+        return tiled_join(seeds, siblings, family).where(F.col(last) < F.col(added))
 
     widths = holders.groupBy(*family).agg(F.count("*").alias("width"))
     wide_families, any_wide = materialize_counted(widths.where(F.col("width") > wide))

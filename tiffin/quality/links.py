@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.keyed import look_up
+from tiffin.operators.pairs import tiled_join
 from tiffin.plans import dimensions
 from tiffin.storage.scratch import materialize
 
@@ -46,7 +47,7 @@ def overlapping_versions(products: DataFrame) -> DataFrame:
         (F.min("version.restaurant_id") != F.max("version.restaurant_id")).alias("is_shared"),
         F.max("first_day").alias("last_start"),
     )
-    shared = look_up(valid, materialize(owners.where("is_shared")), ["product_id"])
+    shared = materialize(look_up(valid, owners.where("is_shared"), ["product_id"]))
     days = F.explode(F.sequence("first_day", F.least("last_day", "last_start")))
     running = shared.select("product_id", days.alias("day"), F.col("version").alias("earlier"))
     starting = shared.select(
@@ -56,7 +57,7 @@ def overlapping_versions(products: DataFrame) -> DataFrame:
     def start_order(side: str) -> Column:
         return F.struct(f"{side}.active_from", f"{side}.restaurant_id")
 
-    pairs = running.join(starting, ["product_id", "day"]).where(
+    pairs = tiled_join(running, starting, ["product_id", "day"]).where(
         start_order("earlier") < start_order("later")
     )
     a, b = F.least("earlier", "later"), F.greatest("earlier", "later")
