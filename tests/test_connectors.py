@@ -2,12 +2,15 @@
 
 import json
 import math
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.odd_sources import payment
+from tiffin.cli import main
 from tiffin.functions.times import TIME_FLOOR
 from tiffin.marts.publish import create_report_table, publish_settlement
 from tiffin.marts.settlement import merge_report, rebuild_days
@@ -18,7 +21,7 @@ from tiffin.sources.folder import Sources
 from tiffin.sources.schemas import FEED_TABLES, OUTBOX, PULLED_COLUMNS
 from tiffin.staging.exports import ingest_export, staged_with_line_counts
 from tiffin.staging.live import database_pulls, extract_live, mirror_live
-from tiffin.staging.queries import documents_to_extended_json
+from tiffin.staging.queries import document_store_extract, documents_to_extended_json
 from tiffin.storage.files import java_class
 
 NOON = datetime(2024, 1, 5, 12)
@@ -145,3 +148,90 @@ def test_publishing_survives_doubled_tasks_and_a_failed_transaction(
     publish_settlement(marts, database, "report")
     assert first.join(mart.read(), list(mart.key), "left_anti").count() > 0
     assert_same_rows(database.read("report"), mart.read())
+
+
+@pytest.fixture
+def settled(spark, warehouse):
+    mart = warehouse.marts.settlement
+    merge_report(mart, spark.createDataFrame([("r", NOON, NOON.date(), *[None] * 7)], mart.schema))
+    return warehouse.marts
+
+
+def test_a_second_database_and_a_recreated_table_get_the_whole_mart(settled, database):
+    second = replace(database, url=database.url.replace("memory:", "memory:second_"))
+    for target in (database, second):
+        create_report_table(settled, target, "report")
+    for target in (database, second):
+        publish_settlement(settled, target, "report")
+    database.execute("DROP TABLE report")
+    create_report_table(settled, database, "report")
+    publish_settlement(settled, database, "report")
+    for target in (database, second):
+        assert_same_rows(target.read("report"), settled.settlement.read())
+
+
+def test_a_failed_write_leaves_no_side_table(settled, database, monkeypatch):
+    create, failing = Database.create, F.raise_error("lost connection").cast("int")
+    monkeypatch.setattr(
+        Database, "create", lambda db, to, rows: create(db, to, rows.withColumn("is_present", failing))
+    )
+    create_report_table(settled, database, "report")
+    with pytest.raises(Exception, match="lost connection"):
+        publish_settlement(settled, database, "report")
+    tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert_same_rows(tables, [("REPORT",)])
+
+
+@pytest.mark.parametrize(
+    "url",
+    [
+        "jdbc:postgresql://{host}/db?user=sam&password={secret}&ssl=true",
+        "jdbc:mysql://sam:{secret}@{host}/db",
+        "jdbc:sqlserver://server;databaseName={host};password={secret}",
+        "jdbc:oracle:thin:sam/{secret}@{host}:1521:db",
+    ],
+)
+def test_a_database_s_identity_ignores_its_credentials(spark, url):
+    # These credentials are made up for the test.
+    identity = lambda host, secret: Database(spark, url.format(host=host, secret=secret)).identity
+    assert identity("a", "old") == identity("a", "new") != identity("b", "new")
+
+
+def test_stage_live_takes_a_collection_from_its_connector(warehouse, database, sources_of, tmp_path):
+    sources = sources_of(user_docs=[("u", "{}", NOON)])
+    for table in ["restaurant_docs", "user_docs", "bonus_outbox", *PULLED_COLUMNS]:
+        database.create(table, sources.table(table))
+    store = {"format": "json", "options": {"path": str(tmp_path / "orders")}}
+    contents = {
+        "orders": {"_id": "o", "update_ts": NOON.isoformat()},
+        "database": {"url": database.url, "properties": database.properties},
+        "collections": {"orders": store | {"schema": "_id string, update_ts timestamp_ntz"}},
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(json.dumps(content))
+    options = [f"--{name}={tmp_path / name}" for name in ("database", "collections")]
+    main(["stage-live", *options, "--warehouse", warehouse.path])
+    for collection, key in {"orders": "o", "users": "u"}.items():
+        staged = warehouse.staging.documents[collection].read()
+        assert_same_rows(staged.drop("object_value"), [(key, NOON)])
+
+
+def test_typed_documents_after_the_mark_are_upserted(spark, sources_of):
+    later, old = NOON.replace(microsecond=1), '{"name": "Old", "menu": [null, 1, 1]}'
+    sources = sources_of(
+        staging_marks=[(1, "restaurants", str(NOON))],
+        restaurant_docs=[("same", old, NOON), ("edited", old, NOON), ("cut", "{", NOON)],
+        restaurant_collection=[
+            *[("same", "Silent", None, NOON), ("undated", "Never", [], None)],
+            *[("edited", "New", [None], later), ("new", None, None, later)],
+        ],
+    )
+    assert_same_rows(
+        document_store_extract(spark, sources.location).drop("object_value"),
+        [
+            ("same", NOON, "retained", "Old", 3, later),
+            ("cut", NOON, "retained", None, 0, later),
+            ("edited", later, "updated", "New", 1, later),
+            ("new", later, "inserted", None, 0, later),
+        ],
+    )

@@ -5,11 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import measured
 from tiffin import catalog
+from tiffin.functions.times import TIME_FLOOR
+from tiffin.marts import queries as mart_queries
+from tiffin.operators import itemsets
+from tiffin.operators.batches import next_batch
 from tiffin.operators.keyed import look_up
+from tiffin.operators.pairs import tiled_join
 from tiffin.operators.partitions import estimated_bytes
 from tiffin.plans.star import Star
+from tiffin.quality.links import overlapping_versions
 from tiffin.sources.folder import Sources
+from tiffin.storage.scratch import materialize
 
 
 def plan_of(rows):
@@ -47,6 +55,64 @@ def test_marks_and_event_types_reach_the_scan(spark, odd_dir, settings):
     assert "LessThanOrEqual(id,77)" in pushed and "EqualTo(event_type,bonus_transaction)" in pushed
 
 
+def test_a_capped_batch_shuffles_nothing_of_the_backlog(spark, sample_dir):
+    feed = Sources(spark, sample_dir).feed("orders")
+    with measured(spark) as work:
+        assert next_batch(feed, "update_ts", TIME_FLOOR, cap=10, key=["object_id"])
+    assert work.rows_shuffled <= 20 < work.rows_read / 100
+
+
+@pytest.mark.parametrize("repeats", [1, 30, 3000])
+def test_repeats_widen_the_search_for_a_capped_batch(spark, settings, repeats):
+    rows = spark.range(10 * repeats).selectExpr("id % 10 + 1 position")
+    with settings({"spark.tiffin.rowsPerTask": 1000}):
+        assert [next_batch(rows, "position", 0, cap).next_mark for cap in (4, 11)] == [4, 10]
+
+
+def test_a_backfill_joins_only_the_orders_of_its_days(spark, odd_dir, monkeypatch):
+    plans = []
+    record = lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    monkeypatch.setattr(mart_queries, "materialize", record)
+    mart_queries.settlement_backfill(spark, odd_dir)
+    [lines] = [plan.splitlines() for plan in plans if "2024-01-15" in plan]
+    [place] = [number for number, line in enumerate(lines) if "2024-01-15" in line]
+    assert "Filter" in lines[place] and "Window [row_number" in lines[place + 1]
+
+
+def largest_share(rows) -> float:
+    """The share of the rows that the busiest task makes."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_pairs_of_one_widely_shared_product_are_made_by_many_tasks(spark):
+    products = spark.range(2000).selectExpr(
+        "'p' product_id",
+        "string(id) restaurant_id",
+        "1 product_price",
+        *(f"timestamp_ntz'2024-01-01' {name}" for name in ("restaurant_from", "active_from")),
+        "timestamp_ntz'2099-12-31' active_to",
+    )
+    overlaps = overlapping_versions(products)
+    assert overlaps.count() == 2000 * 1999 // 2 and largest_share(overlaps) < 0.25
+
+
+def test_triples_of_five_wide_baskets_are_made_by_many_tasks(spark, monkeypatch):
+    shares = []
+
+    def recording(*arguments):
+        shares.append(largest_share(pairs := tiled_join(*arguments)))
+        if len(shares) == 2:
+            raise InterruptedError
+        return pairs
+
+    monkeypatch.setattr(itemsets, "tiled_join", recording)
+    items = spark.range(2000).selectExpr("id % 5 basket", "id div 5 item")
+    with pytest.raises(InterruptedError):
+        itemsets.frequent_itemsets(items, min_count=5, max_size=3)
+    assert shares[1] < 0.25
+
+
 def test_hot_key_is_split_between_two_aggregations_by_it(spark, settings):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, -1) key", "id")
     small_limits = {

@@ -7,18 +7,23 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_sources import order, payment, restaurant
 from tiffin import catalog
 from tiffin.core import views
 from tiffin.core.load import load_core, load_from_staging
 from tiffin.marts.settlement import rebuild_days, stored_report
 from tiffin.runs import integrity
-from tiffin.runs.refresh import compact_warehouse, refresh_warehouse
+from tiffin.runs import queries as run_queries
+from tiffin.runs.compaction import compact_warehouse
+from tiffin.runs.refresh import refresh_warehouse
 from tiffin.sources.folder import Sources
 from tiffin.staging.order_system import stage_collection, store_changes
 from tiffin.storage import files
+from tiffin.storage.marks import MarkLog
 from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming.files import replay
+from tiffin.streaming.orders import LifecycleStream
 
 DEFINITIONS = catalog.sql_definitions()
 
@@ -208,3 +213,34 @@ def test_unusable_rows_are_kept_with_their_text(warehouse, sources_of):
     items = core.rejected_menu_items.read().select("item_no", "product_name", "product_price")
     assert_same_rows(items, [(1, None, None), (2, "Soup", 3)])
     assert_same_rows(core.rejected_payloads.read(), [(1, january(1), '{"order_id')])
+
+
+def test_the_restart_drill_fails_if_nothing_stops_the_run(spark, sources_of, monkeypatch):
+    monkeypatch.setattr(run_queries, "_StopBeforeSalesMark", MarkLog)
+    folder = sources_of(bonus_outbox=[payment(1, january(1), "o", tea=2)]).location
+    with pytest.raises(RuntimeError, match="not stopped"):
+        run_queries.warehouse_restart(spark, folder)
+
+
+def test_compaction_changes_no_total_and_leaves_no_replaced_row(spark, odd_dir):
+    rows = run_queries.warehouse_compaction(spark, odd_dir).collect()
+    assert_same_rows([row[:3] for row in rows], run_sql(odd_dir, DEFINITIONS["warehouse_restart"])[1])
+    assert all(row.stored_rows == row.row_count for row in rows)
+    assert all(1 <= row.files_after <= row.files_before for row in rows)
+    assert any(row.files_after < row.files_before for row in rows)
+
+
+def test_compaction_visits_stream_state_and_mark_logs(warehouse, sources_of, commits):
+    states = [("o", order("r", january(1)), january(day)) for day in range(1, 20)]
+    job = LifecycleStream(warehouse)
+    replay(job.writer, sources_of(order_docs=states).feed("orders"))
+    for mark in (1, 2):
+        warehouse.staging.marks.log("outbox", mark)
+    before, removable = job.states().collect(), compact_warehouse(warehouse)
+    assert any(path.startswith(job.orders.path) for path in removable)
+    assert [path for path in removable if "marks" in path] == [
+        f"{warehouse.staging.marks.path}/outbox/000000001.json"
+    ]
+    assert_same_rows(job.states(), before)
+    commits.clear()
+    assert compact_warehouse(warehouse) == removable and commits == []

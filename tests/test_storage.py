@@ -1,5 +1,6 @@
 """Stored tables, surrogate ids, mark logs and scratch space."""
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tiffin.operators import surrogates
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.sources.mark_logs import resume_points
 from tiffin.storage.changes import unseen_changes
+from tiffin.storage.layout import Layout
 from tiffin.storage.marks import MarkLog
 from tiffin.storage.scratch import materialize, scratch_scope
 from tiffin.storage.table import Dimension, Table
@@ -78,15 +81,42 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, rows):
 
 
 def test_compaction_keeps_rows_changes_and_old_folders(table, rows):
-    by_day = replace(table, day_column="name")
+    by_day = replace(table, layout=Layout(day_column="name"))
     by_day.merge(rows(("a", "monday", 1), ("b", "tuesday", 1)))
     by_day.merge(rows(("a", "tuesday", 2)))
     by_day.compact()
     assert_same_rows(by_day.read(), [("a", "tuesday", 2), ("b", "tuesday", 1)])
     assert_same_rows(by_day.changes_since(1), [("a", "tuesday", 2)])
     assert all("name=tuesday" in file for file in by_day.read().inputFiles())
-    assert [Path(folder).exists() for folder in by_day.obsolete_folders()] == [True, True]
-    assert (by_day.version(), by_day.obsolete_folders(version=1)) == (2, [])
+    assert [Path(folder).exists() for folder in by_day.obsolete_paths()] == [True, True]
+    assert (by_day.version(), by_day.obsolete_paths(version=1)) == (2, [])
+
+
+def test_compaction_rewrites_only_the_files_that_hold_replaced_rows(table, rows):
+    by_day = replace(table, layout=Layout(day_column="name"))
+    by_day.merge(rows(("a", "day 1/2", 1), ("b", "day 2", 1), ("c", "day 3", 1), ("d", "day 4", 1)))
+    untouched = {file for file in by_day.read().inputFiles() if "day%201" in file}
+    for change, row in [(by_day.merge, ("b", "day 2", 2)), (by_day.delete, ("c", None, None))]:
+        change(rows(row))
+        by_day.compact()
+        for path in map(Path, by_day.obsolete_paths()):
+            shutil.rmtree(path) if path.is_dir() else path.unlink()
+    expected = [("a", "day 1/2", 1), ("b", "day 2", 2), ("d", "day 4", 1)]
+    assert_same_rows(by_day.stored_rows(), expected)
+    files = set(by_day.read().inputFiles())
+    assert len(files) == 3 and len(untouched & files) == 1
+    by_day.compact()
+    assert set(by_day.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize("listed_rows", [100, 2])
+def test_batch_keys_admit_their_rows_and_few_others(spark, rows, settings, listed_rows):
+    keys = [None, "", "it's {a}", "k0000", "k9998", "k9999", "🍜"]
+    stored = spark.range(10_000).select(F.format_string("k%04d", "id").alias("key"))
+    batch = rows(*[(key, None, None) for key in keys]).select("key")
+    with settings({"spark.tiffin.listedRows": listed_rows}):
+        admitted = stored.union(batch).distinct().where(BatchKeys(batch, "key").admit("key"))
+    assert_same_rows(admitted, batch)
 
 
 def test_colliding_hashes_still_give_unique_stable_ids(spark, tmp_path, rows, monkeypatch):

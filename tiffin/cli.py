@@ -12,9 +12,11 @@ from tiffin import catalog
 from tiffin.core.load import load_from_staging
 from tiffin.marts import publish, settlement
 from tiffin.runs import integrity
-from tiffin.runs.refresh import compact_warehouse, control_totals, refresh_warehouse
+from tiffin.runs.compaction import compact_warehouse
+from tiffin.runs.refresh import control_totals, refresh_warehouse
 from tiffin.session import build_session
 from tiffin.sources.database import Database
+from tiffin.sources.document_store import Collection
 from tiffin.sources.folder import Sources
 from tiffin.sources.schemas import COLLECTIONS, TABLE_SCHEMAS
 from tiffin.staging import bonus_system, exports, live, order_system
@@ -32,6 +34,10 @@ _OPTIONS = {
     "--first-day": {"required": True, "type": date.fromisoformat},
     "--last-day": {"required": True, "type": date.fromisoformat},
     "--database": {"required": True, "type": Path, "help": "JSON file with url and properties"},
+    "--collections": {
+        "type": Path,
+        "help": "JSON file with the connector format, options and schema of each collection",
+    },
     "--table": {"default": "dm_settlement_report", "help": "table in the database"},
     "--create": {"action": "store_true", "help": "create the table first"},
     "--inbox": {"required": True, "help": "folder with one subfolder of files per source table"},
@@ -92,11 +98,13 @@ class Commands:
         """Stage a collection from JSON-lines files."""
         exports.ingest_export(self.warehouse.staging, self.args.collection, self.args.export)
 
-    @_takes("--database", "--warehouse")
+    @_takes("--database", "--collections", "--warehouse")
     def stage_live(self) -> None:
-        """Stage all six sources from a running database."""
+        """Stage all six sources from a running database, or collections from a document store."""
+        described = json.loads(self.args.collections.read_text()) if self.args.collections else {}
+        stores = {name: Collection(self.spark, **source).pull for name, source in described.items()}
         live.mirror_live(self.warehouse.staging, self.database)
-        live.extract_live(self.warehouse.staging, live.database_pulls(self.database))
+        live.extract_live(self.warehouse.staging, live.database_pulls(self.database) | stores)
 
     @_takes("--warehouse")
     def load_core(self) -> None:
@@ -112,8 +120,8 @@ class Commands:
     def backfill(self) -> None:
         """Rebuild a range of days in the mart, removing groups that no longer exist."""
         mart = self.warehouse.marts.settlement
-        report = settlement.stored_report(self.warehouse.core)
-        settlement.rebuild_days(mart, report, self.args.first_day, self.args.last_day)
+        days = self.args.first_day, self.args.last_day
+        settlement.rebuild_days(mart, settlement.stored_report(self.warehouse.core, days), *days)
 
     @_takes("--warehouse", "--database", "--table", "--create")
     def publish(self) -> None:
@@ -141,6 +149,7 @@ class Commands:
     def verify(self) -> int:
         """Show control totals and check keys, links and intervals; fails on a violation."""
         _show(control_totals(self.warehouse.tables()))
+        _show(integrity.table_health(self.warehouse))
         broken = integrity.violations(self.warehouse).where("violations > 0").collect()
         for row in broken:
             print(f"{row.table_name}: {row.violations} violations of '{row.rule}'")
@@ -148,9 +157,9 @@ class Commands:
 
     @_takes("--warehouse")
     def compact(self) -> None:
-        """Fold each table's loads into one, and list the folders that are no longer read."""
-        for folder in compact_warehouse(self.warehouse):
-            print(folder)
+        """Fold each table's changes into it, and list the files that are no longer read."""
+        for path in compact_warehouse(self.warehouse):
+            print(path)
 
     @_takes("name", "--sources", "--output")
     def query(self) -> None:

@@ -2,27 +2,28 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.core.orders import store_orders
 from tiffin.core.restaurants import quarantine_menu_items, store_products, store_restaurants
 from tiffin.core.sales import repair_links, store_sales
 from tiffin.functions import times
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.batches import Batch, next_batch
 from tiffin.operators.keyed import first_per_key
+from tiffin.operators.partitions import gather_if_trivial
 from tiffin.plans import dimensions, documents
 from tiffin.session import concurrently
 from tiffin.sources.folder import Changes
 from tiffin.sources.mark_logs import FEED_OF_LOAD
-from tiffin.storage.changes import unseen_changes
-from tiffin.storage.marks import Mark
-from tiffin.storage.scratch import materialize, scratch_scope
+from tiffin.storage.changes import last_seen, unseen_changes
+from tiffin.storage.scratch import materialize_counted, scratch_scope
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Core, Warehouse
+from tiffin.storage.warehouse import Core, Staging, Warehouse
 
 # The fact's mark is an event id. A warehouse that goes by event time keeps that mark instead.
 SALES_ID_MARK = "fct_product_sales_event_id"
@@ -37,11 +38,17 @@ _MEMBERS = {
 
 def accept_documents(core: Core, collection: str, rows: DataFrame) -> DataFrame:
     """The typed versions among feed rows, after quarantining the unreadable ones."""
-    sifted = materialize(documents.sift(rows, _MEMBERS[collection]))
-    core.rejected_documents[collection].insert_missing(sifted.where(~F.col("readable")))
+    is_rejected = ~F.col("readable")
+    sifted, rejected = materialize_counted(documents.sift(rows, _MEMBERS[collection]), is_rejected)
+    if rejected:
+        core.rejected_documents[collection].insert_missing(sifted.where(is_rejected))
     return sifted.where("readable").drop("readable", "object_value")
 
 
+def _among(table: Table, batch: DataFrame, column: str) -> Column | None:
+    return BatchKeys(batch, column).admit(column) if table.version() else None
+
+
 class CoreLoad:
     """One run of the core load over staged changes.
 
@@ -60,7 +67,8 @@ class CoreLoad:
         with self._new_versions("users") as versions:
             if versions is not None:
                 users = dimensions.as_users(versions)
-                self.core.users.merge(first_per_key(users, ["user_id"], [F.desc("update_ts")]))
+                latest = first_per_key(users, ["user_id"], [F.desc("update_ts")])
+                self.core.users.merge(latest, within=_among(self.core.users, users, "user_id"))
 
     def restaurants(self) -> None:
         """Add new restaurant versions and close the ones that they replace."""
@@ -83,7 +91,10 @@ class CoreLoad:
         """Add the moments at which changed orders were placed, however long ago that was."""
         with self._new_versions("timestamps") as versions:
             if versions is not None:
-                self.core.timestamps.insert_missing(dimensions.calendar(versions))
+                table = self.core.timestamps
+                ids = versions.select(dimensions.timestamp_id(F.col("order_ts")).alias("id"))
+                moments = dimensions.calendar(gather_if_trivial(versions))
+                table.insert_missing(moments, _among(table, ids, "id"))
 
     def orders(self) -> None:
         """Upsert changed orders, and retry held ones whose restaurant has new versions."""
@@ -126,55 +137,92 @@ class CoreLoad:
         self.side_by_side(self.restaurants, self.timestamps)
         self.side_by_side(self.products, self.orders)
 
+    @scratch_scope()
+    def everything(self) -> None:
+        """Run all six loads, each after those that it links to.
+
+        Each dimension validates that its surrogate ids are unique before anything links to them.
+        """
+        self.side_by_side(self.users, self.restaurants, self.timestamps)
+        self.side_by_side(self.products, self.orders)
+        self.sales()
+
     @contextmanager
     def _new_versions(self, mark_key: str) -> Iterator[DataFrame | None]:
-        """The versions after a mark, or None; the next mark is logged when the block succeeds."""
+        """The versions that are due, or None; the next mark is logged when the block succeeds."""
         collection = FEED_OF_LOAD[mark_key]
         mark = self.core.marks.current(mark_key, times.TIME_FLOOR)
-        if (collection, mark) not in self._taken:
-            feed = self.staged.feed(collection)
-            batch = next_batch(feed, "update_ts", mark)
-            rows = batch and accept_documents(self.core, collection, feed.where(batch.condition))
-            self._taken[collection, mark] = batch, rows
-        batch, versions = self._taken[collection, mark]
-        yield versions
+        with self._arrivals(mark_key) as (seen, arrivals):
+            if (collection, mark, seen) not in self._taken:
+                batch, rows = self._due_rows(collection, mark, arrivals)
+                versions = None if rows is None else accept_documents(self.core, collection, rows)
+                self._taken[collection, mark, seen] = batch, versions
+            batch, versions = self._taken[collection, mark, seen]
+            yield versions
         if batch:
             self.core.marks.log(mark_key, batch.next_mark)
 
+    @contextmanager
+    def _arrivals(self, mark_key: str) -> Iterator[tuple[int, DataFrame | None]]:
+        """The version of its feed that a load has seen, and the rows since, if the feed can tell."""
+        yield 0, None
 
-@scratch_scope()
-def load_core(core: Core, staged: Changes) -> None:
-    """Run all six loads, each after those that it links to.
+    def _due_rows(
+        self, collection: str, mark: datetime, arrivals: DataFrame | None
+    ) -> tuple[Batch | None, DataFrame | None]:
+        return _after_mark(self.staged.feed(collection), mark)
+
+
+class StagedCoreLoad(CoreLoad):
+    """A core load from the staging layer, where exports and streams can put rows behind a mark.
 
-    Each dimension validates that its surrogate ids are unique before anything can link to them.
+    Such rows are found among what was staged since the last run, and only their documents are
+    read again.
     """
-    load = CoreLoad(core, staged)
-    load.side_by_side(load.users, load.restaurants, load.timestamps)
-    load.side_by_side(load.products, load.orders)
-    load.sales()
 
+    staged: Staging
 
-def load_from_staging(warehouse: Warehouse) -> None:
-    """Load the core layer from what the staging layer has stored.
+    def sales(self) -> None:
+        """As `CoreLoad.sales`, after the events that were staged behind the mark."""
+        mark, log = self.core.marks.current(SALES_ID_MARK, 0), self.staged.event_log
+        with unseen_changes(self.core.seen_versions, SALES_ID_MARK, log) as arrivals:
+            if arrivals is not None and mark:
+                late = arrivals.where(F.col("id") <= mark)
+                if keys := BatchKeys(late, "id"):
+                    store_sales(self.core, late, keys.admit("id", "event_id"))
+        super().sales()
 
-    Exports and streams can stage rows that lie behind a core mark. That mark is first set back to
-    just before the oldest of them, so nothing staged is ever passed over.
-    """
-    core, staging = warehouse.core, warehouse.staging
-    for key, collection in FEED_OF_LOAD.items():
-        changes = staging.changes[collection]
-        _set_back(core, key, changes, "update_ts", times.TIME_FLOOR, times.MICROSECOND)
-    _set_back(core, SALES_ID_MARK, staging.event_log, "id", 0, 1)
-    load_core(core, staging)
-
-
-def _set_back(
-    core: Core, key: str, staged: Table, column: str, floor: Mark, step: timedelta | int
-) -> None:
-    mark = core.marks.current(key, floor)
-    with unseen_changes(core.seen_versions, key, staged) as rows:
-        if rows is not None and mark > floor:
-            behind = rows.where(Batch(column, floor, mark).condition)
-            oldest = behind.agg(F.min(column)).first()[0]
-            if oldest is not None:
-                core.marks.log(key, oldest - step)
+    @contextmanager
+    def _arrivals(self, mark_key: str) -> Iterator[tuple[int, DataFrame | None]]:
+        log = self.staged.changes[FEED_OF_LOAD[mark_key]]
+        with unseen_changes(self.core.seen_versions, mark_key, log) as arrivals:
+            yield last_seen(self.core.seen_versions, mark_key, log), arrivals
+
+    def _due_rows(
+        self, collection: str, mark: datetime, arrivals: DataFrame | None
+    ) -> tuple[Batch | None, DataFrame | None]:
+        log = self.staged.changes[collection]
+        batch, rows = _after_mark(log.read(since=mark + times.MICROSECOND), mark)
+        if arrivals is None or mark == times.TIME_FLOOR:
+            return batch, rows
+        is_behind = F.col("update_ts") <= times.literal(mark)
+        if late := BatchKeys(arrivals.where(is_behind), "object_id", "update_ts"):
+            # The later states of these documents decide what a late row still changes.
+            again = late.match(log.read(since=late.least("update_ts")).where(is_behind), "object_id")
+            rows = again if rows is None else rows.union(again)
+        return batch, rows
+
+
+def _after_mark(feed: DataFrame, mark: datetime) -> tuple[Batch | None, DataFrame | None]:
+    batch = next_batch(feed, "update_ts", mark)
+    return batch, batch and feed.where(batch.condition)
+
+
+def load_core(core: Core, staged: Changes) -> None:
+    """Load the core layer from the changes after its marks."""
+    CoreLoad(core, staged).everything()
+
+
+def load_from_staging(warehouse: Warehouse) -> None:
+    """Load the core layer from the staging layer, so that nothing staged is ever passed over."""
+    StagedCoreLoad(warehouse.core, warehouse.staging).everything()

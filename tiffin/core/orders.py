@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.keyed import first_per_key, look_up, matching
-from tiffin.operators.partitions import union_all
+from tiffin.operators.partitions import gather_if_trivial, union_all
 from tiffin.plans import dimensions
 from tiffin.plans.dimensions import ORDER_COLUMNS
 from tiffin.storage.changes import unseen_changes
-from tiffin.storage.scratch import materialize, reusable
+from tiffin.storage.scratch import materialize_counted, reusable
 from tiffin.storage.warehouse import Core
 
 
 def store_orders(core: Core, versions: DataFrame | None) -> None:
     """Store new order versions, if any, and revisit orders that a dimension change concerns.
 
-    `versions` must not be older than the stored state of their orders, which the orders mark
-    ensures.
+    The latest of an order's `versions` must not be older than its stored state.
     """
     with (
         unseen_changes(core.seen_versions, core.orders.name, core.restaurants) as restaurants,
         unseen_changes(core.seen_versions, core.orders.name, core.users) as users,
     ):
         due = [] if versions is None else [versions]
-        if restaurants is not None and core.pending_orders.version():
-            due.append(matching(core.pending_orders.read(), restaurants, ["restaurant_id"]))
-        if restaurants is not None and core.orders.version():
-            due.append(_outside_their_version(core.orders.read(), restaurants))
+        if restaurants is not None:
+            changed = BatchKeys(restaurants, "id", "restaurant_id")
+            if core.pending_orders.version():
+                due.append(changed.match(core.pending_orders.read(), "restaurant_id"))
+            if core.orders.version():
+                linked = core.orders.read().where(changed.admit("id", "restaurant_sk"))
+                due.append(_outside_their_version(linked, restaurants))
         if users is not None and core.orders.version():
             anonymous = core.orders.read().where(F.col("user_sk").isNull())
-            due.append(matching(anonymous, users, ["user_id"]))
+            due.append(BatchKeys(users, "user_id").match(anonymous, "user_id"))
         if due:
             # A version just read goes before a stored state of the same time, whose tie it won.
             ranked = (
@@ -45,31 +47,39 @@ def _outside_their_version(orders: DataFrame, changed_restaurants: DataFrame) ->
     ends = changed_restaurants.groupBy(F.col("id").alias("restaurant_sk")).agg(
         F.min("active_to").alias("active_to")
     )
-    linked = look_up(narrowed_to(orders, ends, ["restaurant_sk"]), ends, ["restaurant_sk"])
+    first_end = changed_restaurants.agg(dimensions.timestamp_id(F.min("active_to"))).scalar()
+    linked = look_up(orders.where(F.col("timestamp_sk") >= first_end), ends, ["restaurant_sk"])
     return linked.where(F.col("order_ts") >= F.col("active_to"))
 
 
 def _place(core: Core, states: DataFrame) -> None:
     """Put the latest of each order's states into the dimension, or else among the held orders."""
-    orders = first_per_key(states, ["order_key"], [F.desc("update_ts"), "precedence"])
-    restaurants = narrowed_to(core.restaurants.read(), states, ["restaurant_id"])
-    users = narrowed_to(core.users.read(), states, ["user_id"])
-    users = users.select("user_id", F.col("id").alias("user_sk"))
+    keys = BatchKeys(states, "order_key", "restaurant_id", "user_id")
+    if not keys:
+        return
+    latest_first = [F.desc("update_ts"), "precedence"]
+    orders = first_per_key(gather_if_trivial(states), ["order_key"], latest_first)
+    restaurants = keys.narrow(core.restaurants.read(), "restaurant_id")
+    users = keys.narrow(core.users.read(), "user_id").select("user_id", F.col("id").alias("user_sk"))
     placed = dimensions.with_restaurant(orders, restaurants, "id")
-    linked = materialize(
+    is_held = F.col("restaurant_sk").isNull()
+    linked, held_count = materialize_counted(
         look_up(placed, users, ["user_id"], "left").select(
             *ORDER_COLUMNS,
             "user_sk",
             F.col("match.id").alias("restaurant_sk"),
             dimensions.timestamp_id(F.col("order_ts")).alias("timestamp_sk"),
-        )
+        ),
+        is_held,
     )
-    kept = linked.where(F.col("restaurant_sk").isNotNull())
-    held = linked.where(F.col("restaurant_sk").isNull()).select(*ORDER_COLUMNS)
+    kept, held = linked.where(~is_held), linked.where(is_held).select(*ORDER_COLUMNS)
 
     # An order enters its new table before it leaves the old one, so a stop never loses it.
-    had_pending = core.pending_orders.version() > 0
-    core.pending_orders.merge(dimensions.with_hold_reason(held, restaurants))
-    core.orders.merge(kept, replacing=matching(core.orders.read(), held, ["order_key"]))
+    had_pending, withdrawn = core.pending_orders.version() > 0, None
+    in_batch = keys.admit("order_key") if had_pending or core.orders.version() else F.lit(True)
+    if held_count:
+        core.pending_orders.merge(dimensions.with_hold_reason(held, restaurants), within=in_batch)
+        withdrawn = matching(core.orders.read().where(in_batch), held, ["order_key"])
+    core.orders.merge(kept, within=in_batch, replacing=withdrawn)
     if had_pending:
-        core.pending_orders.delete(kept)
+        core.pending_orders.delete(kept, within=in_batch)

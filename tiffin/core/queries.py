@@ -9,6 +9,7 @@ from tiffin.core.sales import repair_links
 from tiffin.core.serial_keys import number_orders, serial_key_table
 from tiffin.functions import times
 from tiffin.operators.keyed import with_other
+from tiffin.operators.partitions import union_all
 from tiffin.sources.folder import Sources
 from tiffin.storage.warehouse import Warehouse
 
@@ -157,6 +158,64 @@ def late_order_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def held_order_retry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Let a stalled restaurant feed catch up; returns the orders released, moved or still held."""
+    sources = Sources(spark, source_dir)
+    first = _first_load(sources.up_to(restaurants=sources.marks("staging")["restaurants"]))
+    first.side_by_side(first.users, first.restaurants, first.timestamps)
+    first.orders()
+    core = first.core
+
+    def placed(name: str) -> DataFrame:
+        kept = views.follow(core.orders.read(), "restaurant_sk", core.restaurants, "active_from")
+        return kept.withColumnRenamed("active_from", name)
+
+    before = placed("old_restaurant_from").select("order_key", "old_restaurant_from")
+    second = CoreLoad(core, sources)
+    second.restaurants()
+    second.orders()
+
+    after = union_all([placed("new_restaurant_from"), core.pending_orders.read()])
+    old, new = F.col("old_restaurant_from"), F.col("new_restaurant_from")
+    outcome = (
+        F.when(old.isNull() & new.isNull(), "still_held")
+        .when(old.isNull(), "released")
+        .when(new.isNull(), "withdrawn")
+        .when(old != new, "moved")
+    )
+    compared = after.join(before, "order_key", "left").where(outcome.isNotNull())
+    order = ["order_key", "restaurant_id", "order_ts", "order_status"]
+    return compared.select(*order, old, new, outcome.alias("outcome"))
+
+
+def late_product_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relink stored facts after late menu versions; returns those whose product link changed."""
+    sources = Sources(spark, source_dir)
+    first = _first_load(sources.up_to(restaurants=sources.marks("staging")["restaurants"]))
+    core, second = first.core, CoreLoad(first.core, sources)
+
+    def with_link(facts: DataFrame, age: str) -> DataFrame:
+        names = {f"{age}_{column}": column for column in ("restaurant_id", "restaurant_from")}
+        return views.follow(facts, "product_sk", core.products, **names)
+
+    for load in (first.restaurants, first.products, first.sales):
+        load()
+    version, key = core.sales.version(), list(core.sales.key)
+    before = with_link(core.sales.read().select(*key, "product_sk"), "old")
+    second.restaurants()
+    second.products()
+    repair_links(core)
+
+    line = [*key, "product_id", "event_ts", "total_sum", "product_sk"]
+    changed = core.sales.changes_since(version).select(*line).join(before, key)
+    outcome = (
+        F.when(F.col("old_restaurant_id").isNull(), "linked")
+        .when(F.col("new_restaurant_id").isNull(), "unlinked")
+        .otherwise("relinked")
+    )
+    return with_link(changed, "new").withColumn("outcome", outcome)
+
+
 def order_serial_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number orders without gaps in two loads, split at the logged mark; returns the key table."""
     sources = Sources(spark, source_dir)

@@ -6,9 +6,10 @@ Versions may come in any order and more than once. Only the restaurants in the b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.keyed import matching, without
 from tiffin.plans import dimensions
+from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Core
 
 _VERSION_KEY = ["restaurant_id", "restaurant_from"]
@@ -18,34 +19,44 @@ def store_restaurants(core: Core, versions: DataFrame) -> None:
     """Store versions, ending each stored one where a new one now follows it."""
     table = core.restaurants
     rows = versions.select("restaurant_id", "active_from", "restaurant_name")
-    if table.version():
-        history = matching(table.read(), rows, ["restaurant_id"]).select(*rows.columns)
-        rows = rows.union(without(history, rows, table.key))
-    table.merge(dimensions.with_validity(rows))
+    if not table.version():
+        table.merge(dimensions.with_validity(rows))
+        return
+    keys = BatchKeys(rows, "restaurant_id")
+    history = keys.match(table.read(), "restaurant_id").select(*rows.columns)
+    rows = rows.union(without(history, rows, table.key))
+    table.merge(dimensions.with_validity(rows), within=keys.admit("restaurant_id"))
 
 
 def store_products(core: Core, versions: DataFrame) -> None:
     """Store the menus of versions that the restaurant dimension already holds.
 
-    The restaurants' other products take over their version's present end. A version stored before
-    with another menu loses the products that it no longer lists.
+    The products of the versions just before them take over their version's new end. A version
+    stored before with another menu loses the products that it no longer lists.
     """
     table = core.products
     menus = versions.select("restaurant_id", "active_from", "menu")
     entries = dimensions.menu_entries(menus).drop("active_from")
-    history = matching(table.read(), menus, ["restaurant_id"])
-    if table.version():
-        delivered = menus.withColumnRenamed("active_from", "restaurant_from")
-        entries = entries.union(without(history, delivered, _VERSION_KEY).select(*entries.columns))
-
-    owners = narrowed_to(core.restaurants.read(), menus, ["restaurant_id"]).select(
+    owners = core.restaurants.read().select(
         F.col("id").alias("restaurant_sk"),
         "restaurant_id",
         F.col("active_from").alias("restaurant_from"),
         "active_to",
     )
+    if not table.version():
+        table.merge(dimensions.with_product_bounds(entries.join(owners, _VERSION_KEY)))
+        return
+
+    owners = BatchKeys(menus, "restaurant_id").narrow(owners, "restaurant_id")
+    edges = owners.withColumn("active_from", F.explode(F.array("restaurant_from", "active_to")))
+    touching = matching(edges, menus, ["restaurant_id", "active_from"])
+    owners = materialize(touching.drop("active_from").distinct())
+    keys = BatchKeys(owners, "restaurant_sk")
+    history = keys.match(table.read(), "restaurant_sk")
+    delivered = menus.withColumnRenamed("active_from", "restaurant_from")
+    entries = entries.union(without(history, delivered, _VERSION_KEY).select(*entries.columns))
     products = dimensions.with_product_bounds(entries.join(owners, _VERSION_KEY))
-    table.merge(products, replacing=history)
+    table.merge(products, within=keys.admit("restaurant_sk"), replacing=history)
 
 
 def quarantine_menu_items(core: Core, versions: DataFrame) -> None:
@@ -53,4 +64,5 @@ def quarantine_menu_items(core: Core, versions: DataFrame) -> None:
     without_id = F.filter("menu", lambda item: item["product_id"].isNull())
     restaurant_from = F.col("active_from").alias("restaurant_from")
     items = versions.select("restaurant_id", restaurant_from, F.inline(without_id))
-    core.rejected_menu_items.insert_missing(items)
+    if not items.isEmpty():
+        core.rejected_menu_items.insert_missing(items)

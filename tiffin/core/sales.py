@@ -1,17 +1,16 @@
 """Appending to the sales fact and repairing its links."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.key_filters import narrowed_to
-from tiffin.operators.keyed import look_up, matching
+from tiffin.operators.batch_keys import BatchKeys
+from tiffin.operators.keyed import look_up, same_key
 from tiffin.operators.partitions import union_all
 from tiffin.plans import dimensions, payments
 from tiffin.session import concurrently
 from tiffin.storage.changes import unseen_changes
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import materialize_counted
+from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Core
 
 # The fact's names for two amounts of a payment line.
@@ -26,14 +25,18 @@ def store_sales(core: Core, events: DataFrame, within: Column | None = None) ->
     """
     payloads = payments.open_payloads(payments.dated_transactions(events))
     rejected_text = F.when(~F.col("readable"), F.col("event_value"))
-    shredded = materialize(payments.expand_lines(payloads.withColumn("event_value", rejected_text)))
+    shredded, rejected_count = materialize_counted(
+        payments.expand_lines(payloads.withColumn("event_value", rejected_text)), ~F.col("readable")
+    )
     lines = shredded.where(F.col("line_no").isNotNull()).select(*payments.LINE_COLUMNS)
 
     def append_facts() -> None:
         core.sales.insert_missing(_linked(core, lines.withColumnsRenamed(FACT_NAMES)), within)
 
-    rejected = shredded.where(~F.col("readable"))
-    quarantine = partial(core.rejected_payloads.insert_missing, rejected, within)
+    def quarantine() -> None:
+        if rejected_count:
+            core.rejected_payloads.insert_missing(shredded.where(~F.col("readable")), within)
+
     concurrently(core.spark, append_facts, quarantine)
 
 
@@ -42,32 +45,47 @@ def repair_links(core: Core) -> None:
 
     No fact is added or removed. One that still finds no order stays unlinked until it arrives.
     """
+    seen, reader = core.seen_versions, core.sales.name
     with (
-        unseen_changes(core.seen_versions, core.sales.name, core.orders) as orders,
-        unseen_changes(core.seen_versions, core.sales.name, core.products) as products,
+        unseen_changes(seen, reader, core.orders, with_deleted_flag=True) as orders,
+        unseen_changes(seen, reader, core.products) as products,
     ):
         due = []
         if orders is not None and core.sales.version():
-            changed = orders.select(F.col("order_key").alias("order_id"))
-            due.append(matching(core.sales.read(), changed, ["order_id"]))
+            due.append(_gained_or_lost_order(core.sales.read(), orders))
         if products is not None and core.sales.version():
-            due.append(_sold_after_change(core.sales.read(), products))
+            due.append(_sold_after_change(core.sales, products))
         if due:
-            facts = materialize(union_all(due).drop("order_sk", "product_sk").distinct())
-            core.sales.merge(_linked(core, facts))
+            facts = union_all(due).drop("order_sk", "product_sk")
+            facts, count = materialize_counted(facts.distinct() if len(due) > 1 else facts)
+            if count:
+                in_batch = BatchKeys(facts, "event_id").admit("event_id")
+                core.sales.merge(_linked(core, facts), within=in_batch)
+
+
+def _gained_or_lost_order(facts: DataFrame, changed_orders: DataFrame) -> DataFrame:
+    """An order keeps its id through updates, so a linked fact is due only if its order left."""
+    changed = changed_orders.select(F.col("order_key").alias("order_id"), "deleted")
+    facts = BatchKeys(changed, "order_id").narrow(facts, "order_id")
+    is_due = same_key(["order_id"]) & (F.col("order_sk").isNull() | F.col("other.deleted"))
+    return facts.join(changed.select(F.struct("*").alias("other")), is_due, "left_semi")
 
 
-def _sold_after_change(facts: DataFrame, changed_products: DataFrame) -> DataFrame:
+def _sold_after_change(sales: Table, changed_products: DataFrame) -> DataFrame:
+    keys = BatchKeys(changed_products, "product_id", "active_from")
+    facts = keys.narrow(sales.read(since=keys.least("active_from")), "product_id")
     changes = changed_products.groupBy("product_id").agg(F.min("active_from").alias("changed_from"))
-    sold = look_up(narrowed_to(facts, changed_products, ["product_id"]), changes, ["product_id"])
+    sold = look_up(facts, changes, ["product_id"])
     return sold.where(F.col("event_ts") > F.col("changed_from")).drop("changed_from")
 
 
 def _linked(core: Core, lines: DataFrame) -> DataFrame:
-    products = narrowed_to(core.products.read(), lines, ["product_id"])
+    keys = BatchKeys(lines, "product_id", "order_id", "event_ts")
+    earliest = keys.least("event_ts") if core.sales.version() else None
+    products = keys.narrow(core.products.read(since=earliest), "product_id")
     orders = core.orders.read().select(
         F.col("order_key").alias("order_id"), F.col("id").alias("order_sk")
     )
     priced = dimensions.with_product(lines, products, "id")
     priced = priced.select(*lines.columns, F.col("match.id").alias("product_sk"))
-    return look_up(priced, narrowed_to(orders, lines, ["order_id"]), ["order_id"], "left")
+    return look_up(priced, keys.narrow(orders, "order_id"), ["order_id"], "left")

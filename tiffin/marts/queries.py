@@ -1,26 +1,43 @@
 """The mart jobs run into a temporary warehouse, returning the stored mart."""
 
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions import times
 from tiffin.marts.settlement import adjustments, merge_report, rebuild_days
-from tiffin.plans.settlement import REPORT_KEY
+from tiffin.operators.keyed import first_per_key
+from tiffin.plans.settlement import REPORT_KEY, settlement_date
 from tiffin.plans.star import Star
 from tiffin.session import concurrently
 from tiffin.sources.folder import Sources
+from tiffin.storage.marks import Mark
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 
 
-def _reports(*states: Sources) -> list[DataFrame]:
-    def compute(sources: Sources) -> DataFrame:
-        return materialize(Star(sources).settlement)
-
-    return concurrently(states[0].spark, *[partial(compute, sources) for sources in states])
+def _reports(
+    sources: Sources, marks: Mapping[str, Mark], days: tuple[date, date] | None = None
+) -> list[DataFrame]:
+    """The whole report as of the marks, and today's for `days`, from one parse of the sources."""
+    star = Star(sources)
+    versions, lines = concurrently(
+        sources.spark, lambda: materialize(star.order_versions), lambda: materialize(star.lines)
+    )
+    latest = partial(first_per_key, key=["order_key"], order=[F.desc("update_ts")])
+    old = Star(
+        sources.up_to(**marks),
+        latest_orders=latest(versions.where(F.col("update_ts") <= times.literal(marks["orders"]))),
+        lines=lines.where(F.col("event_id") <= marks["outbox"]),
+    )
+    in_range = latest(versions).where(settlement_date().between(*days) if days else F.lit(True))
+    new = Star(sources, latest_orders=in_range, lines=lines)
+    return concurrently(
+        sources.spark, lambda: materialize(old.settlement), lambda: materialize(new.settlement)
+    )
 
 
 def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +50,7 @@ def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def settlement_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge today's report into the mart of the last logged run; says what became of each group."""
     sources = Sources(spark, source_dir)
-    old, new = _reports(sources.as_last_staged(), sources)
+    old, new = _reports(sources, sources.marks("staging"))
     mart = Warehouse.temporary(spark).marts.settlement
     merge_report(mart, old)
     merge_report(mart, new)
@@ -59,8 +76,8 @@ def settlement_backfill(
 ) -> DataFrame:
     """Rebuild a range of days in the mart of the last logged run, stored one folder per day."""
     sources = Sources(spark, source_dir)
-    old, new = _reports(sources.as_last_staged(), sources)
-    mart = replace(Warehouse.temporary(spark).marts.settlement, day_column="settlement_date")
+    old, new = _reports(sources, sources.marks("staging"), (first_day, last_day))
+    mart = Warehouse.temporary(spark).marts.settlement
     merge_report(mart, old)
     rebuild_days(mart, new, first_day, last_day)
     return mart.read()
@@ -70,5 +87,5 @@ def settlement_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrections owed for days already settled, after late payments and order changes."""
     sources = Sources(spark, source_dir)
     marks = sources.marks("staging")
-    old, new = _reports(sources.up_to(**marks), sources)
+    old, new = _reports(sources, marks)
     return adjustments(old, new, settled_before=marks["orders"].date())

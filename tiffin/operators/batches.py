@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
+from tiffin.operators.partitions import rows_per_task
 from tiffin.storage.marks import Mark
 
 # How many changes one capped extract takes from a collection.
@@ -39,9 +40,25 @@ def next_batch(
     that last value belong to it, since the next batch starts strictly after it.
     """
     waiting = rows.where(F.col(column) > literal(mark))
-    if cap is not None:
-        if cap < 1:
-            raise ValueError("a batch cap must be at least 1")
-        waiting = waiting.select(column, *key).distinct().orderBy(column).limit(cap)
-    next_mark = waiting.agg(F.max(column)).first()[0]
+    next_mark = _greatest(waiting, column) if cap is None else _capped(waiting, column, key, cap)
     return None if next_mark is None else Batch(column, mark, next_mark)
+
+
+def _greatest(rows: DataFrame, column: str) -> Mark | None:
+    last = rows.select(column).orderBy(F.desc(column)).first()
+    return last and last[0]
+
+
+def _capped(waiting: DataFrame, column: str, key: Sequence[str], cap: int) -> Mark | None:
+    """Look among the oldest rows, and further only while repeats keep them under the cap."""
+    if cap < 1:
+        raise ValueError("a batch cap must be at least 1")
+    changes, reach = waiting.select(column, *key), 2 * cap
+    while reach <= rows_per_task(waiting.sparkSession):
+        oldest = changes.orderBy(column).limit(reach).groupBy(*changes.columns).count()
+        taken = oldest.orderBy(column).limit(cap)
+        last, distinct, rows = taken.agg(F.max(column), F.count("*"), F.sum("count")).first()
+        if distinct == cap or (rows or 0) < reach:
+            return last
+        reach *= 8
+    return changes.distinct().orderBy(column).limit(cap).agg(F.max(column)).first()[0]

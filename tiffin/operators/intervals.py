@@ -57,11 +57,10 @@ def as_of_join(
     if not crowded_count:
         return _search_arrays(rows, packed, key, at)
 
-    rows = materialize(rows)
     crowded = materialize(packed.where(is_crowded).select(key))
     timeline = _timeline(matching(intervals, crowded, [key]), key)
     return _search_arrays(without(rows, crowded, [key]), packed, key, at).unionByName(
-        _search_timeline(matching(rows, crowded, [key]), timeline, key, at)
+        _search_timeline(materialize(matching(rows, crowded, [key])), timeline, key, at)
     )
 
 

@@ -11,6 +11,7 @@ DEFAULT_ROWS_PER_TASK = 200_000
 _SMALL_BYTES_PER_CORE = 8 << 20
 _SMALL_BYTES_AT_MOST = 128 << 20
 _TRIVIAL_BYTES = 256 << 10
+_GATHERED_BYTES = 64 << 10
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -45,6 +46,12 @@ def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns)
 
 
+def gather_if_trivial(stored: DataFrame) -> DataFrame:
+    """Read a few kilobytes of stored rows in one task, where grouping them needs no shuffle."""
+    is_trivial = not stored.isStreaming and estimated_bytes(stored) <= _GATHERED_BYTES
+    return stored.coalesce(1) if is_trivial else stored
+
+
 def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
     """Bring rows of one output folder together, leaving Spark free to split a large folder."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

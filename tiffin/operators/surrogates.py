@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.key_filters import narrowed_to
 from tiffin.operators.keyed import without
 from tiffin.operators.partitions import union_all
 from tiffin.operators.sequences import along, rows_before
@@ -23,8 +22,8 @@ def hashed_id(key: Sequence[str], attempt: int) -> Column:
 
 
 def id_claims(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `id` and `key` of all rows, and of at least those stored rows that have the same id."""
-    sides = {False: narrowed_to(stored, rows, ["id"]), True: rows}
+    """The `id` and `key` of new and stored rows."""
+    sides = {False: stored, True: rows}
     return union_all(
         side.select("id", F.lit(is_new).alias("is_new"), F.struct(*key).alias("key"))
         for is_new, side in sides.items()

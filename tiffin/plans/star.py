@@ -12,11 +12,13 @@ from tiffin.sources.folder import Changes, Sources
 class Star:
     """Dimensions, payment lines and the settlement report, linked by their natural keys.
 
-    Each part is planned on first use and reads only the sources and members that it needs.
+    Each part is planned on first use and reads only the sources and members that it needs. Parts
+    that are at hand already, or should be narrower, can be given by name.
     """
 
-    def __init__(self, changes: Changes):
+    def __init__(self, changes: Changes, **parts: DataFrame):
         self.changes = changes
+        vars(self).update(parts)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, location: str) -> "Star":

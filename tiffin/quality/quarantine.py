@@ -3,7 +3,7 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import money
@@ -15,7 +15,7 @@ from tiffin.plans import documents, payments
 from tiffin.session import concurrently
 from tiffin.sources.schemas import FEED
 from tiffin.storage.scratch import materialize, scratch_scope
-from tiffin.storage.warehouse import Layer
+from tiffin.storage.warehouse import Layer, Warehouse
 
 # How far a line's cost may be from quantity times price.
 COST_TOLERANCE = Decimal("0.01")
@@ -26,8 +26,8 @@ _CHANGE = ["collection", *documents.CHANGE_KEY]
 class Quarantine(Layer):
     """The findings of the last validation; each validation replaces those of the one before."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.path}/quarantine")
         document = f"collection string, {FEED}"
         self.accepted_documents = self.table("accepted_documents", document, *_CHANGE)
         self.rejected_documents = self.table(

@@ -8,12 +8,12 @@ from tiffin.plans.star import Star
 from tiffin.quality import drift, links, payments
 from tiffin.quality.quarantine import Quarantine, validate_documents, validate_payments
 from tiffin.sources.folder import Sources, per_collection
-from tiffin.storage.scratch import scratch_folder
+from tiffin.storage.warehouse import Warehouse
 
 
 def document_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the three feeds; returns every row that the dimensions can't use, and why."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Quarantine(Warehouse.temporary(spark))
     validate_documents(quarantine, per_collection(Sources(spark, source_dir).feed))
     return quarantine.rejected_documents.read().select(
         "collection", "object_id", "update_ts", "object_value", "reason", "copies"
@@ -22,7 +22,7 @@ def document_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate bonus transactions and their lines; returns each fault with its reason."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Quarantine(Warehouse.temporary(spark))
     validate_payments(quarantine, Sources(spark, source_dir).events())
     return quarantine.payment_findings.read().drop("event_value")
 

@@ -3,11 +3,16 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.core.load import SALES_ID_MARK
+from tiffin.operators.partitions import union_all
+from tiffin.runs.compaction import compact_warehouse
+from tiffin.runs.integrity import checked_tables
 from tiffin.runs.refresh import control_totals, refresh_warehouse
 from tiffin.sources.folder import Sources
 from tiffin.storage.marks import Mark, MarkLog
+from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -31,12 +36,40 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.marts.settlement.read()
 
 
-def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh a warehouse that stands at the logged marks, recomputing only changed mart groups."""
+def _refreshed_twice(spark: SparkSession, source_dir: str) -> Warehouse:
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     refresh_warehouse(warehouse, sources.as_last_staged(), changed_only=True)
     refresh_warehouse(warehouse, sources, changed_only=True)
-    return warehouse.marts.settlement.read()
+    return warehouse
+
+
+def _main_tables(warehouse: Warehouse) -> list[Table]:
+    staging = warehouse.staging
+    staged = [*staging.documents.values(), staging.ranks, staging.accounts, staging.event_log]
+    return [*staged, *checked_tables(warehouse)]
+
+
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse that stands at the logged marks, recomputing only changed mart groups."""
+    return _refreshed_twice(spark, source_dir).marts.settlement.read()
+
+
+def warehouse_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compact a warehouse after two runs; returns each table's totals and what it has in storage."""
+    warehouse = _refreshed_twice(spark, source_dir)
+    files_before = {t.name: len(t.stored_rows().inputFiles()) for t in _main_tables(warehouse)}
+    compact_warehouse(warehouse)
+
+    def storage(table: Table) -> DataFrame:
+        stored = table.stored_rows()
+        return control_totals([table]).select(
+            "*",
+            stored.agg(F.count("*")).scalar().alias("stored_rows"),
+            F.lit(files_before[table.name]).cast("bigint").alias("files_before"),
+            F.lit(len(stored.inputFiles())).cast("bigint").alias("files_after"),
+        )
+
+    return union_all(map(storage, _main_tables(warehouse)))
 
 
 def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,11 +83,12 @@ def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
     stopping = Warehouse(spark, path)
     stopping.core.marks = _StopBeforeSalesMark(spark, stopping.core.marks.path)
+    last_event = stopping.staging.marks.current("outbox", 0)
     with suppress(_DrillStop):
         refresh_warehouse(stopping, sources)
+        if stopping.staging.marks.current("outbox", 0) > last_event:
+            raise RuntimeError("the run loaded new events and was not stopped")
 
     restarted = Warehouse(spark, path)
     refresh_warehouse(restarted, sources)
-    staging, core = restarted.staging, restarted.core
-    staged = [*staging.documents.values(), staging.ranks, staging.accounts, staging.event_log]
-    return control_totals([*staged, *core.dimensions(), core.sales, restarted.marts.settlement])
+    return control_totals(_main_tables(restarted))

@@ -1,20 +1,19 @@
 """Rewriting an event log that repeated runs have appended to as one copy of each event."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.sources.folder import is_event, unique_events
 from tiffin.sources.schemas import OUTBOX
+from tiffin.storage.layout import Layout
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Staging
 
 
 def event_archive(staging: Staging) -> Table:
     """The compacted events, stored in one folder per day."""
-    table = staging.table("bonussystem_events_by_day", f"{OUTBOX}, event_day string", "id")
-    return replace(table, day_column="event_day")
+    ddl, by_day = f"{OUTBOX}, event_day string", Layout(day_column="event_day")
+    return staging.table("bonussystem_events_by_day", ddl, "id", layout=by_day)
 
 
 def compact_events(archive: Table, log: DataFrame) -> int:

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
+from tiffin.functions.json_values import DOCUMENT
 from tiffin.operators.batches import BATCH_CAP
 from tiffin.operators.keyed import with_other
 from tiffin.operators.partitions import union_all
+from tiffin.plans import documents
 from tiffin.sources import extended_json, mark_logs
 from tiffin.sources.folder import Sources, per_collection
+from tiffin.sources.schemas import TABLE_SCHEMAS
 from tiffin.staging import compaction
 from tiffin.staging.bonus_system import mirror_pulls, stage_bonus_system, stage_events
-from tiffin.staging.order_system import stage_order_system
+from tiffin.staging.live import extract_collection
+from tiffin.staging.order_system import stage_order_system, store_changes
 from tiffin.storage.marks import mark_text
 from tiffin.storage.warehouse import Staging, Warehouse
 
@@ -63,6 +67,37 @@ def capped_document_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged_documents(staging)
 
 
+def document_store_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the typed restaurants changed since the logged mark; returns the staging table."""
+    sources = Sources(spark, source_dir)
+    staging, mark = Warehouse.temporary(spark).staging, sources.marks("staging")["restaurants"]
+    store_changes(staging, "restaurants", sources.up_to(restaurants=mark).feed("restaurants"))
+    staging.marks.log("restaurants", mark)
+    table = staging.documents["restaurants"]
+    before = table.read().select("object_id")
+    extract_collection(
+        staging,
+        "restaurants",
+        format="parquet",
+        options={"path": f"{source_dir}/restaurant_collection.parquet"},
+        schema=TABLE_SCHEMAS["restaurant_collection"],
+        id_field="id",
+    )
+
+    action = (
+        F.when(F.col("update_ts") <= times.literal(mark), "retained")
+        .when(F.col("other").isNull(), "inserted")
+        .otherwise("updated")
+    )
+    return with_other(documents.parse_feed(table.read()), before, ["object_id"]).select(
+        *table.schema.names,
+        action.alias("action"),
+        *documents.restaurant_members(DOCUMENT),
+        F.zeroifnull(F.array_size(DOCUMENT["menu"].elements())).cast("bigint").alias("menu_items"),
+        times.literal(staging.marks.current("restaurants", mark)).alias("mark"),
+    )
+
+
 def bonus_system_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage ranks, accounts and events; returns the three tables, events with the outbox mark."""
     staging = Warehouse.temporary(spark).staging

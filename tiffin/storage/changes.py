@@ -15,17 +15,24 @@ def last_seen(marks: MarkLog, reader: str, table: Table) -> int:
 
 
 @contextmanager
-def unseen_changes(marks: MarkLog, reader: str, table: Table) -> Iterator[DataFrame | None]:
+def unseen_changes(
+    marks: MarkLog, reader: str, table: Table, with_deleted_flag: bool = False
+) -> Iterator[DataFrame | None]:
     """The rows of `table` that changed since `reader` last caught up with it, or None.
 
     They count as seen once the block has ended without an error.
     """
     seen, current = last_seen(marks, reader, table), table.version()
-    yield table.changes_since(seen) if current > seen else None
+    yield table.changes_since(seen, with_deleted_flag) if current > seen else None
     if current > seen:
         marks.log(_mark_key(reader, table), current)
 
 
+def start_over(marks: MarkLog, reader: str, table: Table) -> None:
+    """Make all of `table` count as unseen by `reader`."""
+    marks.log(_mark_key(reader, table), 0)
+
+
 def oldest_seen(logs: Iterable[MarkLog], table: Table) -> int:
     """The version of `table` that its slowest reader has reached."""
     suffix = _mark_key("", table)

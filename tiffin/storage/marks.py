@@ -48,6 +48,11 @@ class MarkLog:
         """The keys that have a mark."""
         return files.list_names(self.spark, self.path)
 
+    def obsolete_paths(self) -> list[str]:
+        """The entries that a newer one has replaced; without them every load resumes alike."""
+        folders = [f"{self.path}/{key}" for key in self.keys()]
+        return [f"{f}/{name}" for f in folders for name in files.list_names(self.spark, f)[:-1]]
+
     def entries(self) -> DataFrame:
         """The whole log; ids rise within each key."""
         folders = [f"{self.path}/{key}" for key in self.keys()]

@@ -6,26 +6,33 @@ as much as the rows it changes, a failed write changes nothing, and a DataFrame
 showing the table as it was then. A table has one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators import surrogates
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.key_filters import narrowed_to, split_by_keys
 from tiffin.operators.keyed import first_per_key, matching, same_key, with_other, without
-from tiffin.operators.partitions import cluster_for_writing, is_small
+from tiffin.operators.partitions import estimated_bytes, gather_if_trivial, is_small
 from tiffin.storage import files
+from tiffin.storage.layout import MICROS, Layout
 from tiffin.storage.scratch import reusable
 
-# A load adds new keys, changes or deletes stored ones, or holds the whole table.
+# A load adds new keys, changes or deletes stored ones, or stands for the whole table. The marker of
+# a snapshot names the older files that are still part of it.
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
 _MAX_ID_ATTEMPTS = 10
+_COMPACTED_FILE_BYTES = 128 << 20
 
 
 class _Load(NamedTuple):
@@ -38,15 +45,19 @@ def _load_name(number: int, kind: str) -> str:
     return f"load={number:09d}-{kind}"
 
 
+def _within_table(file_uri: str) -> str:
+    return "load=" + unquote(file_uri).rpartition("/load=")[2]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table; `ddl` declares its columns, and `day_column` gives each day a subfolder."""
+    """A stored table; `ddl` declares its columns, and `layout` which lookups are cheap."""
 
     spark: SparkSession
     path: str
     ddl: str
     key: tuple[str, ...]
-    day_column: str | None = None
+    layout: Layout = Layout()
 
     @property
     def name(self) -> str:
@@ -60,27 +71,26 @@ class Table:
         """The number of the last completed write, 0 before the first."""
         return max((load.number for load in self._loads()), default=0)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were at `version`."""
-        live = self._live_loads(version)
-        rows = self._scan([load for load in live if load.kind != UPSERT])
-        upserts = [load for load in live if load.kind == UPSERT]
-        if upserts:
-            rows = self._overlay(rows, self._scan(upserts))
-        return self._declared(rows)
-
-    def changes_since(self, version: int) -> DataFrame:
-        """Every row inserted, updated or deleted after `version`; a key may come several times."""
+    def read(self, version: int | None = None, since: datetime | None = None) -> DataFrame:
+        """The current rows, or those at `version`; with `since`, from that time of the layout on."""
+        rows = self._content(self._live_loads(version))
+        return self._declared(rows if since is None else rows.where(self.layout.since(since)))
+
+    def changes_since(self, version: int, with_deleted_flag: bool = False) -> DataFrame:
+        """Every row inserted, updated or `deleted` after `version`; a key may come several times."""
         later = [load for load in self._loads() if load.number > version and load.kind != SNAPSHOT]
-        return self._declared(self._scan(later if version else self._live_loads()))
+        rows = self._scan(later if version else self._live_loads())
+        return self._declared(rows, *["_deleted deleted"] * with_deleted_flag)
 
-    def insert_missing(self, rows: DataFrame, within: Column | None = None) -> int:
+    def insert_missing(
+        self, rows: DataFrame, within: Column | None = None, since: datetime | None = None
+    ) -> int:
         """Append the rows whose key is not stored yet, and return their number.
 
-        `within` is a condition that all of `rows` meet. It lets the search skip stored files.
+        All of `rows` must meet `within` and `since`, which let the search skip stored rows.
         """
         if self.version():
-            rows, rivals = self._with_rivals(rows, within)
+            rows, rivals = self._with_rivals(rows, within, since)
             rows = with_other(rows, rivals.select(*self.key), self.key, "left_anti")
         return self._write(rows, APPEND)
 
@@ -91,18 +101,20 @@ class Table:
         keep: Sequence[str] = (),
         newest_by: Sequence[str] = (),
         within: Column | None = None,
+        since: datetime | None = None,
         replacing: DataFrame | None = None,
     ) -> int:
         """Upsert rows with distinct keys, and return how many stored rows that changed.
 
         On a key match, the columns in `keep` retain their stored values. With `newest_by`, a
         stored row gives way only to one that is greater in those columns; one that fails `within`
-        gives way unread. `replacing` is a part of the stored rows; those of them that `rows` lacks
-        are deleted in the same write.
+        or `since` gives way unread. `replacing` is a part of the stored rows; those of them that
+        `rows` lacks are deleted in the same write.
         """
         if not self.version():
             return self._write(rows, APPEND)
-        rows, rivals = self._with_rivals(rows if replacing is None else reusable(rows), within)
+        rows = rows if replacing is None else reusable(rows)
+        rows, rivals = self._with_rivals(rows, within, since)
         paired = with_other(rows, rivals, self.key)
         is_new = F.col("other").isNull()
         compared = newest_by or [column for column in self.schema.names if column not in keep]
@@ -115,9 +127,9 @@ class Table:
         vanished = None if replacing is None else without(replacing, rows, self.key)
         return self._write(changes, UPSERT, deleted=vanished)
 
-    def delete(self, keys: DataFrame) -> int:
-        """Delete the stored rows with these keys, and return their number."""
-        stored = self.read()
+    def delete(self, keys: DataFrame, within: Column | None = None) -> int:
+        """Delete the stored rows that have these keys and meet `within`; returns their number."""
+        stored = self.read() if within is None else self.read().where(within)
         return self._write(stored.limit(0), UPSERT, deleted=matching(stored, keys, self.key))
 
     def replace(self, rows: DataFrame) -> int:
@@ -125,20 +137,41 @@ class Table:
         return self._write(rows, SNAPSHOT)
 
     def compact(self) -> None:
-        """Fold all loads into one, so that reading is a plain scan again. The version stays."""
+        """Fold the later loads into the first, so that reading is a plain scan. The version stays.
+
+        Files of the first load that hold no replaced row are taken over as they are.
+        """
         live = self._live_loads()
-        if len(live) > 1:
-            rows = self._declared(self.read(), "false _deleted")
-            self._commit(*self._draft(rows, _load_name(live[-1].number, SNAPSHOT)))
-
-    def obsolete_folders(self, version: int | None = None) -> list[str]:
-        """Folders not needed from `version` on, or from now on; the owner may remove them."""
-        oldest = self._live_loads(version)[:1]
-        return [
-            f"{self.path}/{load.folder}"
-            for load in self._loads()
-            if any(load.number <= needed.number and load != needed for needed in oldest)
-        ]
+        if len(live) < 2:
+            return
+        base = self._scan(live[:1])
+        replaced = self._replaced(base, self._scan(_upserts(live)), "left_semi")
+        stale = {_within_table(row[0]) for row in replaced.select("_file").distinct().collect()}
+        kept = {_within_table(file) for file in base.inputFiles()} - stale
+        folded = self._scan(live, skipping=kept)
+        count = min(len(folded.inputFiles()), estimated_bytes(folded) / _COMPACTED_FILE_BYTES)
+        rows = self._declared(self._content(live, skipping=kept), "false _deleted")
+        name = _load_name(live[-1].number, SNAPSHOT)
+        self._commit(*self._new_folder(rows, name, math.ceil(count)), *sorted(kept))
+
+    def stored_rows(self) -> DataFrame:
+        """All rows in the files that make up the table, replaced and deleted ones too."""
+        return self._declared(self._scan(self._live_loads()))
+
+    def obsolete_paths(self, version: int | None = None) -> list[str]:
+        """Folders and files not needed from `version` on, or from now on; the owner may remove them."""
+        live = self._live_loads(version)
+        oldest = live[0].number if live else 0
+        present = set(files.list_names(self.spark, self.path))
+        older = [x for x in self._loads() if x.folder in present and x.number <= oldest]
+        needed, paths = set(self._parts(live)), []
+        for load in older:
+            if any(part.startswith(f"{load.folder}/") for part in needed):
+                own = self._read_parts([load.folder]).inputFiles()
+                paths += sorted({_within_table(file) for file in own} - needed)
+            elif load.folder not in needed:
+                paths.append(load.folder)
+        return [f"{self.path}/{path}" for path in paths]
 
     def _loads(self) -> list[_Load]:
         loads = []
@@ -152,29 +185,52 @@ class Table:
         base = [load for load in loads if load.kind == SNAPSHOT][-1:]
         return base + [load for load in loads if not base or load.number > base[0].number]
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        ddl = f"{self.ddl}, _deleted boolean, load string"
-        reader = self.spark.read.schema(ddl)
-        if not loads:
-            return reader.parquet().limit(0)
-        folders = [f"{self.path}/{load.folder}" for load in loads]
-        return reader.option("basePath", self.path).parquet(*folders)
+    def _parts(self, loads: list[_Load]) -> list[str]:
+        """The folders of loads, and the older files that a snapshot among them took over."""
+        parts = [load.folder for load in loads]
+        for load in loads:
+            if load.kind == SNAPSHOT:
+                marker = files.read_text(self.spark, f"{self.path}/_done/{load.folder}")
+                parts += marker.splitlines()[1:]
+        return parts
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.ddl}, _deleted boolean, {MICROS} long, load string")
+        if not parts:
+            return reader.parquet().limit(0).withColumn("_file", F.lit(""))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{p}" for p in parts))
+        return rows.selectExpr("*", "_metadata.file_path _file")
+
+    def _scan(self, loads: list[_Load], skipping: set[str] = frozenset()) -> DataFrame:
+        rows = self._read_parts(self._parts(loads))
+        if skipping:
+            return self._read_parts(sorted(set(map(_within_table, rows.inputFiles())) - skipping))
+        return rows
 
     def _declared(self, rows: DataFrame, *more: str) -> DataFrame:
         typed = [f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
         return rows.selectExpr(*typed, *more)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _content(self, loads: list[_Load], skipping: set[str] = frozenset()) -> DataFrame:
         """Apply upserts to the other loads, shuffling only the rows that they may have replaced."""
+        rows = self._scan([load for load in loads if load.kind != UPSERT], skipping)
+        if not _upserts(loads):
+            return rows
+        changes = gather_if_trivial(self._scan(_upserts(loads)))
         doubtful, untouched = split_by_keys(rows, changes, self.key)
-        later = changes.select(F.struct(*self.key, "load").alias("other"))
-        replaced = same_key(self.key) & (F.col("other.load") > F.col("load"))
         newest = first_per_key(changes, self.key, [F.desc("load")]).where("not _deleted")
-        return untouched.union(doubtful.join(later, replaced, "left_anti")).unionByName(newest)
+        return untouched.union(self._replaced(doubtful, changes, "left_anti")).unionByName(newest)
+
+    def _replaced(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        later = changes.select(F.struct(*self.key, "load").alias("other"))
+        return rows.join(later, same_key(self.key) & (F.col("other.load") > F.col("load")), how)
 
-    def _with_rivals(self, rows: DataFrame, within: Column | None) -> tuple[DataFrame, DataFrame]:
+    def _with_rivals(
+        self, rows: DataFrame, within: Column | None, since: datetime | None
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows, and at least the stored rows that have their keys."""
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read(since=since)
+        stored = stored if within is None else stored.where(within)
         if is_small(stored):
             return self._declared(rows), stored
         rows = reusable(self._declared(rows))
@@ -195,20 +251,28 @@ class Table:
             self._commit(folder, written)
         return written
 
-    def _commit(self, folder: files.NewFolder, written: int) -> None:
-        files.write_text(self.spark, f"{self.path}/_done/{folder.name}", f"{written}\n")
+    def _commit(self, folder: files.NewFolder, written: int, *kept_files: str) -> None:
+        marker = "".join(f"{line}\n" for line in (written, *kept_files))
+        files.write_text(self.spark, f"{self.path}/_done/{folder.name}", marker)
 
     def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
+        return self._new_folder(rows, name)
+
+    def _new_folder(
+        self, rows: DataFrame, name: str, file_count: int | None = None
+    ) -> tuple[files.NewFolder, int]:
         """Write rows into a new folder that no reader sees yet, and count them."""
-        by_day = [self.day_column] if self.day_column else []
-        if by_day:
-            rows = cluster_for_writing(rows, self.day_column)
         folder, observation = files.NewFolder(self.spark, self.path, name), Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.mode("append").partitionBy(*by_day).parquet(folder.path)
+        rows = self.layout.arrange(rows, file_count).observe(observation, F.count("*").alias("rows"))
+        writer = rows.write.mode("append").options(**self.layout.write_options(self.spark))
+        writer.partitionBy(*self.layout.subfolders).parquet(folder.path)
         return folder, observation.get["rows"]
 
 
+def _upserts(loads: list[_Load]) -> list[_Load]:
+    return [load for load in loads if load.kind == UPSERT]
+
+
 class Dimension(Table):
     """A table that gives each key a surrogate `id` and keeps it through all updates.
 
@@ -221,15 +285,19 @@ class Dimension(Table):
         return super().merge(numbered, keep=["id", *keep], **options)
 
     def _draft(self, rows: DataFrame, name: str) -> tuple[files.NewFolder, int]:
-        folder, written = super()._draft(rows, name)
+        folder, written = self._new_folder(rows, name)
         for attempt in range(1, _MAX_ID_ATTEMPTS):
-            drafted = self.spark.read.schema(rows.schema).parquet(folder.path)
-            claims = surrogates.id_claims(drafted, self.read(), self.key)
-            if not written or surrogates.duplicate_ids(claims).isEmpty():
+            if not written:
+                return folder, written
+            drafted, stored = self.spark.read.schema(rows.schema).parquet(folder.path), self.read()
+            if self.version():
+                stored = BatchKeys(drafted, "id").narrow(stored, "id")
+            claims = surrogates.id_claims(drafted, stored, self.key)
+            if surrogates.duplicate_ids(claims).isEmpty():
                 return folder, written
             rejected = folder
             corrected = surrogates.rehash_duplicates(drafted, claims, self.key, attempt)
-            folder, written = super()._draft(corrected, name)
+            folder, written = self._new_folder(corrected, name)
             rejected.remove()
         folder.remove()
         raise RuntimeError(f"{self.path} holds a surrogate id more than once")

@@ -2,17 +2,22 @@
 
 Columns ending in `_sk` hold the surrogate `id` of a dimension row. Columns ending in `_id` or
 `_key` hold the identifiers that the source systems use.
+
+Large tables are sorted by time, so that recent changes meet recent files only, and are indexed by
+each column that a recurring run looks rows up by.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.money import AMOUNT, TOTAL
 from tiffin.sources.schemas import COLLECTIONS, FEED, OUTBOX
+from tiffin.storage.layout import Layout
 from tiffin.storage.marks import MarkLog
 from tiffin.storage.scratch import scratch_folder
 from tiffin.storage.table import Dimension, Table
 
 _WHOLE_FEED_ROW = ("object_id", "update_ts", "object_value")
+_BY_TIME_AND_DOCUMENT = Layout(("update_ts",), ("object_id",), time_column="update_ts")
 _ORDER = """order_key string, update_ts timestamp_ntz, order_ts timestamp_ntz,
     restaurant_id string, user_id string, order_status string"""
 
@@ -25,9 +30,9 @@ class Layer:
         self.path = path
         self.marks = MarkLog(spark, f"{path}/marks")
 
-    def table(self, name: str, ddl: str, *key: str) -> Table:
+    def table(self, name: str, ddl: str, *key: str, layout: Layout = Layout()) -> Table:
         """The table of this name in the layer's folder."""
-        return Table(self.spark, f"{self.path}/{name}", ddl, key)
+        return Table(self.spark, f"{self.path}/{name}", ddl, key, layout)
 
     def tables(self) -> list[Table]:
         """The tables that the layer declares, singly or one per collection."""
@@ -45,10 +50,13 @@ class Staging(Layer):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.documents = {
-            name: self.table(f"ordersystem_{name}", FEED, "object_id") for name in COLLECTIONS
+            name: self.table(f"ordersystem_{name}", FEED, "object_id", layout=_BY_TIME_AND_DOCUMENT)
+            for name in COLLECTIONS
         }
         self.changes = {
-            name: self.table(f"ordersystem_{name}_changes", FEED, *_WHOLE_FEED_ROW)
+            name: self.table(
+                f"ordersystem_{name}_changes", FEED, *_WHOLE_FEED_ROW, layout=_BY_TIME_AND_DOCUMENT
+            )
             for name in COLLECTIONS
         }
         self.ranks = self.table(
@@ -58,7 +66,7 @@ class Staging(Layer):
             "id",
         )
         self.accounts = self.table("bonussystem_users", "id bigint, order_user_id string", "id")
-        self.event_log = self.table("bonussystem_events", OUTBOX, "id")
+        self.event_log = self.table("bonussystem_events", OUTBOX, "id", layout=Layout(("id",)))
         rejected_line = "export string, line string, reason string, copies bigint"
         self.rejected_lines = {
             name: self.table(f"rejected_{name}_lines", rejected_line, "export", "line")
@@ -82,7 +90,10 @@ class Core(Layer):
         # For each load: the version that it last saw of each table it depends on.
         self.seen_versions = MarkLog(spark, f"{path}/seen_versions")
         self.users = self._dimension(
-            "dm_users", "id bigint, user_id string, user_name string, user_login string", "user_id"
+            "dm_users",
+            "id bigint, user_id string, user_name string, user_login string",
+            "user_id",
+            layout=Layout(("user_id",), ("user_id", "id")),
         )
         self.restaurants = self._dimension(
             "dm_restaurants",
@@ -90,6 +101,7 @@ class Core(Layer):
             active_from timestamp_ntz, active_to timestamp_ntz""",
             "restaurant_id",
             "active_from",
+            layout=Layout(("restaurant_id", "active_from"), ("restaurant_id", "id")),
         )
         self.products = self._dimension(
             "dm_products",
@@ -99,16 +111,25 @@ class Core(Layer):
             "restaurant_id",
             "restaurant_from",
             "product_id",
+            layout=Layout(
+                ("date(active_to)", "restaurant_sk"),
+                ("product_id", "restaurant_sk", "id"),
+                time_column="active_to",
+            ),
         )
         self.timestamps = self.table(
             "dm_timestamps",
             "id bigint, ts timestamp_ntz, year int, month int, day int, time string, date date",
             "ts",
+            layout=Layout(("id",), ("id",)),
         )
         self.orders = self._dimension(
             "dm_orders",
             f"id bigint, {_ORDER}, user_sk bigint, restaurant_sk bigint, timestamp_sk bigint",
             "order_key",
+            layout=Layout(
+                ("date(order_ts)", "restaurant_sk"), ("order_key", "restaurant_sk", "user_id", "id")
+            ),
         )
         self.sales = self.table(
             "fct_product_sales",
@@ -117,8 +138,14 @@ class Core(Layer):
             total_sum {AMOUNT}, bonus_payment {AMOUNT}, bonus_grant {AMOUNT}""",
             "event_id",
             "line_no",
+            layout=Layout(("event_id",), ("order_id", "product_id"), time_column="event_ts"),
+        )
+        self.pending_orders = self.table(
+            "pending_orders",
+            f"{_ORDER}, reason string",
+            "order_key",
+            layout=Layout(("restaurant_id",), ("order_key", "restaurant_id")),
         )
-        self.pending_orders = self.table("pending_orders", f"{_ORDER}, reason string", "order_key")
         self.rejected_documents = {
             name: self.table(f"rejected_{name}", FEED, *_WHOLE_FEED_ROW) for name in COLLECTIONS
         }
@@ -140,8 +167,8 @@ class Core(Layer):
         """The five dimensions, in load order."""
         return [self.users, self.restaurants, self.products, self.timestamps, self.orders]
 
-    def _dimension(self, name: str, ddl: str, *key: str) -> Dimension:
-        return Dimension(self.spark, f"{self.path}/{name}", ddl, key)
+    def _dimension(self, name: str, ddl: str, *key: str, layout: Layout) -> Dimension:
+        return Dimension(self.spark, f"{self.path}/{name}", ddl, key, layout)
 
 
 class Marts(Layer):
@@ -158,6 +185,7 @@ class Marts(Layer):
             "restaurant_id",
             "restaurant_from",
             "settlement_date",
+            layout=Layout(("restaurant_id",), day_column="settlement_date"),
         )
 
 

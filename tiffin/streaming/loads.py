@@ -2,18 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.core.restaurants import quarantine_menu_items, store_products, store_restaurants
 from tiffin.core.sales import repair_links, store_sales
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.plans import dimensions, documents
 from tiffin.session import concurrently
 from tiffin.sources.folder import unique_events
 from tiffin.sources.schemas import FEED
 from tiffin.staging.order_system import store_changes
+from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
+from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.state import JobState, standing_after
 
@@ -31,11 +34,17 @@ def stage_events(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     log = warehouse.staging.event_log
 
     def append(batch: DataFrame) -> None:
-        log.insert_missing(unique_events(batch), _id_range(batch, "id"))
+        log.insert_missing(unique_events(batch), BatchKeys(batch, "id").admit("id"))
 
     return JobState(warehouse, "stage_events").each_batch(outbox, append, log)
 
 
+def restaurant_texts(warehouse: Warehouse) -> Table:
+    """The text of every restaurant version that `load_restaurants` has stored, to settle ties."""
+    state, layout = JobState(warehouse, "load_restaurants"), Layout(("object_id",), ("object_id",))
+    return state.table("version_texts", FEED, *documents.CHANGE_KEY, layout=layout)
+
+
 def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Keep the restaurant and product dimensions current.
 
@@ -43,11 +52,12 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     loser with all its products.
     """
     core, state = warehouse.core, JobState(warehouse, "load_restaurants")
-    texts = state.table("version_texts", FEED, *documents.CHANGE_KEY)
+    texts = restaurant_texts(warehouse)
 
     def merge(batch: DataFrame) -> None:
         rows = materialize(documents.shred(batch, documents.no_members))
-        winners = standing_after(texts, rows.where("readable"))
+        in_batch = BatchKeys(rows, "object_id").admit("object_id")
+        winners = standing_after(texts, rows.where("readable"), in_batch)
         winners = materialize(documents.shred(winners, documents.menu_members))
         versions = dimensions.as_restaurants(winners)
         unreadable = rows.where(~F.col("readable")).distinct()
@@ -56,7 +66,7 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
             partial(store_restaurants, core, versions),
             partial(quarantine_menu_items, core, versions),
             partial(core.rejected_documents["restaurants"].insert_missing, unreadable),
-            partial(texts.merge, winners),
+            partial(texts.merge, winners, within=in_batch),
         )
         store_products(core, versions)
 
@@ -68,12 +78,7 @@ def load_sales(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
 
     def append(batch: DataFrame) -> None:
         repair_links(warehouse.core)
-        store_sales(warehouse.core, unique_events(batch), _id_range(batch, "event_id"))
+        in_batch = BatchKeys(batch, "id").admit("id", "event_id")
+        store_sales(warehouse.core, unique_events(batch), in_batch)
 
     return JobState(warehouse, "load_sales").each_batch(outbox, append, warehouse.core.sales)
-
-
-def _id_range(events: DataFrame, column: str) -> Column:
-    """Ids rise with time, so a batch's range rules out most stored files."""
-    least, greatest = events.agg(F.min("id"), F.max("id")).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))

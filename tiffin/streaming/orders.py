@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions import times
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.intervals import as_of_join
-from tiffin.operators.keyed import matching
 from tiffin.operators.partitions import union_all
 from tiffin.plans import documents, payments
 from tiffin.plans.dimensions import CANCELLED, CLOSED, is_closed
 from tiffin.session import concurrently
 from tiffin.sources.folder import unique_events
+from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.state import JobState
@@ -23,6 +24,8 @@ from tiffin.streaming.state import JobState
 FINISH_WITHIN = timedelta(hours=2)
 PAY_WITHIN = timedelta(hours=2)
 
+_BY_ORDER = Layout(("order_key",), ("order_key",))
+
 
 class _OrderHistory(JobState):
     """A job that remembers every version of every order, with its text to settle late ties."""
@@ -30,15 +33,16 @@ class _OrderHistory(JobState):
     def __init__(self, warehouse: Warehouse, job: str):
         super().__init__(warehouse, job)
         ddl = "order_key string, update_ts timestamp_ntz, object_value string, order_status string"
-        self.versions = self.table("versions", ddl, "order_key", "update_ts")
+        self.versions = self.table("versions", ddl, "order_key", "update_ts", layout=_BY_ORDER)
 
-    def _remember_versions(self, batch: DataFrame) -> DataFrame:
-        """Merge the batch's versions, and return the keys of their orders."""
+    def _versions_of(self, batch: DataFrame) -> DataFrame:
         found = documents.versions(batch, documents.order_members)
         found = found.withColumnRenamed("object_id", "order_key")
-        arrivals = materialize(found.select(*self.versions.schema.names))
-        self.versions.merge(arrivals, newest_by=documents.RECENCY)
-        return arrivals.select("order_key")
+        return materialize(found.select(*self.versions.schema.names))
+
+    def _remember(self, versions: DataFrame, touched: BatchKeys) -> None:
+        in_batch = touched.admit("order_key")
+        self.versions.merge(versions, newest_by=documents.RECENCY, within=in_batch)
 
 
 class LifecycleStream(_OrderHistory):
@@ -51,6 +55,7 @@ class LifecycleStream(_OrderHistory):
             """order_key string, first_ts timestamp_ntz, finished_ts timestamp_ntz,
             version_count bigint, order_status string, last_ts timestamp_ntz""",
             "order_key",
+            layout=_BY_ORDER,
         )
 
     def writer(self, order_feed: DataFrame) -> DataStreamWriter:
@@ -70,16 +75,18 @@ class LifecycleStream(_OrderHistory):
         return orders.withColumn("state", state).drop("last_ts")
 
     def _apply(self, batch: DataFrame) -> None:
-        touched = self._remember_versions(batch)
+        versions = self._versions_of(batch)
+        touched = BatchKeys(versions, "order_key")
+        self._remember(versions, touched)
         is_finished = F.col("order_status").isin(CLOSED, CANCELLED)
-        summaries = matching(self.versions.read(), touched, ["order_key"]).groupBy("order_key").agg(
+        summaries = touched.match(self.versions.read(), "order_key").groupBy("order_key").agg(
             F.min("update_ts").alias("first_ts"),
             F.min(F.when(is_finished, F.col("update_ts"))).alias("finished_ts"),
             F.count("*").alias("version_count"),
             F.max_by("order_status", "update_ts").alias("order_status"),
             F.max("update_ts").alias("last_ts"),
         )
-        self.orders.merge(summaries)
+        self.orders.merge(summaries, within=touched.admit("order_key"))
 
 
 class PaymentMatchStream(_OrderHistory):
@@ -92,35 +99,42 @@ class PaymentMatchStream(_OrderHistory):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "payment_match")
         self.payments = self.table(
-            "payments", "event_id bigint, order_key string, event_ts timestamp_ntz", "event_id"
+            "payments",
+            "event_id bigint, order_key string, event_ts timestamp_ntz",
+            "event_id",
+            layout=_BY_ORDER,
         )
         self.closings = self.table(
             "closings",
             "order_key string, closed_ts timestamp_ntz, payments bigint, first_event_id bigint",
             "order_key",
             "closed_ts",
+            layout=_BY_ORDER,
         )
 
     def writer(self, order_feed: DataFrame, outbox: DataFrame) -> DataStreamWriter:
         """The job. Both streams feed one query, so that each table has a single writer."""
         return self.each_batch(union_all([order_feed, outbox]), self._apply)
 
-    def _remember_payments(self, batch: DataFrame) -> DataFrame:
+    def _payments_of(self, batch: DataFrame) -> DataFrame:
         payloads = payments.open_payloads(payments.dated_transactions(unique_events(batch)))
         paid = payloads.where(F.col("order_id").isNotNull() & (F.size("product_payments") > 0))
-        paid = paid.select("event_id", F.col("order_id").alias("order_key"), "event_ts")
-        arrivals = materialize(paid)
-        self.payments.insert_missing(arrivals)
-        return arrivals.select("order_key")
+        order_key = F.col("order_id").alias("order_key")
+        return materialize(paid.select("event_id", order_key, "event_ts"))
 
     def _apply(self, batch: DataFrame) -> None:
-        remember = [self._remember_versions, self._remember_payments]
-        keys = concurrently(batch.sparkSession, *[partial(step, batch) for step in remember])
-        touched = union_all(keys)
-
-        def of_touched_orders(rows: DataFrame) -> DataFrame:
-            return matching(rows, touched, ["order_key"])
+        versions, paid = concurrently(
+            batch.sparkSession, partial(self._versions_of, batch), partial(self._payments_of, batch)
+        )
+        touched = BatchKeys(union_all([versions, paid]), "order_key")
+        in_batch = touched.admit("order_key")
+        concurrently(
+            batch.sparkSession,
+            partial(self._remember, versions, touched),
+            partial(self.payments.insert_missing, paid, in_batch),
+        )
 
+        of_touched_orders = partial(touched.match, column="order_key")
         closings = of_touched_orders(self.versions.read().where(is_closed()))
         closings = closings.select("order_key", F.col("update_ts").alias("closed_ts"))
         # A payment is in force around its time. The join's bounds are strict, so they lie just
@@ -131,4 +145,5 @@ class PaymentMatchStream(_OrderHistory):
         )
         matched = as_of_join(closings, spans, "order_key", "closed_ts", F.col("event_id"))
         matched = matched.withColumnsRenamed({"matches": "payments", "match": "first_event_id"})
-        self.closings.merge(matched, replacing=of_touched_orders(self.closings.read()))
+        stale = of_touched_orders(self.closings.read())
+        self.closings.merge(matched, within=in_batch, replacing=stale)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions import money, times
-from tiffin.operators.key_filters import narrowed_to
+from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.keyed import matching, without
 from tiffin.operators.partitions import union_all
 from tiffin.plans import dimensions, documents, payments, settlement
@@ -15,6 +15,7 @@ from tiffin.plans.settlement import MEASURES, REPORT_KEY
 from tiffin.session import concurrently
 from tiffin.sources.folder import is_event, unique_events
 from tiffin.sources.schemas import FEED
+from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -38,10 +39,12 @@ class SettlementStream(JobState):
             f"""{FEED}, restaurant_id string, restaurant_from timestamp_ntz, settlement_date date,
             restaurant_name string, is_settled boolean""",
             "object_id",
+            layout=Layout(("settlement_date", "restaurant_id"), ("object_id", "restaurant_id")),
         )
         totals = ", ".join(f"{name} {money.TOTAL}" for name in MEASURES)
         ddl = f"event_id bigint, object_id string, {totals}"
-        self.payments = self.table("payments", ddl, "event_id")
+        by_order = Layout(("event_id",), ("object_id",))
+        self.payments = self.table("payments", ddl, "event_id", layout=by_order)
 
     def writer(self, order_feed: DataFrame, outbox: DataFrame) -> DataStreamWriter:
         """The job. Both streams feed one query, so that the mart has a single writer."""
@@ -52,17 +55,19 @@ class SettlementStream(JobState):
         orders, paid = concurrently(
             batch.sparkSession, partial(self._orders_of, batch), partial(self._payments_of, batch)
         )
+        touched = BatchKeys(union_all([orders, paid]), "object_id")
         # The mart goes first: until the orders are stored, a replay still knows their old groups.
-        self._update_mart(orders, paid)
+        self._update_mart(orders, paid, touched)
         concurrently(
             batch.sparkSession,
-            partial(self.orders.merge, orders),
-            partial(self.payments.insert_missing, paid),
+            partial(self.orders.merge, orders, within=touched.admit("object_id")),
+            partial(self.payments.insert_missing, paid, touched.admit("object_id")),
         )
 
     def _orders_of(self, batch: DataFrame) -> DataFrame:
         latest = materialize(documents.latest_versions(batch, documents.order_members))
-        restaurants = narrowed_to(self.warehouse.core.restaurants.read(), latest, ["restaurant_id"])
+        keys = BatchKeys(latest, "object_id", "restaurant_id")
+        restaurants = keys.narrow(self.warehouse.core.restaurants.read(), "restaurant_id")
         placed = dimensions.with_restaurant(latest, restaurants, "active_from", "restaurant_name")
         arrivals = placed.select(
             "*",
@@ -71,29 +76,32 @@ class SettlementStream(JobState):
             "match.restaurant_name",
             (dimensions.is_closed() & F.col("match").isNotNull()).alias("is_settled"),
         )
-        return materialize(standing_after(self.orders, arrivals))
+        return materialize(standing_after(self.orders, arrivals, keys.admit("object_id")))
 
     def _payments_of(self, batch: DataFrame) -> DataFrame:
         lines = payments.payment_lines(unique_events(batch))
         totals = settlement.line_totals(lines.dropna(subset=["order_id"]), "event_id", "order_id")
         return materialize(totals.withColumnRenamed("order_id", "object_id"))
 
-    def _update_mart(self, orders: DataFrame, paid: DataFrame) -> None:
-        order_key = ["object_id"]
-        before = self.orders.read().where("is_settled")
-        touched = orders.select(*order_key).union(paid.select(*order_key))
-        concerned = matching(before, touched, order_key).union(orders.where("is_settled"))
+    def _update_mart(self, orders: DataFrame, paid: DataFrame, touched: BatchKeys) -> None:
+        before, settled = self.orders.read().where("is_settled"), orders.where("is_settled")
+        concerned = touched.match(before, "object_id").union(settled)
         groups = materialize(concerned.select(*REPORT_KEY).distinct())
-
-        staying = without(matching(before, groups, REPORT_KEY), orders, order_key)
-        members = materialize(staying.union(orders.where("is_settled")).drop("object_value"))
-        events = matching(self.payments.read().unionByName(paid), members, order_key).distinct()
-        totals = events.groupBy(*order_key).agg(*settlement.summed_measures())
-        report = members.join(totals, order_key).groupBy(*REPORT_KEY, "restaurant_name")
+        keys = BatchKeys(groups, "restaurant_id", "settlement_date")
+        if not keys:
+            return
+        is_near = keys.admit("restaurant_id") & keys.admit("settlement_date")
+
+        staying = without(matching(before.where(is_near), groups, REPORT_KEY), orders, ["object_id"])
+        members = materialize(staying.union(settled).drop("object_value"))
+        events = self.payments.read().unionByName(paid)
+        events = BatchKeys(members, "object_id").match(events, "object_id").distinct()
+        totals = events.groupBy("object_id").agg(*settlement.summed_measures())
+        report = members.join(totals, "object_id").groupBy(*REPORT_KEY, "restaurant_name")
 
         mart = self.warehouse.marts.settlement
-        stale = matching(mart.read(), groups, REPORT_KEY)
-        mart.merge(report.agg(*settlement.summed_measures()), replacing=stale)
+        stale = matching(mart.read().where(is_near), groups, REPORT_KEY)
+        mart.merge(report.agg(*settlement.summed_measures()), within=is_near, replacing=stale)
 
 
 def quarter_hour_table(warehouse: Warehouse) -> Table:

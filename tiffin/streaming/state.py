@@ -1,12 +1,13 @@
 """What the streaming jobs remember between batches.
 
 Without a watermark nothing may ever be forgotten. That memory is kept in keyed tables, where it
-costs storage instead of executor state, and where a busy order is many rows instead of one value.
+costs storage instead of executor state, and where a busy order is many rows instead of one value. A
+batch reads only the row groups that hold its keys.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,8 +46,8 @@ class JobState(Layer):
         return writer.option("checkpointLocation", f"{self.path}/checkpoint")
 
 
-def standing_after(table: Table, arrivals: DataFrame) -> DataFrame:
-    """For the keys of `arrivals`: the most recent of the arriving and the stored documents."""
+def standing_after(table: Table, arrivals: DataFrame, within: Column) -> DataFrame:
+    """For the keys of `arrivals`, which meet `within`: the most recent arriving or stored document."""
     arrivals = arrivals.select(*table.schema.names)
-    rivals = matching(table.read(), arrivals, table.key)
+    rivals = matching(table.read().where(within), arrivals, table.key)
     return first_per_key(arrivals.union(rivals), table.key, [F.desc(name) for name in RECENCY])
