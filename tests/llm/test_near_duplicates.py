@@ -7,7 +7,7 @@ from tests.llm.corpora import ODD_TEXTS, bag, defined_rows, documents, edited, p
 from tiffin.llm import queries
 from tiffin.llm.arrays import mix
 from tiffin.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tiffin.llm.sketches import fill_bins, least_agreement
+from tiffin.llm.sketches import fill_bins
 
 
 def brute_force(rows, width):
@@ -75,7 +75,7 @@ def test_every_bin_fills_and_agreement_is_concentrated(union):
         agreeing.append((whole == part).sum())
     assert np.mean(agreeing) == pytest.approx(0.8 * size, rel=0.01)
     assert np.std(agreeing) < 1.15 * (size * 0.8 * 0.2) ** 0.5
-    assert min(agreeing) > least_agreement(size, 0.8, 1e-9) > 0.6 * size
+    assert min(agreeing) > 0.7 * size
 
 
 def test_query_equals_its_sql(spark, sample_dir):

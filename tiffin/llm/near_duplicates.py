@@ -6,8 +6,8 @@ resolved without listing its pairs:
 1. Each member is verified against the bucket's hub, the member with the most company in all its
    buckets. This joins a family of copies with about one comparison per copy.
 2. A bucket that still spans several classes is settled exhaustively, in tiles of bounded size.
-   Pairs within one class need no link; the others are verified unless their sizes or their whole
-   sketches rule them out.
+   Pairs within one class need no link; the others are verified unless an exact bound on their
+   difference, from their sizes and parity bitmaps, rules them out.
 
 Every link is confirmed on the full sets of shingles, so there are no false ones. With the default
 settings a pair exactly at the threshold shares no bucket with a probability of 3e-7, and one of
@@ -17,6 +17,7 @@ similarity 0.85 with 2e-11.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import bounds_of
-from tiffin.llm.sketches import SKETCHED, least_agreement, shingle_set, sketch_texts
+from tiffin.llm.sketches import SKETCHED, parity_bitmaps, shingle_set, sketch_texts
 from tiffin.llm.tasks import expand_batches, stored, text_function
 from tiffin.llm.texts import Texts
 from tiffin.operators.components import connected_components
@@ -32,8 +33,7 @@ from tiffin.operators.keyed import first_per_key, look_up
 
 _BUCKET = ["band", "bucket"]
 _PAIR = "doc_id long, partner long"
-_PAIRS_AT_ONCE = 8192
-_SKETCH_RISK = 1e-9
+_BITMAP_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def _roots(docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> Data
     texts = stored(look_up(texts, company.select("doc_id"), ["doc_id"]).distinct())
     roots = _components(copies.union(_verify(_hub_pairs(members, company), texts, similarity)))
 
-    remaining = stored(_remaining_pairs(_with_root(members, roots), distinct, similarity))
+    remaining = stored(_remaining_pairs(_with_root(members, roots), texts, similarity))
     bridges = stored(_verify(remaining, texts, similarity))
     if bridges.isEmpty():
         return roots
@@ -155,7 +155,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return expand_batches(pairs, linked, _PAIR)
 
 
-def _remaining_pairs(members: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that share a bucket, are in different classes and may still be similar.
 
     A bucket's members are dealt into blocks: first those outside its largest class, then those
@@ -170,7 +170,9 @@ def _remaining_pairs(members: DataFrame, sketched: DataFrame, similarity: Simila
         blocks_for(F.sum("count") - F.max("count")).alias("outer"),
     )
     rows = look_up(members, mixed.where(F.col("outer") > 0), _BUCKET)
-    rows = look_up(rows, sketched.drop("digest"), ["doc_id"])
+    bitmap = text_function(partial(parity_bitmaps, width=similarity.shingle_words), SKETCHED)
+    bitmaps = texts.select("doc_id", bitmap("text").alias("bitmap")).select("doc_id", "bitmap.*")
+    rows = look_up(rows, bitmaps, ["doc_id"])
 
     is_inner, inner, outer = F.col("root") == F.col("largest"), F.col("inner"), F.col("outer")
     draw = F.xxhash64("doc_id")
@@ -179,29 +181,38 @@ def _remaining_pairs(members: DataFrame, sketched: DataFrame, similarity: Simila
     rows = rows.select("*", block.alias("block"), F.explode(met).alias("met"))
     member = F.struct("doc_id", "root", "block", "n_shingles", "sketch")
     tiles = rows.groupBy(*_BUCKET, F.least("block", "met"), F.greatest("block", "met"))
-    tiles = tiles.agg(F.collect_list(member).alias("members")).select("band", "members")
-    return expand_batches(tiles, partial(_screen_tiles, similarity), _PAIR)
+    tiles = tiles.agg(F.collect_list(member).alias("members")).select("members")
+    return expand_batches(tiles, partial(_screen_tiles, similarity.percent), _PAIR).distinct()
 
 
-def _screen_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[list]:
-    *numbers, sketches = batch["members"].flatten().flatten()
+def _screen_tiles(percent: int, batch: pa.RecordBatch) -> Iterator[list]:
+    *numbers, bitmaps = batch["members"].flatten().flatten()
     doc_ids, roots, blocks, sizes = (column.to_numpy() for column in numbers)
-    sketches = Texts.of(sketches).data.reshape(-1, similarity.sketch_size)
-    needed = least_agreement(similarity.sketch_size, similarity.percent / 100, _SKETCH_RISK)
-    bounds = bounds_of(batch["members"].value_lengths().to_numpy())
-    for band, start, stop in zip(batch["band"].to_numpy(), bounds, bounds[1:]):
-        one, other = np.add(np.triu_indices(stop - start, 1), start)
-        is_across = blocks[one] != blocks[other]
-        smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
-        is_open = (roots[one] != roots[other]) & (100 * smaller >= similarity.percent * larger)
-        is_open &= is_across if is_across.any() else True
-        one, other = one[is_open], other[is_open]
-        for first in range(0, len(one), _PAIRS_AT_ONCE):
-            pairs = np.stack([one[first:][:_PAIRS_AT_ONCE], other[first:][:_PAIRS_AT_ONCE]])
-            agrees = sketches[pairs[0]] == sketches[pairs[1]]
-            is_close = np.count_nonzero(agrees, axis=1) >= needed
-            # A pair is reported by the first band that it shares, and so only once.
-            shared_bands = agrees[is_close].reshape(-1, similarity.bands, similarity.band_width)
-            pairs = pairs[:, is_close][:, shared_bands.all(axis=2).argmax(axis=1) == band]
-            if pairs.size:
-                yield list(doc_ids[pairs])
+    bitmaps = Texts.of(bitmaps)
+    for start, stop in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
+        pairs = one, other = np.add(np.triu_indices(stop - start, 1), start)
+        allowed = (100 - percent) * (sizes[one] + sizes[other]) // (100 + percent)
+        is_open = (roots[one] != roots[other]) & (abs(sizes[one] - sizes[other]) <= allowed)
+        if (is_across := blocks[one] != blocks[other]).any():
+            is_open &= is_across
+        pairs, allowed = pairs[:, is_open], allowed[is_open]
+        pairs = pairs[:, _least_differences(bitmaps.between(start, stop), pairs - start) <= allowed]
+        if pairs.size:
+            yield list(np.sort(doc_ids[pairs], axis=0))
+
+
+def _least_differences(bitmaps: Texts, pairs: np.ndarray) -> np.ndarray:
+    """For each pair, a lower bound on the number of shingles that only one of the two has."""
+    lengths = np.diff(bitmaps.bounds) // 8
+    shorter = lengths[pairs].min(axis=0)
+    differences = np.zeros(len(shorter), np.int64)
+    for length in np.unique(shorter):
+        folded = np.zeros((len(bitmaps), length), np.uint64)
+        for row in np.flatnonzero(lengths >= length):
+            layers = np.frombuffer(bitmaps.text(row), np.uint64).reshape(-1, length)
+            folded[row] = np.bitwise_xor.reduce(layers)
+        chosen = np.flatnonzero(shorter == length)
+        for part in np.array_split(chosen, 1 + len(chosen) * length // _BITMAP_WORDS_AT_ONCE):
+            one, other = folded[pairs[:, part]]
+            differences[part] = np.bitwise_count(one ^ other).sum(axis=1)
+    return differences

@@ -11,6 +11,8 @@ has one shingle of them all, and a text without words has none.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tiffin.llm.texts import Texts
 
 SKETCHED = "struct<n_shingles: long, sketch: binary>"
 
+_MOST_BITMAP_BITS = 1 << 18
 _EMPTY = np.iinfo(np.uint64).max
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 
@@ -32,21 +35,28 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def sketch_texts(texts: Texts, width: int, size: int) -> pa.Array:
     """Each text's number of distinct shingles, and the last byte of each bin; null without any."""
-    words = texts.lower().words()
-    hashes, bounds = words.hashes(), words.bounds.tolist()
-    shingles = hash_windows(hashes, width)
-    counts, sketches = [], []
-    for start, stop in zip(bounds, bounds[1:]):
-        if stop - start >= width:
-            own = sorted_distinct(shingles[start : stop - width + 1])
-        else:
-            own = hash_windows(hashes[start:stop], max(stop - start, 1))
-        counts.append(len(own))
-        sketches.append(fill_bins(own, size).astype(np.uint8).tobytes() if len(own) else None)
-    columns = [pa.array(counts, pa.int64()), pa.array(sketches, pa.binary())]
+    sets = list(_hashed_sets(texts, width))
+    sketches = [fill_bins(own, size).astype("u1").tobytes() if len(own) else None for own in sets]
+    columns = [pa.array(map(len, sets), pa.int64()), pa.array(sketches, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["n_shingles", "sketch"])
 
 
+def parity_bitmaps(texts: Texts, width: int) -> pa.Array:
+    """Each text's number of distinct shingles, and a bitmap in which each of them flips one bit.
+
+    Two sets differ in at least as many elements as their bitmaps differ in bits, once the longer
+    is folded onto the shorter (Sandes et al., "Bitmap Filter", 2020). With eight bits per shingle,
+    that bound is within a few percent for similar sets.
+    """
+    counts, bitmaps = [], []
+    for own in _hashed_sets(texts, width):
+        bits = min(max(8 << len(own).bit_length(), 64), _MOST_BITMAP_BITS)
+        flips = np.bincount(own.view(np.int64) % bits, minlength=bits)
+        counts.append(len(own))
+        bitmaps.append(np.packbits(flips & 1).tobytes())
+    return pa.StructArray.from_arrays([counts, bitmaps], ["n_shingles", "sketch"])
+
+
 def fill_bins(elements: np.ndarray, size: int) -> np.ndarray:
     """The least value in each of `size` bins for a non-empty set of 64-bit hashes."""
     bins = np.full(size, _EMPTY, np.uint64)
@@ -62,12 +72,12 @@ def fill_bins(elements: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def least_agreement(size: int, similarity: float, risk: float) -> int:
-    """A number of agreeing bins that sets this similar fall short of with at most that risk."""
-    for agreeing in range(math.ceil(size * similarity) - 1, 0, -1):
-        share = agreeing / size
-        divergence = share * math.log(share / similarity)
-        divergence += (1 - share) * math.log((1 - share) / max(1 - similarity, risk))
-        if math.exp(-size * divergence) <= risk:
-            return agreeing + 1
-    return 0
+def _hashed_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
+    words = texts.lower().words()
+    hashes = words.hashes()
+    shingles = hash_windows(hashes, width)
+    for start, stop in pairwise(words.bounds.tolist()):
+        if stop - start >= width:
+            yield sorted_distinct(shingles[start : stop - width + 1])
+        else:
+            yield hash_windows(hashes[start:stop], max(stop - start, 1))
