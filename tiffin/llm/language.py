@@ -21,6 +21,7 @@ from tiffin.llm.arrays import find
 from tiffin.llm.tasks import expand_batches, stored, text_function
 from tiffin.llm.texts import Texts
 from tiffin.operators.keyed import look_up
+from tiffin.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -90,6 +91,7 @@ class LanguageModel:
         return bits
 
 
+@scratch_scope()
 def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModel:
     """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`.
 

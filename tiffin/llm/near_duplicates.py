@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import bounds_of
 from tiffin.llm.sketches import SKETCHED, parity_bitmaps, shingle_set, sketch_texts
-from tiffin.llm.tasks import expand_batches, stored, text_function
+from tiffin.llm.tasks import expand_batches, stored, stored_outcome, text_function
 from tiffin.llm.texts import Texts
 from tiffin.operators.components import connected_components
 from tiffin.operators.keyed import first_per_key, look_up
@@ -61,8 +61,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     one `doc_id` are one document that has the links of all its texts. A row without `doc_id` is
     linked with nothing, has no component and is kept. Other columns are ignored.
     """
-    sketched = _sketch(docs, similarity)
-    rows = _with_root(sketched.select("doc_id", "n_shingles"), _roots(docs, sketched, similarity))
+
+    def classify() -> DataFrame:
+        sketched = _sketch(docs, similarity)
+        roots = _roots(docs, sketched, similarity)
+        return _with_root(sketched.select("doc_id", "n_shingles"), roots)
+
+    rows = stored_outcome(docs.sparkSession, classify)
     kept = F.col("doc_id").eqNullSafe(F.col("root")).alias("kept")
     return rows.select("doc_id", "n_shingles", F.col("root").alias("component_id"), kept)
 
@@ -72,9 +77,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with one `doc_id`, only one with the greatest text stays.
     """
-    dropped = _roots(docs, _sketch(docs, similarity), similarity).select("doc_id")
-    identified = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    single = first_per_key(identified, ["doc_id"], [F.desc("row.text")])
+    dropped = near_duplicate_classes(docs, similarity).where(~F.col("kept")).select("doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = first_per_key(rows.dropna(subset="doc_id"), ["doc_id"], [F.desc("row.text")])
     kept = single.join(dropped, "doc_id", "left_anti").select("row.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 

@@ -82,15 +82,15 @@ def place_pieces(
         F.struct("*").alias("row"),
     )
     numbered = stored(numbered)
-    partial_pieces = numbered.where(F.col("length").between(1, capacity - 1)).drop("row")
-    pools, pool_count = _deal_pools(partial_pieces, evolution.pool_pieces)
-    places = stored(_places(pools.join(_best_packings(pools, pool_count, capacity, evolution), "pool")))
+    is_partial = F.zeroifnull("length").between(1, capacity - 1)
+    pools, pool_count = _deal_pools(numbered.where(is_partial).drop("row"), evolution.pool_pieces)
+    packings = _best_packings(pools, pool_count, capacity, evolution)
+    packed = numbered.where(is_partial).join(stored(_places(pools.join(packings, "pool"))), "item")
 
     is_full = F.col("length") == capacity
-    return numbered.join(places, "item", "left").select(
-        "row.*",
-        F.coalesce("sequence_id", F.when(is_full, F.col("item"))).alias("sequence_id"),
-        F.coalesce("offset", F.when(is_full, 0)).alias("offset"),
+    alone = [F.when(is_full, F.col("item")), F.when(is_full, 0)]
+    return packed.select("row.*", "sequence_id", "offset").union(
+        numbered.where(~is_partial).select("row.*", *alone)
     )
 
 

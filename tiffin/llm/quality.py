@@ -19,6 +19,7 @@ from tiffin.llm.arrays import GOLDEN, mix, owners
 from tiffin.llm.corpus import labels_of, sample_texts
 from tiffin.llm.tasks import expand_batches, text_function
 from tiffin.llm.texts import Texts, Words
+from tiffin.storage.scratch import scratch_scope
 
 THRESHOLD = 0.5
 
@@ -70,6 +71,7 @@ class QualityModel:
         return pa.array(self.vote(self.latent_vectors(texts)) * has_words)
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

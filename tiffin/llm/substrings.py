@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import bounds_of
 from tiffin.llm.passages import recurring_passages
-from tiffin.llm.tasks import batch_function, stored
+from tiffin.llm.tasks import batch_function, stored_outcome
 from tiffin.llm.texts import Texts, cuts
 from tiffin.operators.keyed import look_up
 
@@ -40,7 +40,9 @@ def remove_repeated_passages(
     neither loses words nor takes any.
     """
     listed = F.collect_set(F.struct("passage", "source_id")).alias("passages")
-    routed = stored(recurring_passages(docs, window).groupBy("doc_id").agg(listed))
+    routed = stored_outcome(
+        docs.sparkSession, lambda: recurring_passages(docs, window).groupBy("doc_id").agg(listed)
+    )
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     remove = batch_function(lambda *columns: _remove(*columns, automaton_bytes), _RESULT)
     result = remove("doc_id", "row.text", "passages").alias("result")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tiffin.llm.texts import SLICE_BYTES, SLICE_ROWS, Texts
 from tiffin.session import overridden
 from tiffin.shipping import ship_library
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import scratch_folder, scratch_scope
 
 BATCH_BYTES = 12 << 20
 
@@ -21,8 +21,16 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffles that made them."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+    return stored_outcome(rows.sparkSession, lambda: rows)
+
+
+def stored_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `stored`, for the result of several steps, whose own stored rows are then removed."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(), overridden(spark, _FREE_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -21,6 +21,7 @@ from tiffin.llm.arrays import bounds_of, find, is_run_start, mix, owners
 from tiffin.llm.corpus import labels_of, sample_texts
 from tiffin.llm.tasks import expand_batches, stored, text_function
 from tiffin.llm.texts import SLICE_ROWS, Texts
+from tiffin.storage.scratch import scratch_scope
 
 THRESHOLD = 0.7
 STEM_BYTES = range(4, 9)
@@ -48,6 +49,7 @@ class ToxicityModel:
         return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts))))
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
