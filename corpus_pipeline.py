@@ -8,6 +8,7 @@ each treats nulls, empty texts and repeated rows as its operator's docstring say
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tiffin.llm import packing, quality, toxicity
 from tiffin.llm.corpus import read_documents, training_labels
 from tiffin.llm.near_duplicates import drop_near_duplicates
 from tiffin.llm.substrings import remove_repeated_passages
+from tiffin.llm.tasks import stored_outcome
 from tiffin.llm.vocabulary import Vocabulary
 from tiffin.session import build_session
-from tiffin.storage.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to the Parquet files that the one before it wrote."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    for _, stage in STAGES:
+        docs = stored_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
