@@ -39,7 +39,7 @@ def formatted(spark, turns):
 def test_branches_equal_a_walk_from_every_leaf(spark, per_tree):
     draw, scores = random.Random(1), [None, 0.0, 1.0, 1.0, -2.0]
     messages = [
-        (tree, n, draw.choice([None, -1, *range(n), *range(n)]), "user", f"{n}", draw.choice(scores))
+        (tree, n, draw.choice([None, -1, *list(range(n)) * 2]), "user", f"{n}", draw.choice(scores))
         for tree in [None, *range(12)]
         for n in range(draw.randint(1, 25))
     ]
@@ -69,7 +69,7 @@ def test_template_and_loss_spans(spark):
 
 def test_any_roles_and_texts_read_back(spark):
     draw = random.Random(2)
-    parts = ["\\", "#", "###", "</turn>", "</", "turn>", "\n", ": ", ":", " ", *"BHECé", "### user: "]
+    parts = ["###", "</turn>", "</", "turn>", ": ", "### user: ", *"\\#\n: BHECé"]
     noise = lambda: "".join(draw.choices(parts, k=draw.randrange(7)))
     said = {
         conv_id: [(draw.choice(["assistant", noise()]), noise()) for _ in range(draw.randint(1, 4))]

@@ -81,7 +81,8 @@ def test_ties_and_empty_tables(spark):
 
 def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     model = fit(spark, TRAINING, max_nodes=300)
-    assert 0 < sum(len(level.grams) for tree in model.trees.values() for level in tree.levels) <= 300
+    levels = [level for tree in model.trees.values() for level in tree.levels]
+    assert 0 < sum(len(level.grams) for level in levels) <= 300
     bits = model.code_lengths(Texts.of(pa.array([b"kal", *(b"kal%c" % b for b in range(256))])))
     assert (2 ** (bits[0] - bits[1:])).sum(axis=0) == pytest.approx([1, 1])
 

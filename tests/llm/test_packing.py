@@ -6,7 +6,14 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, bag, documents, passes_through, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    bag,
+    documents,
+    passes_through,
+    prose,
+    with_clashing_columns,
+)
 from tiffin.llm import queries
 from tiffin.llm.genetic import Island
 from tiffin.llm.packing import Evolution, assemble_sequences, cut_into_pieces, place_pieces
@@ -44,12 +51,14 @@ def triples(count: int) -> list[int]:
 
 def place(spark, lengths, **options):
     rows = with_clashing_columns(spark.createDataFrame([(n,) for n in lengths], "length int"))
-    return place_pieces(rows.withColumn("offset", F.lit("old")), 100, Evolution(**options)).collect()
+    rows = rows.withColumn("offset", F.lit("old"))
+    return place_pieces(rows, 100, Evolution(**options)).collect()
 
 
 def test_odd_rows_are_cut_placed_and_assembled(spark, vocabulary, tokenizer, as_if_large):
     rows = [*enumerate(ODD_TEXTS), *[(100 + n, " a" * n) for n in (14, 15, 16, 31, 32)]]
-    rows += [(None, "no id"), *[(200, "twice")] * 2, *[(n, prose(n, n - 300)) for n in range(300, 360)]]
+    rows += [(None, "no id"), *[(200, "twice")] * 2]
+    rows += [(n, prose(n, n - 300)) for n in range(300, 360)]
     pieces = cut_into_pieces(documents(spark, [*rows, (400, prose(1, 9000))]), vocabulary, 16)
     placed = place_pieces(pieces, 16, Evolution(pool_pieces=20))
     found = placed.collect()

@@ -31,7 +31,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, remaining = docs.dtypes, set(texts)
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [toxic, [*junk, 501, 503], copies, [403]]):
+    removed = [toxic, [*junk, 501, 503], copies, [403]]
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, removed):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs, remaining = spark.read.parquet(f"{folder}/{name}"), remaining.difference(gone)
         rows = docs.collect()

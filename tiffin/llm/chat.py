@@ -37,8 +37,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     so_far = Window.partitionBy(*conversation).orderBy("turn")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.octet_length("head") + length + len(TURN_END)).over(so_far)
+    start = end - len(TURN_END) - length
     turn = F.struct(
-        F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length")).alias("span"),
+        F.struct(start.alias("start"), length.alias("length")).alias("span"),
         "is_trained",
         F.concat("head", "body", F.lit(TURN_END)).alias("text"),
     )

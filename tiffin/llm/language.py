@@ -1,9 +1,9 @@
 """Language identification by prediction by partial matching (PPM).
 
 See Cleary and Witten (1984), and Moffat (1990) for escape method C with exclusion. Each language
-has a tree of byte contexts with counts of the bytes that follow them. A byte is coded in the longest
-context that has seen it, after an escape from each longer one. The counts stay frozen while a text
-is coded, and the text goes to the language that codes it in the fewest bits.
+has a tree of byte contexts with counts of the bytes that follow them. A byte is coded in the
+longest context that has seen it, after an escape from each longer one. The counts stay frozen while
+a text is coded, and the text goes to the language that codes it in the fewest bits.
 
 A gram is a byte with its context, as an integer whose lowest eight bits are that byte.
 """
@@ -114,7 +114,7 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -
     trees = {}
     for language, own in kept.groupby("lang"):
         levels = (own[own["length"] == length] for length in range(order + 1))
-        trees[language] = ContextTree([(x["gram"].to_numpy(), x["seen"].to_numpy()) for x in levels])
+        trees[language] = ContextTree([level[["gram", "seen"]].to_numpy().T for level in levels])
     return LanguageModel(order, trees)
 
 

@@ -54,7 +54,8 @@ def cut_into_pieces(
     """
     end = np.array(end_id, bpe.ID_TYPE).tobytes()
     ids = F.col("ids")
-    docs = docs.select("doc_id", F.concat(bpe.encode(F.col("text"), vocabulary), F.lit(end)).alias("ids"))
+    ended = F.concat(bpe.encode(F.col("text"), vocabulary), F.lit(end))
+    docs = docs.select("doc_id", ended.alias("ids"))
     first_length = (bpe.id_count(ids) - 1) % capacity + 1
 
     def piece(stop):
@@ -95,7 +96,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `n_tokens`, its `ids`, and its `pieces` for attention masks."""
+    """One row per `sequence_id` with `n_tokens`, `ids`, and its `pieces` for attention masks."""
     described = ["offset", "length", "doc_id", "piece", "start"]
     in_order = F.sort_array(F.collect_list(F.struct(*described, "ids"))).alias("pieces")
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
@@ -108,7 +109,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _deal_pools(items: DataFrame, pool_pieces: int) -> tuple[DataFrame, int]:
-    """Each `pool` with its `items`: decks of bounded size are sorted by length and dealt in turn."""
+    """Each `pool` with its `items`, dealt in turn from bounded decks that are sorted by length."""
     count = max(items.count(), 1)
     decks = math.ceil(count / max(rows_per_task(items.sparkSession), pool_pieces))
     pools_per_deck = math.ceil(count / decks / pool_pieces)

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm import arrays
@@ -28,38 +28,42 @@ from tiffin.operators.keyed import look_up
 # Longer passages are cut into overlapping ones, which bounds the depth of an automaton.
 PASSAGE_WINDOWS = 256
 
-# `variant`, a hash of the text, tells apart rows that share a `doc_id`.
-_TEXT = ["doc_id", "variant"]
+TEXT_KEY = ["doc_id", "variant"]
 _SOURCE = ["source_id", "source_variant", "source_start", "windows"]
 _STRETCH = "doc_id long, variant long, start int, windows int, anchor long, content long"
 
 
+def text_key() -> list[Column]:
+    """`doc_id`, and a hash of the text as `variant`, which tells apart rows that share an id."""
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant")]
+
+
 def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Rows of `doc_id`, `source_id` and `passage`, its words joined by single spaces as binary.
+    """Rows of a `text_key`, `source_id` and `passage`, its words joined by spaces, as binary.
 
     The passage is cut from the document `source_id`, the first to hold it, and recurs in `doc_id`.
     Between them, a document's passages hold each of its windows that an earlier document has.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant"), "text")
+    texts = docs.select(*text_key(), "text")
     texts = texts.where(F.col("doc_id").isNotNull())
     stretches = stored(expand_batches(texts, partial(_stretches, window), _STRETCH))
     stretches = stored(_with_source(stored(_sharing_an_anchor(stretches))))
     is_repeat = F.col("doc_id") > F.col("source_id")
 
     originals = stretches.where(~is_repeat)
-    sources = stored(look_up(texts, originals.select(*_TEXT).distinct(), _TEXT).distinct())
+    sources = stored(look_up(texts, originals.select(*TEXT_KEY).distinct(), TEXT_KEY).distinct())
     contested = _with_spans(sources, _sharing_an_anchor(originals))
     windows = stored(expand_batches(contested, partial(_single_windows, window), _STRETCH))
 
     repeats = stretches.unionByName(_with_source(windows)).where(is_repeat)
     routes = stored(_joined_up(repeats))
-    wanted = routes.select(*_SOURCE).toDF(*_TEXT, "start", "windows")
+    wanted = routes.select(*_SOURCE).toDF(*TEXT_KEY, "start", "windows")
     passages = expand_batches(
         _with_spans(sources, wanted),
         partial(_cut_out, window),
         "source_id long, source_variant long, source_start int, windows int, passage binary",
     )
-    return look_up(routes, stored(passages), _SOURCE).select("doc_id", "source_id", "passage")
+    return look_up(routes, stored(passages), _SOURCE).select(*TEXT_KEY, "source_id", "passage")
 
 
 def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
 
 def _with_source(stretches: DataFrame) -> DataFrame:
     """Add where each stretch first occurs."""
-    place = F.struct(*(F.col(old).alias(new) for old, new in zip([*_TEXT, "start"], _SOURCE)))
+    place = F.struct(*(F.col(old).alias(new) for old, new in zip([*TEXT_KEY, "start"], _SOURCE)))
     key = ["anchor", "content"]
     first = stretches.groupBy(*key).agg(F.min(place).alias("first")).select(*key, "first.*")
     return look_up(stretches, first, key)
@@ -79,12 +83,12 @@ def _with_source(stretches: DataFrame) -> DataFrame:
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each text its distinct spans, whose number its own length bounds."""
     listed = F.collect_set(F.struct("start", "windows")).alias("spans")
-    return texts.join(spans.groupBy(*_TEXT).agg(listed), _TEXT)
+    return texts.join(spans.groupBy(*TEXT_KEY).agg(listed), TEXT_KEY)
 
 
 def _joined_up(repeats: DataFrame) -> DataFrame:
     """Join the repeats that follow one another in both their document and their source."""
-    alignment = [*_TEXT, "source_id", "source_variant", "shift"]
+    alignment = [*TEXT_KEY, "source_id", "source_variant", "shift"]
     repeats = repeats.withColumn("shift", F.col("start") - F.col("source_start")).distinct()
     so_far = F.sum("windows").over(Window.partitionBy(*alignment).orderBy("start"))
     skipped = F.col("start") + F.col("windows") - so_far
@@ -93,7 +97,7 @@ def _joined_up(repeats: DataFrame) -> DataFrame:
         .groupBy(*alignment, "skipped", F.floor(F.col("source_start") / PASSAGE_WINDOWS))
         .agg(F.min("source_start").alias("source_start"), F.sum("windows").alias("windows"))
         .withColumn("windows", F.col("windows").cast("int"))
-        .select("doc_id", *_SOURCE)
+        .select(*TEXT_KEY, *_SOURCE)
     )
 
 
@@ -117,7 +121,7 @@ def _stretches(window: int, batch: pa.RecordBatch) -> Iterator[list]:
         opens = arrays.places(arrays.run_lengths(opens)) % PASSAGE_WINDOWS == 0
         lengths = arrays.run_lengths(opens)
         contents = arrays.hash_runs(hashes[at], lengths).view(np.int64)
-        keys = batch.select(_TEXT).take(first_row + rows[opens]).columns
+        keys = batch.select(TEXT_KEY).take(first_row + rows[opens]).columns
         yield [*keys, starts[opens], lengths, anchors[at[opens]], contents]
 
 
@@ -135,7 +139,7 @@ def _single_windows(window: int, batch: pa.RecordBatch) -> Iterator[list]:
         rows, starts, counts = _spans(batch[first_row:end_row])
         rows, starts = np.repeat(rows, counts), np.repeat(starts, counts) + arrays.places(counts)
         at = first_words[rows] + starts
-        keys = batch.select(_TEXT).take(first_row + rows).columns
+        keys = batch.select(TEXT_KEY).take(first_row + rows).columns
         yield [*keys, starts, np.ones_like(starts), anchors[at], hashes[at].view(np.int64)]
 
 
@@ -147,6 +151,7 @@ def _cut_out(window: int, batch: pa.RecordBatch) -> Iterator[list]:
         ends = starts + counts + window - 1
         for first, end in cuts(arrays.bounds_of(counts)):
             own = slice(first, end)
-            passages = [b" ".join(words[r][a:b]) for r, a, b in zip(rows[own], starts[own], ends[own])]
-            keys = batch.select(_TEXT).take(first_row + rows[own]).columns
+            spans = zip(rows[own], starts[own], ends[own])
+            passages = [b" ".join(words[row][start:stop]) for row, start, stop in spans]
+            keys = batch.select(TEXT_KEY).take(first_row + rows[own]).columns
             yield [*keys, starts[own], counts[own], passages]

@@ -82,7 +82,8 @@ def fit_quality(
     """Learn from the whole texts of at most `max_examples` documents with a `label` of 0 or 1.
 
     That bounds the broadcast model, too. Terms are weighted by their rarity in all of `docs`. A
-    document with several labels has their mean, and null labels are ignored.
+    document with several labels has their mean and is one example, however often its row repeats.
+    Null ids and labels are ignored, and other columns are not read.
     """
     rarity = _inverse_document_frequencies(docs)
     sample = sample_texts(docs, labels_of(docs, labels), max_examples, "quality")
@@ -126,7 +127,8 @@ def term_vectors(texts: Texts) -> np.ndarray:
 def _shapes(words: Words) -> np.ndarray:
     """A hash of the kinds of each word's first and last byte and of its rough length."""
     first, last = _BYTE_KINDS[words.data[words.starts]], _BYTE_KINDS[words.data[words.ends - 1]]
-    return mix((_bit_lengths(words.ends - words.starts).astype(np.uint64) * 256 + first) * 256 + last)
+    length = _bit_lengths(words.ends - words.starts).astype(np.uint64)
+    return mix((length * 256 + first) * 256 + last)
 
 
 def _previous(hashes: np.ndarray, words: Words) -> np.ndarray:
@@ -164,12 +166,13 @@ def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
 
 
 def _count_documents(batch: pa.RecordBatch) -> Iterator[list]:
-    counts = sum((term_vectors(texts) > 0).sum(axis=0) for texts in Texts.of(batch["text"]).slices())
+    counts = sum((term_vectors(part) > 0).sum(axis=0) for part in Texts.of(batch["text"]).slices())
     yield [np.arange(_TERMS), counts, np.full(_TERMS, len(batch))]
 
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    counts = expand_batches(docs.select("text"), _count_documents, "term int, having long, all long")
+    schema = "term int, having long, all long"
+    counts = expand_batches(docs.select("text"), _count_documents, schema)
     rarity = 1 + F.log((1 + F.sum("all")) / (1 + F.sum("having")))
     by_term = dict(counts.groupBy("term").agg(rarity).collect())
     return np.array([by_term.get(term, 1) for term in range(_TERMS)], np.float32)

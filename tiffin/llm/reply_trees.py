@@ -24,7 +24,7 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.coalesce("text", F.lit(""))]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
+    numbered = turns.select("conv_id", number, "role", "text").toDF(*_MESSAGE, "role", "text")
     return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import bounds_of
-from tiffin.llm.passages import recurring_passages
+from tiffin.llm.passages import TEXT_KEY, recurring_passages, text_key
 from tiffin.llm.tasks import batch_function, stored_outcome
 from tiffin.llm.texts import Texts, cuts
 from tiffin.operators.keyed import look_up
@@ -41,12 +41,12 @@ def remove_repeated_passages(
     """
     listed = F.collect_set(F.struct("passage", "source_id")).alias("passages")
     routed = stored_outcome(
-        docs.sparkSession, lambda: recurring_passages(docs, window).groupBy("doc_id").agg(listed)
+        docs.sparkSession, lambda: recurring_passages(docs, window).groupBy(*TEXT_KEY).agg(listed)
     )
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    rows = docs.select(*text_key(), F.struct("*").alias("row"))
     remove = batch_function(lambda *columns: _remove(*columns, automaton_bytes), _RESULT)
     result = remove("doc_id", "row.text", "passages").alias("result")
-    rows = look_up(rows, routed, ["doc_id"], "left").select("row", result)
+    rows = look_up(rows, routed, TEXT_KEY, "left").select("row", result)
     text = F.when(F.col("result.n_removed") > 0, F.col("result.text").cast("string"))
     row = F.col("row").withField("text", F.coalesce(text, "row.text"))
     for name in ("n_words", "n_removed"):

@@ -60,10 +60,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `label` is 1, against documents drawn regardless of label.
 
-    The fit reads the whole texts of at most `max_positives` and `max_unlabelled` of these, and keeps
-    at most `max_terms` terms. `prior` is the toxic share of the corpus, by default that of the
-    labelled documents; labels of 0 serve nothing else. A document labelled both ways goes by its
-    majority. Without toxic examples, the model scores everything 0.
+    The fit reads the whole texts of at most `max_positives` and `max_unlabelled` of these, and
+    keeps at most `max_terms` terms. `prior` is the toxic share of the corpus, by default that of
+    the labelled documents; labels of 0 serve nothing else. Repeated rows count once, null ids and
+    labels are ignored, and a document labelled both ways goes by its majority, toxic on a tie.
+    Other columns are not read. Without toxic examples, the model scores everything 0.
     """
     labels = labels_of(docs, labels)
     confirmed = labels.where(F.col("label") >= 0.5).select("doc_id")
