@@ -173,7 +173,7 @@ def test_a_second_database_and_a_recreated_table_get_the_whole_mart(settled, dat
 def test_a_failed_write_leaves_no_side_table(settled, database, monkeypatch):
     create, failing = Database.create, F.raise_error("lost connection").cast("int")
     monkeypatch.setattr(
-        Database, "create", lambda db, to, rows: create(db, to, rows.withColumn("is_present", failing))
+        Database, "create", lambda db, to, rows: create(db, to, rows.withColumn("lost", failing))
     )
     create_report_table(settled, database, "report")
     with pytest.raises(Exception, match="lost connection"):
@@ -197,7 +197,7 @@ def test_a_database_s_identity_ignores_its_credentials(spark, url):
     assert identity("a", "old") == identity("a", "new") != identity("b", "new")
 
 
-def test_stage_live_takes_a_collection_from_its_connector(warehouse, database, sources_of, tmp_path):
+def test_stage_live_takes_a_collection_from_a_connector(warehouse, database, sources_of, tmp_path):
     sources = sources_of(user_docs=[("u", "{}", NOON)])
     for table in ["restaurant_docs", "user_docs", "bonus_outbox", *PULLED_COLUMNS]:
         database.create(table, sources.table(table))

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,8 +181,8 @@ def test_refresh_goes_on_after_compacted_folders_are_removed(spark, tmp_path, so
         refresh_warehouse(warehouse, sources.up_to(orders=january(day)))
     removable = compact_warehouse(warehouse)
     assert any("dm_orders" in folder for folder in removable)
-    for folder in removable:
-        shutil.rmtree(folder)
+    for path in map(Path, removable):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
 
     refresh_warehouse(warehouse, sources, changed_only=True)
     totals = warehouse.marts.settlement.read().select(F.day("settlement_date"), "orders_total_sum")
@@ -224,7 +225,8 @@ def test_the_restart_drill_fails_if_nothing_stops_the_run(spark, sources_of, mon
 
 def test_compaction_changes_no_total_and_leaves_no_replaced_row(spark, odd_dir):
     rows = run_queries.warehouse_compaction(spark, odd_dir).collect()
-    assert_same_rows([row[:3] for row in rows], run_sql(odd_dir, DEFINITIONS["warehouse_restart"])[1])
+    _, totals = run_sql(odd_dir, DEFINITIONS["warehouse_restart"])
+    assert_same_rows([row[:3] for row in rows], totals)
     assert all(row.stored_rows == row.row_count for row in rows)
     assert all(1 <= row.files_after <= row.files_before for row in rows)
     assert any(row.files_after < row.files_before for row in rows)

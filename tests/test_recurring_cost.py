@@ -40,9 +40,11 @@ def history(days: int) -> dict[str, list[tuple]]:
     for age in range(days, 0, -1):
         day = TODAY - timedelta(days=age)
         for shop in range(20):
-            tables["restaurant_docs"].append((f"r{shop}", restaurant("R", **{f"p{shop}": age}), day))
+            menu = restaurant("R", **{f"p{shop}": age})
+            tables["restaurant_docs"].append((f"r{shop}", menu, day))
         for number in range(ORDERS_PER_DAY):
-            key, when, shop = scattered(age, number), day + timedelta(minutes=number + 1), number % 20
+            key, shop = scattered(age, number), number % 20
+            when = day + timedelta(minutes=number + 1)
             event_id = len(tables["bonus_outbox"]) + 1
             tables["user_docs"].append((key, json.dumps({"login": key}), when))
             tables["order_docs"].append((key, order(f"r{shop}", when, user=key), when))

@@ -65,11 +65,13 @@ def test_document_quarantine(expect):
         ("users", "d", jan(1), '{"a":1}', "lost_tie", 1),
         ("users", "d", jan(1), "{~", "unreadable", 1),
     ]
-    expect("document_quarantine", rejected, user_docs=[*feed, ("e", "{}", TIME_FLOOR + MICROSECOND)])
+    feed += [("e", "{}", TIME_FLOOR + MICROSECOND)]
+    expect("document_quarantine", rejected, user_docs=feed)
 
 
 def test_payment_quarantine(expect):
-    lines = [line(None, cost=None), line(price="x"), line(paid=-1), line(cost=1.01), line(cost=1.011)]
+    lines = [line(None, cost=None), line(price="x"), line(paid=-1)]
+    lines += [line(cost=1.01), line(cost=1.011)]
     outbox = [transaction(1, None, None), (2, jan(1), "bonus_transaction", "{")]
     outbox += [transaction(3, jan(1), None), transaction(4, jan(1), None, *lines)]
     outbox += [transaction(5, jan(1), "o", *lines)] * 2 + [transaction(0, None, None)]
@@ -183,12 +185,13 @@ def test_menu_changes(expect):
 def test_product_price_periods(expect):
     feed = menus(("A", 1), ("B", 1), None, ("A", 1), ("A", None), ("A", None))
     periods = [(jan(1), jan(3), 1, 2), (jan(4), jan(5), 1, 1), (jan(5), OPEN_END, None, 2)]
-    expect("product_price_periods", [("r", "p", *period) for period in periods], restaurant_docs=feed)
+    expect("product_price_periods", [("r", "p", *own) for own in periods], restaurant_docs=feed)
 
 
 def test_daily_menu_snapshot(expect):
     opened, emptied = datetime(2024, 2, 26) + MICROSECOND, datetime(2024, 2, 29)
-    feed = [("r", restaurant("Full", a=1, b=3, c=None), opened), ("r", restaurant("Empty"), emptied)]
+    feed = [("r", restaurant("Full", a=1, b=3, c=None), opened)]
+    feed += [("r", restaurant("Empty"), emptied)]
     days = [("r", date(2024, 2, n), opened, "Full", 3, 1, 3) for n in (27, 28)]
     days += [("r", emptied.date(), emptied, "Empty", 0, None, None)]
     expect("daily_menu_snapshot", days, restaurant_docs=feed)
@@ -208,7 +211,8 @@ def test_order_status_transitions(expect):
 
 
 def test_stream_order_lifecycle(expect):
-    feed = states("on_time", h0="OPEN", h2="CANCELLED", h5=None) + states("slow", h0="OPEN", h3="CLOSED")
+    feed = states("on_time", h0="OPEN", h2="CANCELLED", h5=None)
+    feed += states("slow", h0="OPEN", h3="CLOSED")
     feed += states("stuck", h2="closed") * 2 + states("running", h3="OPEN")
     orders = [
         ("on_time", jan(1, 0), jan(1, 2), 3, None),
@@ -263,7 +267,8 @@ def test_bonus_account_links(expect):
 
 def test_user_spend_ranks(expect):
     thresholds = {1: None, 2: Decimal(1), 3: Decimal(10), 4: Decimal(10)}
-    ranked = [("a", 1, jan(2), 10, 3, "rank 3", 3), ("b", 1, jan(2), Decimal("9.99"), 2, "rank 2", 2)]
+    ranked = [("a", 1, jan(2), 10, 3, "rank 3", 3)]
+    ranked += [("b", 1, jan(2), Decimal("9.99"), 2, "rank 2", 2)]
     expect(
         "user_spend_ranks",
         [*ranked, ("c", 0, None, 0, None, None, None)],
@@ -286,7 +291,8 @@ def test_bonus_balance_ledger(expect):
 
 def test_user_cohort_retention(expect):
     monday = jan(1, 0)
-    placed = [("a", monday - HOUR), ("b", monday - HOUR), ("a", monday), ("a", jan(7)), ("c", monday)]
+    placed = [("a", monday - HOUR), ("b", monday - HOUR)]
+    placed += [("a", monday), ("a", jan(7)), ("c", monday)]
     feed = [(f"o{n}", order("r", when, user=user), when) for n, (user, when) in enumerate(placed)]
     before = date(2023, 12, 25)
     weeks = [(before, 0, 2, 2, 2, 1.0), (before, 1, 2, 1, 2, 0.5), (day(1), 0, 1, 1, 1, 1.0)]
@@ -297,7 +303,8 @@ def test_feed_delivery_stats(expect):
     feed = [(f"u{n}", "", jan(1, 0, 14)) for n in range(1000)]
     feed += [(f"u{n}", "", jan(1, 0, 15)) for n in range(1001)]
     feed += [("u0", "a", jan(2)), ("u0", "b", jan(2)), ("v", "a", jan(2)), ("v", None, jan(2))]
-    days = [("users", day(1), 2001, 2001, 1001, 1001, 0, 1001, 1), ("users", day(2), 4, 2, 2, 1, 1, 2, 0)]
+    days = [("users", day(1), 2001, 2001, 1001, 1001, 0, 1001, 1)]
+    days += [("users", day(2), 4, 2, 2, 1, 1, 2, 0)]
     expect("feed_delivery_stats", days, user_docs=[*feed, ("w", "", TIME_FLOOR)])
 
 

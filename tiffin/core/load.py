@@ -164,7 +164,7 @@ class CoreLoad:
 
     @contextmanager
     def _arrivals(self, mark_key: str) -> Iterator[tuple[int, DataFrame | None]]:
-        """The version of its feed that a load has seen, and the rows since, if the feed can tell."""
+        """The version of its feed that a load has seen and the rows since, if the feed can tell."""
         yield 0, None
 
     def _due_rows(
@@ -208,7 +208,8 @@ class StagedCoreLoad(CoreLoad):
         is_behind = F.col("update_ts") <= times.literal(mark)
         if late := BatchKeys(arrivals.where(is_behind), "object_id", "update_ts"):
             # The later states of these documents decide what a late row still changes.
-            again = late.match(log.read(since=late.least("update_ts")).where(is_behind), "object_id")
+            recent = log.read(since=late.least("update_ts"))
+            again = late.match(recent.where(is_behind), "object_id")
             rows = again if rows is None else rows.union(again)
         return batch, rows
 

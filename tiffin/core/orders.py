@@ -60,7 +60,8 @@ def _place(core: Core, states: DataFrame) -> None:
     latest_first = [F.desc("update_ts"), "precedence"]
     orders = first_per_key(gather_if_trivial(states), ["order_key"], latest_first)
     restaurants = keys.narrow(core.restaurants.read(), "restaurant_id")
-    users = keys.narrow(core.users.read(), "user_id").select("user_id", F.col("id").alias("user_sk"))
+    users = core.users.read().select("user_id", F.col("id").alias("user_sk"))
+    users = keys.narrow(users, "user_id")
     placed = dimensions.with_restaurant(orders, restaurants, "id")
     is_held = F.col("restaurant_sk").isNull()
     linked, held_count = materialize_counted(

@@ -4,7 +4,8 @@ SELECT
     order_key, o.restaurant_id, o.order_ts, o.order_status,
     earlier.restaurant_from AS old_restaurant_from, later.restaurant_from AS new_restaurant_from,
     CASE
-        WHEN old_restaurant_from IS NULL THEN if(new_restaurant_from IS NULL, 'still_held', 'released')
+        WHEN old_restaurant_from IS NULL
+        THEN if(new_restaurant_from IS NULL, 'still_held', 'released')
         ELSE if(new_restaurant_from IS NULL, 'withdrawn', 'moved')
     END AS outcome
 FROM order_versions o

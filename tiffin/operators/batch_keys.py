@@ -86,10 +86,9 @@ class BatchKeys:
             prefixes = [F.substring(column, 1, length) for length in _PREFIX_LENGTHS]
             counts = self.batch.agg(*map(F.approx_count_distinct, prefixes)).first()
             group = [prefix for prefix, count in zip(prefixes, counts) if count <= _MOST_RANGES][-1]
-        return [
-            "{key} IS NULL" if low is None else f"{{key}} BETWEEN {_literal(low)} AND {_literal(high)}"
-            for _, low, high in self.batch.groupBy(group).agg(F.min(column), F.max(column)).collect()
-        ]
+        ranges = self.batch.groupBy(group).agg(F.min(column), F.max(column)).collect()
+        between = lambda low, high: f"{{key}} BETWEEN {_literal(low)} AND {_literal(high)}"
+        return ["{key} IS NULL" if low is None else between(low, high) for _, low, high in ranges]
 
 
 def _literal(value: str | date | int) -> str:

@@ -32,7 +32,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
         return left.join(right, key)
 
     spark = left.sparkSession
-    tasks = min(math.ceil(pairs / rows_per_task(spark)), math.ceil(pairs / TILE_SIDE**2), _MOST_TASKS)
+    tasks = min(math.ceil(pairs / max(rows_per_task(spark), TILE_SIDE**2)), _MOST_TASKS)
     tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tile = [*key, "_left", "_right"]
 

@@ -55,7 +55,7 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataF
 
 
 def warehouse_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compact a warehouse after two runs; returns each table's totals and what it has in storage."""
+    """Compact a warehouse after two runs; returns each table's totals, stored rows and files."""
     warehouse = _refreshed_twice(spark, source_dir)
     files_before = {t.name: len(t.stored_rows().inputFiles()) for t in _main_tables(warehouse)}
     compact_warehouse(warehouse)

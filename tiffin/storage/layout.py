@@ -54,7 +54,7 @@ class Layout:
         return may_be_recent & (F.col(self.time_column) >= times.literal(time))
 
     def write_options(self, spark: SparkSession) -> dict[str, object]:
-        """Parquet options. A lookup reads a whole row group, so those of indexed tables are small."""
+        """Parquet options. A lookup reads whole row groups, so an indexed table's are small."""
         if not self.indexed:
             return {}
         rows = int(spark.conf.get(ROWS_PER_GROUP_SETTING, str(DEFAULT_ROWS_PER_GROUP)))

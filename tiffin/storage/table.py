@@ -72,12 +72,12 @@ class Table:
         return max((load.number for load in self._loads()), default=0)
 
     def read(self, version: int | None = None, since: datetime | None = None) -> DataFrame:
-        """The current rows, or those at `version`; with `since`, from that time of the layout on."""
+        """The current rows, or those at `version`; `since` bounds the layout's time column."""
         rows = self._content(self._live_loads(version))
         return self._declared(rows if since is None else rows.where(self.layout.since(since)))
 
     def changes_since(self, version: int, with_deleted_flag: bool = False) -> DataFrame:
-        """Every row inserted, updated or `deleted` after `version`; a key may come several times."""
+        """Every row inserted, updated or `deleted` after `version`; keys may repeat."""
         later = [load for load in self._loads() if load.number > version and load.kind != SNAPSHOT]
         rows = self._scan(later if version else self._live_loads())
         return self._declared(rows, *["_deleted deleted"] * with_deleted_flag)
@@ -159,7 +159,7 @@ class Table:
         return self._declared(self._scan(self._live_loads()))
 
     def obsolete_paths(self, version: int | None = None) -> list[str]:
-        """Folders and files not needed from `version` on, or from now on; the owner may remove them."""
+        """What is not needed from `version` on, or from now on; the owner may remove it."""
         live = self._live_loads(version)
         oldest = live[0].number if live else 0
         present = set(files.list_names(self.spark, self.path))
@@ -263,7 +263,8 @@ class Table:
     ) -> tuple[files.NewFolder, int]:
         """Write rows into a new folder that no reader sees yet, and count them."""
         folder, observation = files.NewFolder(self.spark, self.path, name), Observation()
-        rows = self.layout.arrange(rows, file_count).observe(observation, F.count("*").alias("rows"))
+        rows = self.layout.arrange(rows, file_count)
+        rows = rows.observe(observation, F.count("*").alias("rows"))
         writer = rows.write.mode("append").options(**self.layout.write_options(self.spark))
         writer.partitionBy(*self.layout.subfolders).parquet(folder.path)
         return folder, observation.get["rows"]

@@ -92,7 +92,8 @@ class SettlementStream(JobState):
             return
         is_near = keys.admit("restaurant_id") & keys.admit("settlement_date")
 
-        staying = without(matching(before.where(is_near), groups, REPORT_KEY), orders, ["object_id"])
+        grouped = matching(before.where(is_near), groups, REPORT_KEY)
+        staying = without(grouped, orders, ["object_id"])
         members = materialize(staying.union(settled).drop("object_value"))
         events = self.payments.read().unionByName(paid)
         events = BatchKeys(members, "object_id").match(events, "object_id").distinct()

@@ -47,7 +47,7 @@ class JobState(Layer):
 
 
 def standing_after(table: Table, arrivals: DataFrame, within: Column) -> DataFrame:
-    """For the keys of `arrivals`, which meet `within`: the most recent arriving or stored document."""
+    """The most recent arriving or stored document for each arriving key; all meet `within`."""
     arrivals = arrivals.select(*table.schema.names)
     rivals = matching(table.read().where(within), arrivals, table.key)
     return first_per_key(arrivals.union(rivals), table.key, [F.desc(name) for name in RECENCY])
