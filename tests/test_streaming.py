@@ -110,7 +110,7 @@ def test_job_compacts_its_tables_between_batches(warehouse, deliver, monkeypatch
     for day in (1, 3, 2):
         deliver("stage-users", user_docs=[("u", f"day {day}", january(day))])
     staged = warehouse.staging.documents["users"]
-    assert len(staged.obsolete_folders()) == 2
+    assert len(staged.obsolete_paths()) == 2
     assert_same_rows(staged.read(), [("u", "day 3", january(3))])
     assert warehouse.staging.feed("users").count() == 3
 
