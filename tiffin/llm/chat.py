@@ -25,9 +25,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     trained role. Null roles and texts count as empty, and texts are never shortened. A conversation
     is one value, so like any Spark string it must be under 2 GB. Other columns are ignored.
     """
-    conversation = ["tree_id", "branch", "branch_score"]
+    conversation = ["tree_id", "branch"]
     turns = turns.select(
         *conversation,
+        "branch_score",
         "turn",
         F.col("role").eqNullSafe(trained_role).alias("is_trained"),
         F.concat(F.lit(TURN_START), _escape("role", ROLE_ESCAPES), F.lit(ROLE_END)).alias("head"),
@@ -44,8 +45,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.concat("head", "body", F.lit(TURN_END)).alias("text"),
     )
     listed = turns.withColumn("turn", turn).groupBy(*conversation)
-    return listed.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
+    score = F.first("branch_score").alias("branch_score")
+    return listed.agg(score, F.sort_array(F.collect_list("turn")).alias("turns")).select(
         *conversation,
+        "branch_score",
         F.array_join("turns.text", "").alias("text"),
         F.filter("turns", lambda turn: turn["is_trained"])["span"].alias("loss_spans"),
     )

@@ -8,7 +8,7 @@ each time, so a depth of d takes about 2 log2(d) joins, and only ids and scores
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.tasks import stored
+from tiffin.llm.tasks import stored, stored_outcome
 from tiffin.operators.keyed import first_per_key, top_per_key, with_other
 from tiffin.storage.scratch import materialize_counted
 
@@ -43,8 +43,14 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     messages = messages.select(*_MESSAGE, "parent_id", "role", "text", score)
     order = [F.desc("score"), "parent_id", "role", "text"]
     messages = stored(first_per_key(messages.dropna(subset="message_id"), _MESSAGE, order))
-    *ladders, climbed = _climb(messages)
+    paths = stored_outcome(messages.sparkSession, lambda: _best_paths(messages, per_tree))
+    said = with_other(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE, "inner")
+    return said.select(*paths.columns, "other.role", "other.text")
+
 
+def _best_paths(messages: DataFrame, per_tree: int) -> DataFrame:
+    """Rank the leaves, then add their ancestors by ever shorter jumps."""
+    *ladders, climbed = _climb(messages)
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = with_other(climbed.where(F.col("ancestor").isNull()), answered, _MESSAGE, "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("steps"))
@@ -57,8 +63,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         above = with_other(paths, rungs, _MESSAGE, "inner")
         turn = F.col("turn") - F.col("other.steps")
         paths = stored(paths.union(above.select(*_BRANCH, turn, "other.ancestor")))
-    said = with_other(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE, "inner")
-    return said.select(*paths.columns, "other.role", "other.text")
+    return paths
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
