@@ -7,6 +7,7 @@ vectors are broadcast, every document's cosine with each of them is computed exa
 block, and the nearest vote with their labels, weighted by that cosine. Scoring needs no shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -87,13 +88,11 @@ def fit_quality(
     """
     rarity = _inverse_document_frequencies(docs)
     sample = sample_texts(docs, labels_of(docs, labels), max_examples, "quality")
-    packed = text_function(lambda texts: pa.array(map(bytes, term_vectors(texts))), "binary")
-    table = sample.select("doc_id", "label", packed("text").alias("terms")).toArrow()
-    table = table.sort_by("doc_id")
-    terms = Texts.of(table["terms"].combine_chunks()).data.view(np.float32).reshape(-1, _TERMS)
-    projection = rarity[:, None] * _leading_directions(_unit_rows(terms * rarity), dimensions)
-    examples = _unit_rows(np.einsum("et,td->ed", terms, projection))
-    return QualityModel(projection, examples, table["label"].to_numpy(), neighbours)
+    terms, votes = _collect_examples(sample)
+    terms *= rarity
+    directions = _leading_directions(_unit_rows(terms), dimensions)
+    examples = _unit_rows(np.einsum("et,td->ed", terms, directions))
+    return QualityModel(rarity[:, None] * directions, examples, votes, neighbours)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -124,6 +123,17 @@ def term_vectors(texts: Texts) -> np.ndarray:
     return np.sqrt(np.hstack([part.reshape(len(texts), -1) for part in counts]), dtype=np.float32)
 
 
+def _collect_examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's term vectors and labels in order of id. Being sparse, they travel compressed."""
+    compress = lambda texts: pa.array([zlib.compress(row, 1) for row in term_vectors(texts)])
+    packed = text_function(compress, "binary")("text")
+    rows = sorted(sample.select("doc_id", "label", packed).collect())
+    terms = np.empty((len(rows), _TERMS), np.float32)
+    for vector, (*_, compressed) in zip(terms, rows):
+        vector[:] = np.frombuffer(zlib.decompress(compressed), np.float32)
+    return terms, np.array([row["label"] for row in rows])
+
+
 def _shapes(words: Words) -> np.ndarray:
     """A hash of the kinds of each word's first and last byte and of its rough length."""
     first, last = _BYTE_KINDS[words.data[words.starts]], _BYTE_KINDS[words.data[words.ends - 1]]
