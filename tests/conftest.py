@@ -14,6 +14,7 @@ from tiffin.storage.warehouse import Warehouse
 AS_IF_LARGE = {
     "spark.tiffin.rowsPerTask": 5,
     "spark.tiffin.intervalsPerRow": 3,
+    "spark.tiffin.listedRows": 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -58,6 +58,7 @@ def test_sample_tables(spark, sample_dir, name):
         "order_status_transitions",
         "order_serial_ids",
         "late_outbox_events",
+        "warehouse_incremental_refresh",
     ],
 )
 def test_hot_key_paths(spark, odd_dir, as_if_large, name):

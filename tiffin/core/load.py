@@ -46,7 +46,7 @@ def accept_documents(core: Core, collection: str, rows: DataFrame) -> DataFrame:
 
 
 def _among(table: Table, batch: DataFrame, column: str) -> Column | None:
-    return BatchKeys(batch, column).admit(column) if table.version() else None
+    return BatchKeys(batch, column).admit_in(table.read(), column) if table.version() else None
 
 
 class CoreLoad:

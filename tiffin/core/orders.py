@@ -77,7 +77,7 @@ def _place(core: Core, states: DataFrame) -> None:
 
     # An order enters its new table before it leaves the old one, so a stop never loses it.
     had_pending, withdrawn = core.pending_orders.version() > 0, None
-    in_batch = keys.admit("order_key") if had_pending or core.orders.version() else F.lit(True)
+    in_batch = keys.admit_in(core.orders.read(), "order_key")
     if held_count:
         core.pending_orders.merge(dimensions.with_hold_reason(held, restaurants), within=in_batch)
         withdrawn = matching(core.orders.read().where(in_batch), held, ["order_key"])

@@ -53,20 +53,20 @@ class BatchKeys:
             self._conditions[column] = " OR ".join(terms) or "false"
         return F.expr(self._conditions[column].format(key=f"`{stored_column or column}`"))
 
+    def admit_in(self, stored: DataFrame, column: str) -> Column:
+        """Like `admit`, but no ranges are worked out for rows that are quicker to scan."""
+        return F.lit(True) if self._listed is None and is_small(stored) else self.admit(column)
+
     def narrow(self, stored: DataFrame, column: str) -> DataFrame:
         """At least the stored rows that have one of the batch's values."""
-        admitted = self._admitted(stored, column)
+        admitted = stored.where(self.admit_in(stored, column))
         return narrowed_to(admitted, self.batch, [column]) if self._listed is None else admitted
 
     def match(self, stored: DataFrame, column: str) -> DataFrame:
         """Exactly the stored rows that have one of the batch's values."""
-        admitted = self._admitted(stored, column)
+        admitted = stored.where(self.admit_in(stored, column))
         return matching(admitted, self.batch, [column]) if self._listed is None else admitted
 
-    def _admitted(self, stored: DataFrame, column: str) -> DataFrame:
-        is_worthwhile = self._listed is not None or not is_small(stored)
-        return stored.where(self.admit(column)) if is_worthwhile else stored
-
     def _values(self, column: str) -> set:
         return {row[column] for row in self._listed}
 
@@ -84,7 +84,7 @@ class BatchKeys:
         group = F.isnull(column)
         if dict(self.batch.dtypes)[column] == "string":
             prefixes = [F.substring(column, 1, length) for length in _PREFIX_LENGTHS]
-            counts = self.batch.agg(*map(F.approx_count_distinct, prefixes)).first()
+            counts = self.batch.agg(*(F.approx_count_distinct(p, 0.2) for p in prefixes)).first()
             group = [prefix for prefix, count in zip(prefixes, counts) if count <= _MOST_RANGES][-1]
         ranges = self.batch.groupBy(group).agg(F.min(column), F.max(column)).collect()
         between = lambda low, high: f"{{key}} BETWEEN {_literal(low)} AND {_literal(high)}"

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     **STATE_SETTINGS,
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",

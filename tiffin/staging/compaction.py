@@ -12,7 +12,7 @@ from tiffin.storage.warehouse import Staging
 
 def event_archive(staging: Staging) -> Table:
     """The compacted events, stored in one folder per day."""
-    ddl, by_day = f"{OUTBOX}, event_day string", Layout(day_column="event_day")
+    ddl, by_day = f"{OUTBOX}, event_day string", Layout(day_column="event_day", large_days=True)
     return staging.table("bonussystem_events_by_day", ddl, "id", layout=by_day)
 
 

@@ -23,13 +23,15 @@ _BLOOM_BYTES_PER_ROW = 8
 class Layout:
     """Files are sorted by `sorted_by`, and each row group has Bloom filters of `indexed` columns.
 
-    `time_column` lets a read skip the rows before a time. `day_column` gives each day a subfolder.
+    `time_column` lets a read skip the rows before a time. `day_column` gives each day a subfolder,
+    which one task writes unless the table has `large_days`.
     """
 
     sorted_by: tuple[str, ...] = ()
     indexed: tuple[str, ...] = ()
     time_column: str | None = None
     day_column: str | None = None
+    large_days: bool = False
 
     @property
     def subfolders(self) -> list[str]:
@@ -41,8 +43,11 @@ class Layout:
         order = [F.expr(term) for term in (*self.subfolders, *self.sorted_by)]
         if files:
             rows = rows.repartitionByRange(files, *order) if order else rows.repartition(files)
-        elif self.day_column:
+        elif self.large_days:
             rows = cluster_for_writing(rows, self.day_column)
+        elif self.day_column:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, self.day_column)
         if self.time_column:
             rows = rows.withColumn(MICROS, times.epoch_micros(F.col(self.time_column)))
         return rows.sortWithinPartitions(*order) if order else rows
