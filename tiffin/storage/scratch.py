@@ -61,12 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read twice: materialized, unless they are a plain scan already."""
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether rows come from a stored table by projections and filters alone."""
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+    return plan.nodeName() == "LogicalRelation"
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read twice: materialized, unless they are a plain scan already."""
+    return rows if is_plain_scan(rows) else materialize(rows)
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
