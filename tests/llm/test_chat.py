@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, defined_rows, with_clashing_columns
 from tiffin.llm import chat, queries
+from tiffin.llm.chat_digests import digest_conversations
 from tiffin.llm.reply_trees import as_reply_chains, best_branches
 
 # All chat turns in this file are made up for the tests.
@@ -30,9 +32,10 @@ def brute_force(messages, per_tree):
             yield from ((tree, branch, turn, message[4]) for turn, message in enumerate(path))
 
 
-def formatted(spark, turns):
+def formatted(spark, turns, **options):
     rows = with_clashing_columns(spark.createDataFrame(turns, TURN))
-    return chat.format_conversations(with_clashing_columns(best_branches(as_reply_chains(rows))))
+    chosen = with_clashing_columns(best_branches(as_reply_chains(rows)))
+    return chat.format_conversations(chosen, **options)
 
 
 @pytest.mark.parametrize("per_tree", [1, 1000])
@@ -89,8 +92,33 @@ def test_any_roles_and_texts_read_back(spark):
         assert loss == "".join(text or "" for role, text in said[conv_id] if role == "assistant")
 
 
+def test_a_long_conversation_is_split_into_parts_that_add_up_to_it(spark, as_if_large):
+    said = [(("user", "assistant")[n % 2], f"né {n}") for n in range(15)]
+    turns = [(None, n, *turn) for n, turn in enumerate(said)]
+    turns += [(None, None, "assistant", "again")] * 10 + [(1, 0, "user", "short")]
+    said += [("assistant", "again")] * 10
+    parts = formatted(spark, random.Random(3).sample(turns, len(turns)), part_turns=4)
+
+    own = parts.where("tree_id is null").orderBy("part").collect()
+    text = "".join(f"### {role}: {body}</turn>\n" for role, body in said)
+    assert [(row.part, row.n_parts) for row in own] == [(n, 7) for n in range(7)]
+    assert "".join(row.text for row in own) == text
+
+    sha256 = lambda content: hashlib.sha256(content.encode()).hexdigest()
+    lines = "".join(f"{role}\n{body}\n" for role, body in said)
+    loss = "".join(body for role, body in said if role == "assistant")
+    assert bag(digest_conversations(parts).collect()) == bag(
+        [
+            (None, 1, 25, len(loss), len(text), sha256(lines), sha256(loss)),
+            (1, 1, 1, 0, 23, sha256("user\nshort\n"), sha256("")),
+        ]
+    )
+
+
 def test_empty_table(spark):
-    assert formatted(spark, []).collect() == []
+    nothing = formatted(spark, [])
+    assert nothing.collect() == []
+    assert digest_conversations(nothing).collect() == []
 
 
 def test_digests_equal_their_sql(spark, sample_dir):

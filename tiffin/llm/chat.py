@@ -17,17 +17,27 @@ TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 TEXT_ESCAPES = {"\\": r"\B", "###": r"\H", "</turn>": r"\E"}
 ROLE_ESCAPES = {**TEXT_ESCAPES, ":": r"\C"}
 
+PART_TURNS = 1024
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS
+) -> DataFrame:
     """One row per `tree_id` and `branch` of `best_branches`, with its `text` and `loss_spans`.
 
-    A loss span is the `start`, from 0, and the `length` in UTF-8 bytes of one escaped text of the
-    trained role. Null roles and texts count as empty, and texts are never shortened. A conversation
-    is one value, so like any Spark string it must be under 2 GB. Other columns are ignored.
+    A conversation of more than `part_turns` turns continues in further rows, which different tasks
+    format: it has `n_parts` of them, and its text is theirs in the order of `part`, from 0.
+
+    A loss span is the `start` in its row's text, from 0, and the `length` in UTF-8 bytes of one
+    escaped text of the trained role. Null roles and texts count as empty, and texts are never
+    shortened. Other columns are ignored.
     """
-    conversation = ["tree_id", "branch"]
+    part = ["tree_id", "branch", "part", "n_parts"]
     turns = turns.select(
-        *conversation,
+        "tree_id",
+        "branch",
+        F.floor(F.col("turn") / part_turns).alias("part"),
+        F.ceil(F.col("branch_turns") / part_turns).alias("n_parts"),
         "branch_score",
         "turn",
         F.col("role").eqNullSafe(trained_role).alias("is_trained"),
@@ -35,7 +45,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         _escape("text", TEXT_ESCAPES).alias("body"),
     )
     length = F.octet_length("body")
-    so_far = Window.partitionBy(*conversation).orderBy("turn")
+    so_far = Window.partitionBy(*part).orderBy("turn")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.octet_length("head") + length + len(TURN_END)).over(so_far)
     start = end - len(TURN_END) - length
@@ -44,10 +54,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         "is_trained",
         F.concat("head", "body", F.lit(TURN_END)).alias("text"),
     )
-    listed = turns.withColumn("turn", turn).groupBy(*conversation)
+    listed = turns.withColumn("turn", turn).groupBy(*part)
     score = F.first("branch_score").alias("branch_score")
     return listed.agg(score, F.sort_array(F.collect_list("turn")).alias("turns")).select(
-        *conversation,
+        *part,
         "branch_score",
         F.array_join("turns.text", "").alias("text"),
         F.filter("turns", lambda turn: turn["is_trained"])["span"].alias("loss_spans"),

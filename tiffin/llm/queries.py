@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import bpe, chat, language, packing, quality, search, toxicity
+from tiffin.llm.chat_digests import digest_conversations
 from tiffin.llm.corpus import is_held_out, read_documents, read_table, training_labels
 from tiffin.llm.near_duplicates import Similarity, near_duplicate_classes
 from tiffin.llm.reply_trees import as_reply_chains, best_branches
@@ -66,19 +67,12 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations; returns digests of the turns and the loss text read back from each."""
     formatted = chat.format_conversations(best_branches(as_reply_chains(turns)))
-    read_back = formatted.select(
+    return digest_conversations(formatted).select(
         F.col("tree_id").alias("conv_id"),
-        chat.parse_turns(F.col("text")).alias("turns"),
-        chat.loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "n_turns",
+        "turns_sha256",
+        "loss_chars",
+        "loss_sha256",
         "formatted_chars",
     )
 

@@ -5,34 +5,50 @@ answers, a `role`, a `text` and a `score`. Paths are found by self-joins that do
 each time, so a depth of d takes about 2 log2(d) joins, and only ids and scores pass through them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.tasks import stored, stored_outcome
 from tiffin.operators.keyed import first_per_key, top_per_key, with_other
+from tiffin.operators.sequences import along, rows_before
 from tiffin.storage.scratch import materialize_counted
 
 _MESSAGE = ["tree_id", "message_id"]
-_BRANCH = ["tree_id", "branch", "branch_score"]
+_BRANCH = ["tree_id", "branch", "branch_score", "branch_turns"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as messages that each answer the one before.
 
     Every row is a message, repeated ones too. Equal turns are ordered by role and text, null turns
-    come last, and the rows without `conv_id` are one conversation.
+    come last, and the rows without `conv_id` are one conversation. A null text becomes empty, and
+    a very long conversation is numbered by many tasks.
     """
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.coalesce("text", F.lit(""))]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number, "role", "text").toDF(*_MESSAGE, "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    order = {
+        "lacks_turn": F.isnull("turn"),
+        "turn": F.col("turn"),
+        "lacks_role": F.isnull("role"),
+        "role": F.col("role"),
+        "text": F.coalesce("text", F.lit("")),
+        "copy": F.monotonically_increasing_id(),
+    }
+    rows = turns.select("conv_id", *(value.alias(name) for name, value in order.items()))
+    return along(rows, ["conv_id"], list(order), parent_id=rows_before()).select(
+        F.col("conv_id").alias("tree_id"),
+        (F.col("parent_id") + 1).alias("message_id"),
+        "parent_id",
+        "role",
+        "text",
+        F.lit(0.0).alias("score"),
+    )
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on each tree's `per_tree` root-to-leaf paths of the highest mean score.
 
-    Returns `tree_id`, `branch` (its rank, from 1), `branch_score`, `turn` (from 0), `message_id`,
-    `role` and `text`. Of equally good paths the longer wins, then the one with the smaller leaf id.
+    Returns `tree_id`, `branch` (its rank, from 1), `branch_score`, `branch_turns`, `turn` (from
+    0), `message_id`, `role` and `text`. Of equally good paths the longer wins, then the one with
+    the smaller leaf id.
 
     A null score counts as 0, and a null `tree_id` names a tree like any other. A message whose
     parent is null or missing is a root. Messages without id, and those that lead into a cycle,
@@ -53,10 +69,11 @@ def _best_paths(messages: DataFrame, per_tree: int) -> DataFrame:
     *ladders, climbed = _climb(messages)
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = with_other(climbed.where(F.col("ancestor").isNull()), answered, _MESSAGE, "left_anti")
-    leaves = leaves.withColumn("branch_score", F.col("total") / F.col("steps"))
+    steps = F.col("steps")
+    leaves = leaves.withColumns({"branch_score": F.col("total") / steps, "branch_turns": steps})
     ranking = [F.desc("branch_score"), F.desc("steps"), "message_id"]
     paths = top_per_key(leaves, ["tree_id"], ranking, per_tree).withColumnRenamed("place", "branch")
-    paths = stored(paths.select(*_BRANCH, (F.col("steps") - 1).alias("turn"), "message_id"))
+    paths = stored(paths.select(*_BRANCH, (steps - 1).alias("turn"), "message_id"))
 
     for ladder in reversed(ladders):
         rungs = ladder.where(F.col("ancestor").isNotNull()).select(*_MESSAGE, "ancestor", "steps")
