@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.keyed import matching, same_key, without
 from tiffin.operators.partitions import estimated_bytes, rows_per_task
-from tiffin.storage.scratch import is_plain_scan, materialize, materialize_counted
+from tiffin.storage.scratch import materialize, materialize_counted
 
 # Input too small to hold a long sequence even at this size per row is not counted at all.
 _LEAST_BYTES_PER_ROW = 8
@@ -78,14 +78,23 @@ def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Lo
     limit = rows_per_task(rows.sparkSession)
     if estimated_bytes(rows) <= limit * _LEAST_BYTES_PER_ROW:
         return _in_one_window(rows, key, order, looks)
-    rows, count = (rows, rows.count()) if is_plain_scan(rows) else materialize_counted(rows)
-    if count > limit:
-        sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-        long_keys, found = materialize_counted(sizes.where(F.col("_rows") > limit))
-        if found:
-            short = _in_one_window(without(rows, long_keys, key), key, order, looks)
-            return short.unionByName(_in_slices(matching(rows, long_keys, key), key, order, looks))
-    return _in_one_window(rows, key, order, looks)
+    rows, count = materialize_counted(rows)
+    if count <= limit:
+        return _in_one_window(rows, key, order, looks)
+    return along_scan(rows, key, order, **looks)
+
+
+def along_scan(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Look
+) -> DataFrame:
+    """Like `along`, for keyed rows that are cheap to read again; only long sequences are stored."""
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    is_long = F.col("_rows") > rows_per_task(rows.sparkSession)
+    long_keys, found = materialize_counted(sizes.where(is_long))
+    if not found:
+        return _in_one_window(rows, key, order, looks)
+    short = _in_one_window(without(rows, long_keys, key), key, order, looks)
+    return short.unionByName(_in_slices(matching(rows, long_keys, key), key, order, looks))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
