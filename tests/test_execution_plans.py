@@ -41,6 +41,13 @@ def test_latest_version_is_chosen_before_the_only_shuffle(spark, odd_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_events_are_filtered_at_the_scan_and_unused_payloads_stay_unread(spark, odd_dir):
+    events = Sources(spark, odd_dir).events().where("event_type = 'rank_offer'")
+    plan = plan_of(events.select("id"))
+    assert "event_value" not in plan
+    assert re.search(r"Filter.*rank_offer.*\n.*FileScan", plan)
+
+
 def test_parsing_does_not_make_large_inputs_look_small(spark, sample_dir):
     sources = Sources(spark, sample_dir)
     star = Star(sources)

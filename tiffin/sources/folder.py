@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
+from tiffin.operators.keyed import first_per_key
 from tiffin.operators.partitions import spread_if_small, union_all
 from tiffin.sources import mark_logs
 from tiffin.sources.schemas import COLLECTIONS, FEED_TABLES, TABLE_SCHEMAS
@@ -37,8 +38,13 @@ def is_event() -> Column:
 
 
 def unique_events(outbox: DataFrame) -> DataFrame:
-    """Each event once. Delivery repeats rows, but rows with one id are equal in all columns."""
-    return spread_if_small(outbox.where(is_event()), "id").distinct()
+    """Each event once. Delivery repeats rows, but rows with one id are equal in all columns.
+
+    The payload is no part of the key, so it is never hashed, and not even read unless it is used.
+    Time and type are, so that conditions on them still reach the scan.
+    """
+    events = spread_if_small(outbox.where(is_event()), "id")
+    return first_per_key(events, ["id", "event_ts", "event_type"], ["id"])
 
 
 @dataclass(frozen=True)
