@@ -50,6 +50,12 @@ def test_ids_and_statuses_sent_as_numbers_keep_their_spelling(spark, sources_of)
     assert_same_rows(found, [(number,) * 3 for number in numbers])
 
 
+def test_numbers_keep_their_spelling_under_escaped_member_names(spark, sources_of):
+    text = r'{"user": {"id": {"\u0024oid": 10.0}}, "final\u005Fstatus": 1.50}'
+    versions = order_versions(spark, orders_folder(sources_of, {"o": text}))
+    assert_same_rows(versions.select("user_id", "order_status"), [("10.0", "1.50")])
+
+
 def test_payments_keep_the_spelling_of_ids_and_the_digits_of_amounts(spark, sources_of):
     prices = {
         "1.234567890123412345e13": Decimal("12345678901234.12345"),

@@ -75,6 +75,14 @@ def parse_sealed(column: str) -> Column:
 def _quote_numbers(source: Column, members: Sequence[str], number: str, prefix: str) -> Column:
     if not members:
         return source
-    names = "|".join(map(re.escape, members))
-    pattern = rf'("(?:{names})"\s*+:\s*+)({number})(?=\s*+[,}}])'
-    return F.regexp_replace(source, pattern, f'$1"{prefix}$2"')
+    # The quote and the initials come before any group, so most places fail on one comparison.
+    initials = re.escape("".join(name[0] for name in members))
+    names = "|".join(map(_any_spelling, members))
+    pattern = rf'"(?=[{initials}\\])((?:{names})"\s*+:\s*+)({number})(?=\s*+[,}}])'
+    return F.regexp_replace(source, pattern, f'"$1"{prefix}$2"')
+
+
+def _any_spelling(name: str) -> str:
+    """A pattern for a member name in which any letter may be written as a Unicode escape."""
+    letters = (rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return "".join(letters)

@@ -71,17 +71,16 @@ def latest_rows(feed: DataFrame) -> DataFrame:
     return first_per_key(feed.where(is_dated("update_ts")), ["object_id"], newest_first)
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Parse each row's value, and add `readable`."""
+def parse_feed(feed: DataFrame, with_prices: bool = True) -> DataFrame:
+    """Parse each row's value, and add `readable`. Exact prices take one more pass over the text."""
     feed = spread_if_small(feed, *CHANGE_KEY)
-    return with_document(feed, "object_value", _TEXT_MEMBERS, ["price"])
+    return with_document(feed, "object_value", _TEXT_MEMBERS, ["price"] if with_prices else [])
 
 
 def shred(feed: DataFrame, members: Members) -> DataFrame:
     """The dated rows of a feed with `readable` and the typed members."""
-    return parse_feed(feed.where(is_dated("update_ts"))).select(
-        *CHANGE_KEY, "object_value", "readable", *members(DOCUMENT)
-    )
+    parsed = parse_feed(feed.where(is_dated("update_ts")), with_prices=members is menu_members)
+    return parsed.select(*CHANGE_KEY, "object_value", "readable", *members(DOCUMENT))
 
 
 def versions(feed: DataFrame, members: Members) -> DataFrame:
