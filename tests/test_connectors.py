@@ -99,6 +99,17 @@ def test_database_ranges_are_even_although_ids_are_not(spark, database):
     assert database.pull("outbox", OUTBOX, "id", 10**15) is None
 
 
+def test_a_bulk_edit_is_read_by_several_connections(database, sources_of, as_if_large):
+    # The key with quotes is made up to look like an attack.
+    keys = [f"{n:024x}" for n in range(396)] + ["", "Ж", "a' OR 'b' = 'b", "Z" * 99]
+    feed = [(key, "edited", NOON) for key in keys] + [("early", "{}", NOON.replace(hour=1))]
+    database.create("order_docs", sources_of(order_docs=feed).table("order_docs"))
+    _, rows = database_pulls(database)["orders"](TIME_FLOOR)
+    assert_same_rows(rows, feed)
+    sizes = rows.selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+    assert sorted(size for _, size in sizes) == [99, 100, 100, 102]
+
+
 def test_live_extract_resumes_from_its_marks(spark, warehouse, database, sources_of):
     later = NOON.replace(microsecond=1)
     feed = [("a", "seen", NOON), ("b", "ж🍜", later), ("b", None, later), ("c", "undated", None)]
