@@ -17,6 +17,8 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    rows_written: int = 0
 
 
 @contextmanager
@@ -46,3 +48,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             if metrics := event.get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.rows_written += metrics["Output Metrics"]["Records Written"]

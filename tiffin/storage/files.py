@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Parquet options for JSON texts and hexadecimal ids, which Spark's default codec barely shrinks.
+DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 def java_class(spark: SparkSession, name: str):
     """A class of the session's JVM by its full name."""

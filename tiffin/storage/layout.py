@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import times
 from tiffin.operators.partitions import cluster_for_writing
+from tiffin.storage.files import DENSE
 
 ROWS_PER_GROUP_SETTING = "spark.tiffin.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 8192
@@ -39,10 +40,16 @@ class Layout:
         return [self.day_column] if self.day_column else []
 
     def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
-        """Rows as they are to be written; with `files`, in that many with disjoint ranges."""
+        """Rows as they are to be written; with `files`, by at most that many tasks.
+
+        Lookups skip row groups, which a sort within each file keeps narrow. So only a table with
+        subfolders is shuffled to get fewer files.
+        """
         order = [F.expr(term) for term in (*self.subfolders, *self.sorted_by)]
-        if files:
-            rows = rows.repartitionByRange(files, *order) if order else rows.repartition(files)
+        if files and self.subfolders:
+            rows = rows.repartitionByRange(files, *order)
+        elif files:
+            rows = rows.coalesce(files)
         elif self.large_days:
             rows = cluster_for_writing(rows, self.day_column)
         elif self.day_column:
@@ -61,9 +68,10 @@ class Layout:
     def write_options(self, spark: SparkSession) -> dict[str, object]:
         """Parquet options. A lookup reads whole row groups, so an indexed table's are small."""
         if not self.indexed:
-            return {}
+            return dict(DENSE)
         rows = int(spark.conf.get(ROWS_PER_GROUP_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
         options = {
+            **DENSE,
             "parquet.block.row.count.limit": rows,
             "parquet.bloom.filter.adaptive.enabled": True,
             "parquet.bloom.filter.max.bytes": max(rows * _BLOOM_BYTES_PER_ROW, 4096),

@@ -32,7 +32,8 @@ from tiffin.storage.scratch import reusable
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
 _MAX_ID_ATTEMPTS = 10
-_COMPACTED_FILE_BYTES = 128 << 20
+# One task sorts a file's rows, which take ten times their stored size in memory.
+_COMPACTED_FILE_BYTES = 64 << 20
 
 
 class _Load(NamedTuple):
