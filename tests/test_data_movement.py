@@ -44,3 +44,12 @@ def test_compaction_shuffles_no_text_and_writes_dense_files(spark, table, texts)
     assert work.bytes_shuffled < 50_000
     assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
     assert_same_rows(table.stored_rows().where(F.col("id") >= 0), texts(3000))
+
+
+@pytest.mark.parametrize("repeated", [0, 10, 2000])
+def test_a_replay_shuffles_hashes_instead_of_new_rows(spark, table, texts, repeated):
+    table.insert_missing(texts(2000))
+    with measured(spark) as work:
+        assert table.insert_missing(texts(2000 - repeated, 4000)) == 2000
+    assert work.bytes_shuffled < 200_000 + 1200 * repeated
+    assert_same_rows(table.read(), texts(4000))

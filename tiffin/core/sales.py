@@ -31,7 +31,8 @@ def store_sales(core: Core, events: DataFrame, within: Column | None = None) ->
     lines = shredded.where(F.col("line_no").isNotNull()).select(*payments.LINE_COLUMNS)
 
     def append_facts() -> None:
-        core.sales.insert_missing(_linked(core, lines.withColumnsRenamed(FACT_NAMES)), within)
+        unstored = core.sales.missing(lines.withColumnsRenamed(FACT_NAMES), within)
+        core.sales.append(_linked(core, unstored, batch=lines))
 
     def quarantine() -> None:
         if rejected_count:
@@ -60,7 +61,7 @@ def repair_links(core: Core) -> None:
             facts, count = materialize_counted(facts.distinct() if len(due) > 1 else facts)
             if count:
                 in_batch = BatchKeys(facts, "event_id").admit("event_id")
-                core.sales.merge(_linked(core, facts), within=in_batch)
+                core.sales.merge(_linked(core, facts, batch=facts), within=in_batch)
 
 
 def _gained_or_lost_order(facts: DataFrame, changed_orders: DataFrame) -> DataFrame:
@@ -79,8 +80,9 @@ def _sold_after_change(sales: Table, changed_products: DataFrame) -> DataFrame:
     return sold.where(F.col("event_ts") > F.col("changed_from")).drop("changed_from")
 
 
-def _linked(core: Core, lines: DataFrame) -> DataFrame:
-    keys = BatchKeys(lines, "product_id", "order_id", "event_ts")
+def _linked(core: Core, lines: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add both links to `lines`, which are a part of `batch`; only that is read more than once."""
+    keys = BatchKeys(batch, "product_id", "order_id", "event_ts")
     earliest = keys.least("event_ts") if core.sales.version() else None
     products = keys.narrow(core.products.read(since=earliest), "product_id")
     orders = core.orders.read().select(

@@ -7,7 +7,7 @@ at most `2 ** _WORD_BITS` such rows, so it can always be broadcast; it only gets
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.partitions import estimated_bytes, is_small
@@ -20,7 +20,9 @@ _WORTHWHILE_RATIO = 4
 
 def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the rows whose key occurs in `batch`; a join on the key must settle the rest."""
-    return _filtered(rows, batch, key, "left_semi") if _pays(rows, batch) else rows
+    if not _pays(rows, batch):
+        return rows
+    return with_digests(rows, digests(batch, key, typed_like=rows), key)
 
 
 def split_by_keys(
@@ -29,22 +31,54 @@ def split_by_keys(
     """The rows in two parts: those whose key may occur in `batch`, and those whose key doesn't."""
     if is_small(batch) or not _pays(rows, batch):
         return rows, rows.limit(0)
-    return _filtered(rows, batch, key, "left_semi"), _filtered(rows, batch, key, "left_anti")
+    return split_by_digests(rows, digests(batch, key, typed_like=rows), key)
+
+
+def digests(rows: DataFrame, key: Sequence[str], typed_like: DataFrame) -> DataFrame:
+    """A hash of each row's key. Keys that share a hash only make a filter let more rows pass."""
+    return rows.select(_digest(typed_like, key).alias("_digest"))
+
+
+def shared_digests(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `digests` that occur on both sides; nothing wider is shuffled to find them."""
+    own = digests(rows, key, typed_like=rows).withColumn("is_own", F.lit(True))
+    both = own.union(digests(others, key, typed_like=rows).withColumn("is_own", F.lit(False)))
+    sides = both.groupBy("_digest").agg((F.min("is_own") != F.max("is_own")).alias("is_shared"))
+    return sides.where("is_shared").select("_digest")
+
+
+def with_digests(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key has one of the `wanted` digests."""
+    return _filtered(rows, wanted, key, "left_semi")
+
+
+def split_by_digests(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in two parts: those that `with_digests` gives, and all others."""
+    return with_digests(rows, wanted, key), _filtered(rows, wanted, key, "left_anti")
 
 
 def _pays(rows: DataFrame, batch: DataFrame) -> bool:
     return not is_small(rows) and estimated_bytes(rows) > _WORTHWHILE_RATIO * estimated_bytes(batch)
 
 
-def _filtered(rows: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _digest(typed_like: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).cast(typed_like.schema[name].dataType) for name in key])
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    word, bits = _word_and_bits(F.col("_digest"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _word_and_bits(_digest(rows, key))
+    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), may_occur, how)
+
+
+def _word_and_bits(digest: Column) -> tuple[Column, Column]:
     # The hash's top bits choose a word, and three groups of its low bits each a bit in that word.
-    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    word = F.shiftrightunsigned(digest, 64 - _WORD_BITS)
     first, second, third = (
         F.call_function("shiftleft", F.expr("1L"), F.shiftright(digest, shift).bitwiseAND(63))
         for shift in (0, 6, 12)
     )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), may_occur, how)
+    return F.shiftrightunsigned(digest, 64 - _WORD_BITS), first.bitwiseOR(second).bitwiseOR(third)

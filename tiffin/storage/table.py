@@ -20,12 +20,18 @@ from pyspark.sql.types import StructType
 
 from tiffin.operators import surrogates
 from tiffin.operators.batch_keys import BatchKeys
-from tiffin.operators.key_filters import narrowed_to, split_by_keys
+from tiffin.operators.key_filters import (
+    narrowed_to,
+    shared_digests,
+    split_by_digests,
+    split_by_keys,
+    with_digests,
+)
 from tiffin.operators.keyed import first_per_key, matching, same_key, with_other, without
 from tiffin.operators.partitions import estimated_bytes, gather_if_trivial, is_small
 from tiffin.storage import files
 from tiffin.storage.layout import MICROS, Layout
-from tiffin.storage.scratch import reusable
+from tiffin.storage.scratch import materialize_counted, reusable
 
 # A load adds new keys, changes or deletes stored ones, or stands for the whole table. The marker of
 # a snapshot names the older files that are still part of it.
@@ -90,9 +96,19 @@ class Table:
 
         All of `rows` must meet `within` and `since`, which let the search skip stored rows.
         """
-        if self.version():
-            rows, rivals = self._with_rivals(rows, within, since)
-            rows = with_other(rows, rivals.select(*self.key), self.key, "left_anti")
+        return self.append(self.missing(self._declared(rows), within, since))
+
+    def missing(
+        self, rows: DataFrame, within: Column | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        """The rows that `insert_missing` would append; they need only the key, typed as stored."""
+        if not self.version():
+            return rows
+        fresh, contested, rivals = self._with_rivals(rows, self._stored(within, since))
+        return fresh.union(with_other(contested, rivals.select(*self.key), self.key, "left_anti"))
+
+    def append(self, rows: DataFrame) -> int:
+        """Store rows that are known to be `missing`, and return their number."""
         return self._write(rows, APPEND)
 
     def merge(
@@ -115,8 +131,9 @@ class Table:
         if not self.version():
             return self._write(rows, APPEND)
         rows = rows if replacing is None else reusable(rows)
-        rows, rivals = self._with_rivals(rows, within, since)
-        paired = with_other(rows, rivals, self.key)
+        rows = self._declared(rows)
+        fresh, contested, rivals = self._with_rivals(rows, self._stored(within, since))
+        paired = with_other(contested, rivals, self.key)
         is_new = F.col("other").isNull()
         compared = newest_by or [column for column in self.schema.names if column not in keep]
         offered = F.struct(*compared)
@@ -126,7 +143,7 @@ class Table:
             kept = F.when(is_new, F.col(column)).otherwise(F.col("other")[column])
             changes = changes.withColumn(column, kept)
         vanished = None if replacing is None else without(replacing, rows, self.key)
-        return self._write(changes, UPSERT, deleted=vanished)
+        return self._write(fresh.union(changes.drop("other")), UPSERT, deleted=vanished)
 
     def delete(self, keys: DataFrame, within: Column | None = None) -> int:
         """Delete the stored rows that have these keys and meet `within`; returns their number."""
@@ -226,16 +243,25 @@ class Table:
         later = changes.select(F.struct(*self.key, "load").alias("other"))
         return rows.join(later, same_key(self.key) & (F.col("other.load") > F.col("load")), how)
 
-    def _with_rivals(
-        self, rows: DataFrame, within: Column | None, since: datetime | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows, and at least the stored rows that have their keys."""
+    def _stored(self, within: Column | None, since: datetime | None = None) -> DataFrame:
         stored = self.read(since=since)
-        stored = stored if within is None else stored.where(within)
+        return stored if within is None else stored.where(within)
+
+    def _with_rivals(
+        self, rows: DataFrame, stored: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Rows whose key is surely new, the other rows, and at least the stored rows they meet."""
         if is_small(stored):
-            return self._declared(rows), stored
-        rows = reusable(self._declared(rows))
-        return rows, narrowed_to(stored, rows, self.key)
+            return rows.limit(0), rows, stored
+        rows = reusable(rows)
+        rivals = narrowed_to(stored, rows, self.key)
+        if is_small(rows):
+            return rows.limit(0), rows, rivals
+        shared, count = materialize_counted(shared_digests(rows, rivals, self.key))
+        if not count:
+            return rows, rows.limit(0), stored.limit(0)
+        contested, fresh = split_by_digests(rows, shared, self.key)
+        return fresh, contested, with_digests(stored, shared, self.key)
 
     def _write(self, rows: DataFrame, kind: str, deleted: DataFrame | None = None) -> int:
         rows = self._declared(rows, "false _deleted")
