@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.event_log import measured
 from tiffin.operators import partitions
+from tiffin.storage import files
 from tiffin.storage.layout import Layout
 from tiffin.storage.table import Table
 
@@ -53,3 +54,32 @@ def test_a_replay_shuffles_hashes_instead_of_new_rows(spark, table, texts, repea
         assert table.insert_missing(texts(2000 - repeated, 4000)) == 2000
     assert work.bytes_shuffled < 200_000 + 1200 * repeated
     assert_same_rows(table.read(), texts(4000))
+
+
+def test_a_large_merge_shuffles_only_contested_rows_and_its_readers_none(spark, table, texts):
+    table.merge(texts(2000))
+    with measured(spark) as merging:
+        assert table.merge(texts(1990, 4000, seed="-id")) == 2010
+    with measured(spark) as reading:
+        assert_same_rows(table.read(), texts(1990).union(texts(1990, 4000, seed="-id")))
+    assert merging.bytes_shuffled < 300_000 and reading.bytes_shuffled == 0
+
+
+def test_large_and_small_merges_mix_and_survive_a_move(spark, tmp_path, table, texts):
+    def batch(low, high, step):
+        return texts(low, high, seed=f"id + {step}").withColumn("id", F.nullif("id", F.lit(0)))
+
+    expected, history = {}, []
+    for step, ids in enumerate([(0, 300), (0, 1), (0, 150), (5, 6), (3, 400), (0, 1)]):
+        stale = table.read().where("id between 140 and 160") if step == 2 else None
+        table.merge(batch(*ids, step), replacing=stale)
+        if step == 2:
+            expected = {key: text for key, text in expected.items() if key not in range(140, 161)}
+        expected |= dict(batch(*ids, step).collect())
+        history.append(list(expected.items()))
+    files.move(spark, table.path, str(tmp_path / "moved"))
+    moved = Table(spark, str(tmp_path / "moved"), table.ddl, table.key, table.layout)
+    for version, rows in enumerate(history, 1):
+        assert_same_rows(moved.read(version), rows)
+    moved.compact()
+    assert_same_rows(moved.stored_rows(), history[-1])

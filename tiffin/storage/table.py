@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tiffin.operators import surrogates
 from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.key_filters import (
+    digests,
     narrowed_to,
     shared_digests,
     split_by_digests,
@@ -29,13 +30,17 @@ from tiffin.operators.key_filters import (
 )
 from tiffin.operators.keyed import first_per_key, matching, same_key, with_other, without
 from tiffin.operators.partitions import estimated_bytes, gather_if_trivial, is_small
-from tiffin.storage import files
+from tiffin.storage import files, row_masks
 from tiffin.storage.layout import MICROS, Layout
 from tiffin.storage.scratch import materialize_counted, reusable
 
 # A load adds new keys, changes or deletes stored ones, or stands for the whole table. The marker of
 # a snapshot names the older files that are still part of it.
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
+# An upsert too large to broadcast. It holds a mask of the rows that it replaces, so that no reader
+# has to find them by key.
+PATCH = "patch"
+_MASK_FOLDER = "_replaced/mask"
 
 _MAX_ID_ATTEMPTS = 10
 # One task sorts a file's rows, which take ten times their stored size in memory.
@@ -124,26 +129,22 @@ class Table:
         """Upsert rows with distinct keys, and return how many stored rows that changed.
 
         On a key match, the columns in `keep` retain their stored values. With `newest_by`, a
-        stored row gives way only to one that is greater in those columns; one that fails `within`
-        or `since` gives way unread. `replacing` is a part of the stored rows; those of them that
-        `rows` lacks are deleted in the same write.
+        stored row gives way only to one that is greater in those columns; one from before `since`
+        may give way unread. Every stored row that has one of the keys must meet `within`.
+        `replacing` is a part of the stored rows that meet it; those of them that `rows` lacks are
+        deleted in the same write.
         """
         if not self.version():
             return self._write(rows, APPEND)
-        rows = rows if replacing is None else reusable(rows)
-        rows = self._declared(rows)
-        fresh, contested, rivals = self._with_rivals(rows, self._stored(within, since))
-        paired = with_other(contested, rivals, self.key)
-        is_new = F.col("other").isNull()
-        compared = newest_by or [column for column in self.schema.names if column not in keep]
-        offered = F.struct(*compared)
-        stored = F.struct(*[F.col("other")[column].alias(column) for column in compared])
-        changes = paired.where(is_new | (offered > stored if newest_by else offered != stored))
-        for column in keep:
-            kept = F.when(is_new, F.col(column)).otherwise(F.col("other")[column])
-            changes = changes.withColumn(column, kept)
+        rows, stored = self._declared(rows), self._stored(within, since)
+        if replacing is not None or not is_small(stored):
+            rows = reusable(rows)
+        kind = _upsert_kind(rows, stored)
+        if kind == PATCH and since is not None:
+            # The mask must name older rows too.
+            stored = self._stored(within)
         vanished = None if replacing is None else without(replacing, rows, self.key)
-        return self._write(fresh.union(changes.drop("other")), UPSERT, deleted=vanished)
+        return self._write(self._changes(rows, stored, keep, newest_by), kind, vanished, within)
 
     def delete(self, keys: DataFrame, within: Column | None = None) -> int:
         """Delete the stored rows that have these keys and meet `within`; returns their number."""
@@ -164,6 +165,8 @@ class Table:
             return
         base = self._scan(live[:1])
         replaced = self._replaced(base, self._scan(_upserts(live)), "left_semi")
+        if _patches(live):
+            replaced = replaced.union(row_masks.filtered(base, self._mask(live), "left_semi"))
         stale = {_within_table(row[0]) for row in replaced.select("_file").distinct().collect()}
         kept = {_within_table(file) for file in base.inputFiles()} - stale
         folded = self._scan(live, skipping=kept)
@@ -215,9 +218,9 @@ class Table:
     def _read_parts(self, parts: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.ddl}, _deleted boolean, {MICROS} long, load string")
         if not parts:
-            return reader.parquet().limit(0).withColumn("_file", F.lit(""))
+            return reader.parquet().limit(0).selectExpr("*", "'' _file", "0L _row")
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{p}" for p in parts))
-        return rows.selectExpr("*", "_metadata.file_path _file")
+        return rows.selectExpr("*", "_metadata.file_path _file", "_metadata.row_index _row")
 
     def _scan(self, loads: list[_Load], skipping: set[str] = frozenset()) -> DataFrame:
         rows = self._read_parts(self._parts(loads))
@@ -230,6 +233,16 @@ class Table:
         return rows.selectExpr(*typed, *more)
 
     def _content(self, loads: list[_Load], skipping: set[str] = frozenset()) -> DataFrame:
+        rows = self._upserted(loads, skipping)
+        if not _patches(loads):
+            return rows
+        return row_masks.filtered(rows.where("not _deleted"), self._mask(loads), "left_anti")
+
+    def _mask(self, loads: list[_Load]) -> DataFrame:
+        folders = [f"{self.path}/{load.folder}/{_MASK_FOLDER}" for load in _patches(loads)]
+        return self.spark.read.schema(row_masks.MASK).parquet(*folders)
+
+    def _upserted(self, loads: list[_Load], skipping: set[str]) -> DataFrame:
         """Apply upserts to the other loads, shuffling only the rows that they may have replaced."""
         rows = self._scan([load for load in loads if load.kind != UPSERT], skipping)
         if not _upserts(loads):
@@ -263,12 +276,50 @@ class Table:
         contested, fresh = split_by_digests(rows, shared, self.key)
         return fresh, contested, with_digests(stored, shared, self.key)
 
-    def _write(self, rows: DataFrame, kind: str, deleted: DataFrame | None = None) -> int:
-        rows = self._declared(rows, "false _deleted")
+    def _changes(
+        self, rows: DataFrame, stored: DataFrame, keep: Sequence[str], newest_by: Sequence[str]
+    ) -> DataFrame:
+        """The rows that a merge writes; `_replaces` tells those whose key is stored."""
+        fresh, contested, rivals = self._with_rivals(rows, stored)
+        compared = newest_by or [column for column in self.schema.names if column not in keep]
+        rivals = rivals.select(*dict.fromkeys([*self.key, *compared, *keep]))
+        is_new = F.col("other").isNull()
+        offered = F.struct(*compared)
+        held = F.struct(*[F.col("other")[column].alias(column) for column in compared])
+        paired = with_other(contested, rivals, self.key)
+        changes = paired.where(is_new | (offered > held if newest_by else offered != held))
+        for column in keep:
+            kept = F.when(is_new, F.col(column)).otherwise(F.col("other")[column])
+            changes = changes.withColumn(column, kept)
+        changes = changes.withColumn("_replaces", ~is_new).drop("other")
+        return fresh.withColumn("_replaces", F.lit(False)).union(changes)
+
+    def _mask_of(self, keys: DataFrame, within: Column | None) -> DataFrame:
+        """The mask of the current rows that have these keys."""
+        stored = self._content(self._live_loads())
+        stored = stored if within is None else stored.where(within)
+        candidates = with_digests(stored, digests(keys, self.key, typed_like=stored), self.key)
+        places = row_masks.places(candidates, *self.key)
+        return row_masks.combined(with_other(places, keys.select(*self.key), self.key, "left_semi"))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        deleted: DataFrame | None = None,
+        within: Column | None = None,
+    ) -> int:
+        is_patch = kind == PATCH
+        rows = self._declared(rows, "false _deleted", *["_replaces"] * is_patch)
         if deleted is not None:
-            rows = rows.union(self._declared(deleted, "true _deleted"))
+            flags = ["true _deleted", *["true _replaces"] * is_patch]
+            rows = rows.union(self._declared(deleted, *flags))
         previous = self.version()
         folder, written = self._draft(rows, _load_name(previous + 1, kind))
+        if written and is_patch:
+            drafted = self.spark.read.schema(rows.schema).parquet(folder.path)
+            mask = self._mask_of(drafted.where("_replaces"), within)
+            mask.write.options(**files.DENSE).parquet(f"{folder.path}/{_MASK_FOLDER}")
         if not written and kind != SNAPSHOT:
             folder.remove()
         elif self.version() != previous:
@@ -301,6 +352,14 @@ def _upserts(loads: list[_Load]) -> list[_Load]:
     return [load for load in loads if load.kind == UPSERT]
 
 
+def _patches(loads: list[_Load]) -> list[_Load]:
+    return [load for load in loads if load.kind == PATCH]
+
+
+def _upsert_kind(rows: DataFrame, stored: DataFrame) -> str:
+    return UPSERT if is_small(stored) or is_small(rows) else PATCH
+
+
 class Dimension(Table):
     """A table that gives each key a surrogate `id` and keeps it through all updates.
 
