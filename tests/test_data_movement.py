@@ -3,15 +3,21 @@
 All documents, payments and damaged texts here are made up for the tests.
 """
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.event_log import measured
+from tests.odd_sources import order, payment, restaurant
+from tiffin.core.load import CoreLoad
+from tiffin.functions import times
 from tiffin.operators import partitions
 from tiffin.storage import files
 from tiffin.storage.layout import Layout
 from tiffin.storage.table import Table
+from tiffin.streaming.settlement import SettlementStream
 
 
 @pytest.fixture(autouse=True)
@@ -83,3 +89,30 @@ def test_large_and_small_merges_mix_and_survive_a_move(spark, tmp_path, table, t
         assert_same_rows(moved.read(version), rows)
     moved.compact()
     assert_same_rows(moved.stored_rows(), history[-1])
+
+
+def padded(document, seed="id"):
+    """A column of a JSON object with one more member, which is `noise`."""
+    return F.concat(F.lit(document[:-1] + ', "note": "'), F.expr(noise(seed)), F.lit('"}'))
+
+
+def order_feed(spark, count, day, status="CLOSED"):
+    return spark.range(count).select(
+        F.col("id").cast("string").alias("object_id"),
+        padded(order("r", datetime(2024, 1, 5), status)).alias("object_value"),
+        times.literal(datetime(2024, 1, day)).alias("update_ts"),
+    )
+
+
+def test_settlement_drops_outdated_orders_and_known_payments_at_once(spark, warehouse, sources_of):
+    sources = sources_of(
+        restaurant_docs=[("r", restaurant("R"), datetime(2024, 1, 1))],
+        bonus_outbox=[payment(1, datetime(2024, 1, 5), "7", soup=10)],
+    )
+    CoreLoad(warehouse.core, sources).restaurants()
+    job = SettlementStream(warehouse)
+    job._apply(partitions.union_all([order_feed(spark, 1000, 7), sources.outbox()]))
+    with measured(spark) as work:
+        job._apply(partitions.union_all([order_feed(spark, 1000, 6, "OPEN"), sources.outbox()]))
+    assert work.bytes_shuffled < 3_800_000
+    assert_same_rows(warehouse.marts.settlement.read().select("orders_total_sum"), [(10,)])

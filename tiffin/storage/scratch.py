@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.storage.files import NewFolder
+from tiffin.storage.files import DENSE, NewFolder
 
 _scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -53,11 +53,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as read back from shared storage."""
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Compute `rows` now and return them as read back from shared storage.
+
+    With `dense` they are compressed like a stored table, which pays for copies of a whole batch.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**(DENSE if dense else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -66,12 +69,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows, dense=True)
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, where: Column | None = None, dense: bool = False
+) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows, or those that meet `where`, in the same pass."""
     observation = Observation()
     counter = F.count("*") if where is None else F.count(F.when(where, 1))
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
+    stored = materialize(rows.observe(observation, counter.alias("rows")), dense)
     return stored, observation.get["rows"]

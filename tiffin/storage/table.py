@@ -146,6 +146,21 @@ class Table:
         vanished = None if replacing is None else without(replacing, rows, self.key)
         return self._write(self._changes(rows, stored, keep, newest_by), kind, vanished, within)
 
+    def newer(
+        self, rows: DataFrame, newest_by: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """The rows that `merge` would store; they need only the key and `newest_by`, as stored."""
+        if not self.version():
+            return rows
+        return self._changes(rows, self._stored(within), (), newest_by).drop("_replaces")
+
+    def upsert(self, rows: DataFrame, within: Column | None = None) -> int:
+        """As `merge`, without comparing, for rows that are known to be `newer`."""
+        if not self.version():
+            return self.append(rows)
+        kind = _upsert_kind(rows, self.read())
+        return self._write(rows.withColumn("_replaces", F.lit(True)), kind, within=within)
+
     def delete(self, keys: DataFrame, within: Column | None = None) -> int:
         """Delete the stored rows that have these keys and meet `within`; returns their number."""
         stored = self.read() if within is None else self.read().where(within)

@@ -19,7 +19,7 @@ from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.state import JobState, standing_after
+from tiffin.streaming.state import JobState
 
 
 class SettlementStream(JobState):
@@ -60,15 +60,17 @@ class SettlementStream(JobState):
         self._update_mart(orders, paid, touched)
         concurrently(
             batch.sparkSession,
-            partial(self.orders.merge, orders, within=touched.admit("object_id")),
-            partial(self.payments.insert_missing, paid, touched.admit("object_id")),
+            partial(self.orders.upsert, orders, within=touched.admit("object_id")),
+            partial(self.payments.append, paid),
         )
 
     def _orders_of(self, batch: DataFrame) -> DataFrame:
-        latest = materialize(documents.latest_versions(batch, documents.order_members))
+        """The batch's orders that are new, or more recent than their stored state."""
+        latest = materialize(documents.latest_versions(batch, documents.order_members), dense=True)
         keys = BatchKeys(latest, "object_id", "restaurant_id")
         restaurants = keys.narrow(self.warehouse.core.restaurants.read(), "restaurant_id")
-        placed = dimensions.with_restaurant(latest, restaurants, "active_from", "restaurant_name")
+        newer = self.orders.newer(latest, documents.RECENCY, keys.admit("object_id"))
+        placed = dimensions.with_restaurant(newer, restaurants, "active_from", "restaurant_name")
         arrivals = placed.select(
             "*",
             F.col("match.active_from").alias("restaurant_from"),
@@ -76,12 +78,17 @@ class SettlementStream(JobState):
             "match.restaurant_name",
             (dimensions.is_closed() & F.col("match").isNotNull()).alias("is_settled"),
         )
-        return materialize(standing_after(self.orders, arrivals, keys.admit("object_id")))
+        return materialize(arrivals.select(*self.orders.schema.names), dense=True)
 
     def _payments_of(self, batch: DataFrame) -> DataFrame:
+        """The totals of the batch's events that are not stored yet."""
         lines = payments.payment_lines(unique_events(batch))
         totals = settlement.line_totals(lines.dropna(subset=["order_id"]), "event_id", "order_id")
-        return materialize(totals.withColumnRenamed("order_id", "object_id"))
+        paid = materialize(totals.withColumnRenamed("order_id", "object_id"), dense=True)
+        if not self.payments.version():
+            return paid
+        of_its_orders = BatchKeys(paid, "object_id").admit("object_id")
+        return materialize(self.payments.missing(paid, of_its_orders), dense=True)
 
     def _update_mart(self, orders: DataFrame, paid: DataFrame, touched: BatchKeys) -> None:
         before, settled = self.orders.read().where("is_settled"), orders.where("is_settled")
@@ -94,9 +101,9 @@ class SettlementStream(JobState):
 
         grouped = matching(before.where(is_near), groups, REPORT_KEY)
         staying = without(grouped, orders, ["object_id"])
-        members = materialize(staying.union(settled).drop("object_value"))
+        members = materialize(staying.union(settled).drop("object_value"), dense=True)
         events = self.payments.read().unionByName(paid)
-        events = BatchKeys(members, "object_id").match(events, "object_id").distinct()
+        events = BatchKeys(members, "object_id").narrow(events, "object_id")
         totals = events.groupBy("object_id").agg(*settlement.summed_measures())
         report = members.join(totals, "object_id").groupBy(*REPORT_KEY, "restaurant_name")
 
