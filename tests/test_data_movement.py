@@ -14,8 +14,10 @@ from tests.odd_sources import order, payment, restaurant
 from tiffin.core.load import CoreLoad
 from tiffin.functions import times
 from tiffin.operators import partitions
+from tiffin.sources.folder import unique_events
 from tiffin.storage import files
 from tiffin.storage.layout import Layout
+from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
 from tiffin.streaming.settlement import SettlementStream
 
@@ -116,3 +118,13 @@ def test_settlement_drops_outdated_orders_and_known_payments_at_once(spark, ware
         job._apply(partitions.union_all([order_feed(spark, 1000, 6, "OPEN"), sources.outbox()]))
     assert work.bytes_shuffled < 3_800_000
     assert_same_rows(warehouse.marts.settlement.read().select("orders_total_sum"), [(10,)])
+
+
+def test_only_repeated_events_are_shuffled(spark, texts):
+    events = texts(1, 2001).selectExpr(
+        "id", "timestamp_ntz'2024-01-05' event_ts", "'note' event_type", "text event_value"
+    )
+    outbox = materialize(events.union(events.where("id <= 10")))
+    with measured(spark) as work:
+        assert_same_rows(unique_events(outbox), events)
+    assert work.bytes_shuffled < 100_000

@@ -108,8 +108,9 @@ class CoreLoad:
         with an old time is still loaded.
         """
         repair_links(self.core)
-        events = self.staged.events()
-        batch = next_batch(events, "id", self.core.marks.current(SALES_ID_MARK, 0))
+        mark = self.core.marks.current(SALES_ID_MARK, 0)
+        events = self.staged.events(after=mark)
+        batch = next_batch(events, "id", mark)
         if batch:
             stored_range = batch._replace(column="event_id").condition
             store_sales(self.core, events.where(batch.condition), stored_range)

@@ -34,6 +34,12 @@ def split_by_keys(
     return split_by_digests(rows, digests(batch, key, typed_like=rows), key)
 
 
+def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows in two parts: those whose key may occur again, and those whose key doesn't."""
+    counts = digests(rows, key, typed_like=rows).groupBy("_digest").count()
+    return split_by_digests(rows, counts.where("count > 1"), key)
+
+
 def digests(rows: DataFrame, key: Sequence[str], typed_like: DataFrame) -> DataFrame:
     """A hash of each row's key. Keys that share a hash only make a filter let more rows pass."""
     return rows.select(_digest(typed_like, key).alias("_digest"))

@@ -29,6 +29,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether rows are worth another scan to keep them out of a shuffle."""
+    return not (rows.isStreaming or is_small(rows) or _is_worth_spreading(rows))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
@@ -41,7 +46,7 @@ def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
     have enough tasks already and are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TRIVIAL_BYTES < estimated_bytes(rows) <= _small_bytes(cores):
+    if rows.isStreaming or not _is_worth_spreading(rows):
         return rows
     return rows.repartition(cores, *columns)
 
@@ -60,5 +65,10 @@ def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def _is_worth_spreading(rows: DataFrame) -> bool:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _TRIVIAL_BYTES < estimated_bytes(rows) <= _small_bytes(cores)
+
+
 def _small_bytes(cores: int) -> int:
     return min(cores * _SMALL_BYTES_PER_CORE, _SMALL_BYTES_AT_MOST)

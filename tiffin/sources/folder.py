@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
+from tiffin.operators.key_filters import split_by_repeats
 from tiffin.operators.keyed import first_per_key
-from tiffin.operators.partitions import spread_if_small, union_all
+from tiffin.operators.partitions import is_large, spread_if_small, union_all
 from tiffin.sources import mark_logs
 from tiffin.sources.schemas import COLLECTIONS, FEED_TABLES, TABLE_SCHEMAS
 from tiffin.storage.marks import Mark
@@ -21,8 +22,8 @@ class Changes(Protocol):
     def feed(self, collection: str) -> DataFrame:
         """Every delivered state of a collection's documents."""
 
-    def events(self) -> DataFrame:
-        """The outbox events, each once."""
+    def events(self, after: int | None = None) -> DataFrame:
+        """The outbox events, or those with an id `after` this one, each once."""
 
 
 def per_collection(rows_of: Callable[[str], DataFrame]) -> DataFrame:
@@ -41,10 +42,14 @@ def unique_events(outbox: DataFrame) -> DataFrame:
     """Each event once. Delivery repeats rows, but rows with one id are equal in all columns.
 
     The payload is no part of the key, so it is never hashed, and not even read unless it is used.
-    Time and type are, so that conditions on them still reach the scan.
+    Time and type are, so that conditions on them still reach the scan. Of a large outbox, only the
+    events that were repeated are shuffled.
     """
-    events = spread_if_small(outbox.where(is_event()), "id")
-    return first_per_key(events, ["id", "event_ts", "event_type"], ["id"])
+    events, key = outbox.where(is_event()), ["id", "event_ts", "event_type"]
+    if not is_large(events):
+        return first_per_key(spread_if_small(events, "id"), key, ["id"])
+    repeated, single = split_by_repeats(events, ["id"])
+    return single.union(first_per_key(repeated, key, ["id"]))
 
 
 @dataclass(frozen=True)
@@ -68,9 +73,10 @@ class Sources:
         """The bonus system's event log as delivered, repeats included."""
         return self._limited(self.table("bonus_outbox"), "outbox", "id")
 
-    def events(self) -> DataFrame:
-        """The bonus system's events, each once."""
-        return unique_events(self.outbox())
+    def events(self, after: int | None = None) -> DataFrame:
+        """The bonus system's events, or those with an id `after` this one, each once."""
+        outbox = self.outbox()
+        return unique_events(outbox if after is None else outbox.where(F.col("id") > after))
 
     def marks(self, layer: str) -> dict[str, Mark]:
         """Where the loads of `staging` or `core` stand, by the log that earlier runs left."""

@@ -77,9 +77,10 @@ class Staging(Layer):
         """All staged changes of a collection."""
         return self.changes[collection].read()
 
-    def events(self) -> DataFrame:
-        """The staged outbox events, each once."""
-        return self.event_log.read()
+    def events(self, after: int | None = None) -> DataFrame:
+        """The staged outbox events, or those with an id `after` this one, each once."""
+        events = self.event_log.read()
+        return events if after is None else events.where(events["id"] > after)
 
 
 class Core(Layer):
