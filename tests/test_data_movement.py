@@ -14,6 +14,7 @@ from tests.odd_sources import order, payment, restaurant
 from tiffin.core.load import CoreLoad
 from tiffin.functions import times
 from tiffin.operators import partitions
+from tiffin.runs.integrity import table_health
 from tiffin.sources.folder import unique_events
 from tiffin.storage import files
 from tiffin.storage.layout import Layout
@@ -128,3 +129,27 @@ def test_only_repeated_events_are_shuffled(spark, texts):
     with measured(spark) as work:
         assert_same_rows(unique_events(outbox), events)
     assert work.bytes_shuffled < 100_000
+
+
+@pytest.fixture
+def star(spark, warehouse):
+    """20,000 facts over 2,000 rows of each dimension; the last ten link to missing rows."""
+
+    def fill(table, count, **given):
+        plain = {"bigint": "id", "string": "sha2(string(id), 512)"}
+        kinds = {field.name: field.dataType.simpleString() for field in table.schema}
+        values = {name: plain.get(kind, "null") for name, kind in kinds.items()} | given
+        table.replace(spark.range(count).selectExpr(*(f"{v} `{n}`" for n, v in values.items())))
+
+    for dimension in warehouse.core.dimensions():
+        fill(dimension, 2000)
+    link = "if(id < 19990, id div 10, id)"
+    fill(warehouse.core.sales, 20_000, order_sk=link, product_sk=link)
+    return warehouse
+
+
+def test_few_broken_links_are_counted_without_shuffling_facts_for_each_link(spark, star):
+    with measured(spark) as work:
+        health = {name: counts for name, *counts in table_health(star).collect()}
+    assert health["fct_product_sales"] == [20_000, 0, 10, 0]
+    assert work.rows_shuffled < 80_000
