@@ -14,6 +14,7 @@ from tests.odd_sources import order, payment, restaurant
 from tiffin.core.load import CoreLoad
 from tiffin.functions import times
 from tiffin.operators import partitions
+from tiffin.plans import documents
 from tiffin.runs.integrity import table_health
 from tiffin.sources.folder import unique_events
 from tiffin.storage import files
@@ -153,3 +154,19 @@ def test_few_broken_links_are_counted_without_shuffling_facts_for_each_link(spar
         health = {name: counts for name, *counts in table_health(star).collect()}
     assert health["fct_product_sales"] == [20_000, 0, 10, 0]
     assert work.rows_shuffled < 80_000
+
+
+@pytest.fixture
+def tied_feed(spark):
+    """2,000 closed orders; ten tie with an open version, and five twice with a damaged one."""
+    damaged = order_feed(spark, 5, 6).withColumn("object_value", F.lit("~"))
+    parts = [order_feed(spark, 2000, 6), order_feed(spark, 10, 6, "OPEN"), damaged, damaged]
+    return materialize(partitions.union_all(parts))
+
+
+def test_a_load_shuffles_only_the_texts_that_tie(spark, tied_feed):
+    with measured(spark) as work:
+        sifted = documents.sift(tied_feed, documents.order_members)
+        counts = sifted.groupBy("order_status", "object_value").count()
+        assert_same_rows(counts, [("CLOSED", None, 1990), ("OPEN", None, 10), (None, "~", 5)])
+    assert work.bytes_shuffled < 100_000

@@ -8,6 +8,7 @@ from tiffin.core.load import SALES_TIME_MARK, CoreLoad, load_core
 from tiffin.core.sales import repair_links
 from tiffin.core.serial_keys import number_orders, serial_key_table
 from tiffin.functions import times
+from tiffin.operators.key_filters import narrowed_to
 from tiffin.operators.keyed import with_other
 from tiffin.operators.partitions import union_all
 from tiffin.sources.folder import Sources
@@ -151,7 +152,8 @@ def late_order_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     second.orders()
     repair_links(core)
 
-    retried = core.sales.read().join(unlinked, list(core.sales.key), "left_semi")
+    key = list(core.sales.key)
+    retried = narrowed_to(core.sales.read(), unlinked, key).join(unlinked, key, "left_semi")
     outcome = F.when(F.col("order_key").isNull(), "still_missing").otherwise("repaired")
     return views.follow(retried, "order_sk", core.orders, "order_key", "order_status").select(
         "event_id", "line_no", "order_id", "total_sum", outcome.alias("outcome"), "order_status"
