@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.event_log import measured
 from tests.odd_sources import order, payment, restaurant
+from tiffin.core import views
 from tiffin.core.load import CoreLoad
 from tiffin.functions import times
 from tiffin.operators import partitions
@@ -170,3 +171,10 @@ def test_a_load_shuffles_only_the_texts_that_tie(spark, tied_feed):
         counts = sifted.groupBy("order_status", "object_value").count()
         assert_same_rows(counts, [("CLOSED", None, 1990), ("OPEN", None, 10), (None, "~", 5)])
     assert work.bytes_shuffled < 100_000
+
+
+def test_facts_meet_five_dimensions_in_two_shuffles(spark, star):
+    with measured(spark) as work:
+        facts = views.sales_in_full(star.core).collect()
+    assert len(facts) == 20_000 and sum(fact.user_login is None for fact in facts) == 10
+    assert work.rows_shuffled < 3 * 20_000

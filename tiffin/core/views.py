@@ -43,14 +43,19 @@ def sales(core: Core) -> DataFrame:
 
 
 def sales_in_full(core: Core) -> DataFrame:
-    """The sales fact with what all five dimensions say about each line."""
+    """The sales fact with what all five dimensions say about each line.
+
+    An order's own links are followed once for the order, before its lines are joined to it.
+    """
     links = ["user_sk", "restaurant_sk", "timestamp_sk"]
+    order_sk = F.col("id").alias("order_sk")
+    placed = core.orders.read().select(order_sk, "order_key", "order_status", *links)
+    placed = follow(placed, "user_sk", core.users, "user_login")
+    placed = follow(placed, "restaurant_sk", core.restaurants, "restaurant_name")
+    placed = follow(placed, "timestamp_sk", core.timestamps, order_date="date", order_time="time")
     product = ["product_id", "product_name", "product_price"]
     rows = follow(_facts(core), "product_sk", core.products, *product)
-    rows = follow(rows, "order_sk", core.orders, "order_key", "order_status", *links)
-    rows = follow(rows, "user_sk", core.users, "user_login")
-    rows = follow(rows, "restaurant_sk", core.restaurants, "restaurant_name")
-    return follow(rows, "timestamp_sk", core.timestamps, order_date="date", order_time="time")
+    return look_up(rows, placed, ["order_sk"], "left").drop("order_sk")
 
 
 def _facts(core: Core) -> DataFrame:
