@@ -25,9 +25,8 @@ def store_sales(core: Core, events: DataFrame, within: Column | None = None) ->
     """
     payloads = payments.open_payloads(payments.dated_transactions(events))
     rejected_text = F.when(~F.col("readable"), F.col("event_value"))
-    shredded, rejected_count = materialize_counted(
-        payments.expand_lines(payloads.withColumn("event_value", rejected_text)), ~F.col("readable")
-    )
+    expanded = payments.expand_lines(payloads.withColumn("event_value", rejected_text))
+    shredded, rejected_count = materialize_counted(expanded, ~F.col("readable"), dense=True)
     lines = shredded.where(F.col("line_no").isNotNull()).select(*payments.LINE_COLUMNS)
 
     def append_facts() -> None:

@@ -30,16 +30,11 @@ def orders(core: Core) -> DataFrame:
 
 def sales(core: Core) -> DataFrame:
     """The sales fact with the natural keys of its product version and its order."""
-    rows = follow(
-        _facts(core),
-        "product_sk",
-        core.products,
-        "product_id",
-        product_restaurant_id="restaurant_id",
-        product_restaurant_from="restaurant_from",
-    )
-    rows = follow(rows, "order_sk", core.orders, "order_key")
-    return rows.select(*[name for name in rows.columns if name not in FACT_AMOUNTS], *FACT_AMOUNTS)
+    # Orders go first: their lines are stored side by side, and they add the least to each line.
+    rows = follow(_facts(core), "order_sk", core.orders, "order_key")
+    owner = {"product_restaurant_id": "restaurant_id", "product_restaurant_from": "restaurant_from"}
+    rows = follow(rows, "product_sk", core.products, "product_id", **owner)
+    return rows.select(*core.sales.key, "product_id", *owner, "order_key", *FACT_AMOUNTS)
 
 
 def sales_in_full(core: Core) -> DataFrame:
