@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.event_log import measured
 from tests.odd_sources import order, payment, restaurant
 from tiffin.core import views
-from tiffin.core.load import CoreLoad
+from tiffin.core.load import CoreLoad, accept_documents
 from tiffin.functions import times
 from tiffin.operators import partitions
 from tiffin.plans import documents
@@ -187,3 +187,9 @@ def test_product_keys_are_not_shuffled_with_the_facts(spark, star):
     with measured(spark) as work:
         assert len(views.sales(star.core).collect()) == 20_000
     assert work.bytes_shuffled < 8_000_000
+
+
+def test_the_working_copy_of_a_feed_is_dense(warehouse, tied_feed):
+    versions = accept_documents(warehouse.core, "orders", tied_feed)
+    assert versions.count() == 2000
+    assert all(file.endswith(".zstd.parquet") for file in versions.inputFiles())
