@@ -22,6 +22,7 @@ from tiffin.storage import files
 from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
+from tiffin.streaming.orders import PaymentMatchStream
 from tiffin.streaming.settlement import SettlementStream
 
 
@@ -193,3 +194,13 @@ def test_the_working_copy_of_a_feed_is_dense(warehouse, tied_feed):
     versions = accept_documents(warehouse.core, "orders", tied_feed)
     assert versions.count() == 2000
     assert all(file.endswith(".zstd.parquet") for file in versions.inputFiles())
+
+
+def test_matching_payments_shuffles_no_untied_text(spark, warehouse, sources_of):
+    outbox = sources_of(bonus_outbox=[payment(1, datetime(2024, 1, 7), "7", soup=1)]).outbox()
+    job = PaymentMatchStream(warehouse)
+    with measured(spark) as work:
+        for day in (7, 6):
+            job._apply(partitions.union_all([order_feed(spark, 1000, day), outbox]))
+    assert work.bytes_shuffled < 1_000_000
+    assert_same_rows(job.closings.read().groupBy("payments").count(), [(0, 1999), (1, 1)])

@@ -86,13 +86,12 @@ def shred(feed: DataFrame, members: Members) -> DataFrame:
 
 def versions(feed: DataFrame, members: Members) -> DataFrame:
     """Every version of every document, with its text and typed members."""
-    readable = shred(feed, members).where("readable").drop("readable")
-    return first_per_key(readable, CHANGE_KEY, [F.desc("object_value")])
+    return _greatest_texts(feed, lambda rows: _readable(shred(rows, members)), CHANGE_KEY)
 
 
 def latest_versions(feed: DataFrame, members: Members) -> DataFrame:
     """The latest version of every document, with its text and typed members."""
-    return latest_rows(shred(feed, members).where("readable").drop("readable"))
+    return latest_rows(_readable(shred(feed, members)))
 
 
 def sift(feed: DataFrame, members: Members) -> DataFrame:
@@ -106,6 +105,10 @@ def sift(feed: DataFrame, members: Members) -> DataFrame:
     return sifted.drop("object_value").withColumnRenamed("rejected_text", "object_value")
 
 
+def _readable(shredded: DataFrame) -> DataFrame:
+    return shredded.where("readable").drop("readable")
+
+
 def _greatest_texts(
     feed: DataFrame, parse: Callable[[DataFrame], DataFrame], key: list[str]
 ) -> DataFrame:

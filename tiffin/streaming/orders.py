@@ -38,7 +38,7 @@ class _OrderHistory(JobState):
     def _versions_of(self, batch: DataFrame) -> DataFrame:
         found = documents.versions(batch, documents.order_members)
         found = found.withColumnRenamed("object_id", "order_key")
-        return materialize(found.select(*self.versions.schema.names))
+        return materialize(found.select(*self.versions.schema.names), dense=True)
 
     def _remember(self, versions: DataFrame, touched: BatchKeys) -> None:
         in_batch = touched.admit("order_key")
@@ -140,7 +140,7 @@ class PaymentMatchStream(_OrderHistory):
         # A payment is in force around its time. The join's bounds are strict, so they lie just
         # outside.
         reach = F.lit(PAY_WITHIN + times.MICROSECOND)
-        spans = of_touched_orders(self.payments.read()).withColumns(
+        spans = touched.narrow(self.payments.read(), "order_key").withColumns(
             {"active_from": F.col("event_ts") - reach, "active_to": F.col("event_ts") + reach}
         )
         matched = as_of_join(closings, spans, "order_key", "closed_ts", F.col("event_id"))
