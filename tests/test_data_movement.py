@@ -22,7 +22,7 @@ from tiffin.storage import files
 from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
-from tiffin.streaming.orders import PaymentMatchStream
+from tiffin.streaming.orders import LifecycleStream, PaymentMatchStream
 from tiffin.streaming.settlement import SettlementStream
 
 
@@ -204,3 +204,13 @@ def test_matching_payments_shuffles_no_untied_text(spark, warehouse, sources_of)
             job._apply(partitions.union_all([order_feed(spark, 1000, day), outbox]))
     assert work.bytes_shuffled < 1_000_000
     assert_same_rows(job.closings.read().groupBy("payments").count(), [(0, 1999), (1, 1)])
+
+
+def test_following_orders_shuffles_no_untied_text(spark, warehouse):
+    job = LifecycleStream(warehouse)
+    with measured(spark) as work:
+        job._apply(order_feed(spark, 1000, 7))
+        job._apply(order_feed(spark, 600, 6, "OPEN"))
+    assert work.bytes_shuffled < 500_000
+    counts = job.states().groupBy("version_count", "order_status", "state").count()
+    assert_same_rows(counts, [(2, "CLOSED", "slow", 600), (1, "CLOSED", "on_time", 400)])

@@ -79,14 +79,17 @@ class LifecycleStream(_OrderHistory):
         touched = BatchKeys(versions, "order_key")
         self._remember(versions, touched)
         is_finished = F.col("order_status").isin(CLOSED, CANCELLED)
-        summaries = touched.match(self.versions.read(), "order_key").groupBy("order_key").agg(
+        # Rows without a time mark the batch's orders, so one shuffle both finds and sums them.
+        history = [touched.narrow(self.versions.read(), "order_key"), touched.batch]
+        summaries = union_all(history).groupBy("order_key").agg(
             F.min("update_ts").alias("first_ts"),
             F.min(F.when(is_finished, F.col("update_ts"))).alias("finished_ts"),
-            F.count("*").alias("version_count"),
+            F.count("update_ts").alias("version_count"),
             F.max_by("order_status", "update_ts").alias("order_status"),
             F.max("update_ts").alias("last_ts"),
+            F.bool_or(F.isnull("update_ts")).alias("is_touched"),
         )
-        self.orders.merge(summaries, within=touched.admit("order_key"))
+        self.orders.merge(summaries.where("is_touched"), within=touched.admit("order_key"))
 
 
 class PaymentMatchStream(_OrderHistory):
