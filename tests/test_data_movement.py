@@ -16,6 +16,7 @@ from tiffin.core.load import CoreLoad, accept_documents
 from tiffin.functions import times
 from tiffin.operators import partitions
 from tiffin.plans import documents
+from tiffin.plans.star import Star
 from tiffin.runs.integrity import table_health
 from tiffin.sources.folder import unique_events
 from tiffin.storage import files
@@ -214,3 +215,19 @@ def test_following_orders_shuffles_no_untied_text(spark, warehouse):
     assert work.bytes_shuffled < 500_000
     counts = job.states().groupBy("version_count", "order_status", "state").count()
     assert_same_rows(counts, [(2, "CLOSED", "slow", 600), (1, "CLOSED", "on_time", 400)])
+
+
+def test_superseded_orders_are_parsed_only_behind_a_damaged_row(spark, tmp_path):
+    def latest_orders(*parts):
+        feed = partitions.union_all(parts)
+        feed.write.mode("append").parquet(f"{tmp_path}/order_docs.parquet")
+        return Star.from_folder(spark, str(tmp_path)).latest_orders.groupBy("order_status").count()
+
+    counts = latest_orders(order_feed(spark, 500, 6, "OPEN"), order_feed(spark, 500, 7))
+    with measured(spark) as work:
+        assert_same_rows(counts, [("CLOSED", 500)])
+    assert work.rows_read == 500
+
+    damaged = order_feed(spark, 600, 9).withColumn("object_value", F.lit("{"))
+    counts = latest_orders(order_feed(spark, 5, 8, "CANCELLED"), damaged.where("object_id != '9'"))
+    assert_same_rows(counts, [("CLOSED", 495), ("CANCELLED", 5)])

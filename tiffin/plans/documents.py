@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.json_values import DOCUMENT, Json, with_document
 from tiffin.functions.times import is_dated
 from tiffin.operators.key_filters import split_by_repeats
-from tiffin.operators.keyed import first_per_key
+from tiffin.operators.keyed import first_per_key, matching
 from tiffin.operators.partitions import is_large, spread_if_small
+from tiffin.storage.scratch import materialize, materialize_counted
 
 Members = Callable[[Json], list[Column]]
 
@@ -94,6 +95,23 @@ def latest_versions(feed: DataFrame, members: Members) -> DataFrame:
     return latest_rows(_readable(shred(feed, members)))
 
 
+def latest_members(feed: DataFrame, members: Members) -> DataFrame:
+    """As `latest_versions`, without the text.
+
+    In a large feed, a document's earlier rows are parsed only if its last one is unreadable.
+    """
+    if not is_large(feed):
+        return latest_versions(feed, members).drop("object_value")
+    is_damaged = ~F.col("readable")
+    last = shred(latest_rows(feed), members).drop("object_value")
+    last, damaged_count = materialize_counted(last, is_damaged)
+    if not damaged_count:
+        return _readable(last)
+    damaged = materialize(last.where(is_damaged).select("object_id"))
+    earlier = latest_versions(matching(feed, damaged, ["object_id"]), members)
+    return _readable(last).union(earlier.drop("object_value"))
+
+
 def sift(feed: DataFrame, members: Members) -> DataFrame:
     """The versions and the distinct unreadable rows from one parse; only the latter keep text."""
     rejected_text = F.when(~F.col("readable"), F.col("object_value"))

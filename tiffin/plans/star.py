@@ -75,7 +75,7 @@ class Star:
     def latest_orders(self) -> DataFrame:
         """The current state of every order."""
         feed = self.changes.feed("orders")
-        return dimensions.as_orders(documents.latest_versions(feed, documents.order_members))
+        return dimensions.as_orders(documents.latest_members(feed, documents.order_members))
 
     @cached_property
     def placed_orders(self) -> DataFrame:
