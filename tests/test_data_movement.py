@@ -13,6 +13,7 @@ from tests.event_log import measured
 from tests.odd_sources import order, payment, restaurant
 from tiffin.core import views
 from tiffin.core.load import CoreLoad, accept_documents
+from tiffin.core.sales import repair_links
 from tiffin.functions import times
 from tiffin.operators import partitions
 from tiffin.plans import documents
@@ -231,3 +232,21 @@ def test_superseded_orders_are_parsed_only_behind_a_damaged_row(spark, tmp_path)
     damaged = order_feed(spark, 600, 9).withColumn("object_value", F.lit("{"))
     counts = latest_orders(order_feed(spark, 5, 8, "CANCELLED"), damaged.where("object_id != '9'"))
     assert_same_rows(counts, [("CLOSED", 495), ("CANCELLED", 5)])
+
+
+def test_a_late_menu_relinks_no_sale_from_before_its_day(spark, warehouse, sources_of):
+    menus = [("r", restaurant("R", soup=day), datetime(2024, 1, day, 12)) for day in (1, 20)]
+    moments = [datetime(2024, 1, 20), datetime(2024, 1, 21), *[datetime(2024, 1, 5)] * 500]
+    sold = [payment(number, when, "o", soup=1) for number, when in enumerate(moments, 1)]
+    core = warehouse.core
+    first = CoreLoad(core, sources_of(restaurant_docs=menus[:1], bonus_outbox=sold))
+    second = CoreLoad(core, sources_of(restaurant_docs=menus))
+    for load in (first.restaurants, first.products, first.sales):
+        load()
+    second.restaurants()
+    second.products()
+    with measured(spark) as work:
+        repair_links(core)
+    assert work.rows_written < 50
+    changed = core.sales.changes_since(1).select("event_id", F.isnull("product_sk"))
+    assert_same_rows(changed, [(1, True), (2, False)])

@@ -203,13 +203,15 @@ def late_product_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     for load in (first.restaurants, first.products, first.sales):
         load()
     version, key = core.sales.version(), list(core.sales.key)
-    before = with_link(core.sales.read().select(*key, "product_sk"), "old")
+    before = core.sales.read()
     second.restaurants()
     second.products()
     repair_links(core)
 
     line = [*key, "product_id", "event_ts", "total_sum", "product_sk"]
-    changed = core.sales.changes_since(version).select(*line).join(before, key)
+    changed = core.sales.changes_since(version).select(*line)
+    before = narrowed_to(before, changed, key).select(*key, "product_sk")
+    changed = changed.join(with_link(before, "old"), key)
     outcome = (
         F.when(F.col("old_restaurant_id").isNull(), "linked")
         .when(F.col("new_restaurant_id").isNull(), "unlinked")

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import MICROSECOND
 from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.keyed import look_up, same_key
-from tiffin.operators.partitions import union_all
+from tiffin.operators.partitions import is_small, union_all
 from tiffin.plans import dimensions, payments
 from tiffin.session import concurrently
-from tiffin.storage.changes import unseen_changes
-from tiffin.storage.scratch import materialize_counted
+from tiffin.storage.changes import last_seen, unseen_changes
+from tiffin.storage.scratch import materialize, materialize_counted
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Core
 
@@ -48,13 +49,14 @@ def repair_links(core: Core) -> None:
     seen, reader = core.seen_versions, core.sales.name
     with (
         unseen_changes(seen, reader, core.orders, with_deleted_flag=True) as orders,
-        unseen_changes(seen, reader, core.products) as products,
+        unseen_changes(seen, reader, core.products, with_deleted_flag=True) as products,
     ):
         due = []
         if orders is not None and core.sales.version():
             due.append(_gained_or_lost_order(core.sales.read(), orders))
         if products is not None and core.sales.version():
-            due.append(_sold_after_change(core.sales, products))
+            known = core.products.read(last_seen(seen, reader, core.products))
+            due.append(_sold_after_change(core.sales, products, known))
         if due:
             facts = union_all(due).drop("order_sk", "product_sk")
             facts, count = materialize_counted(facts.distinct() if len(due) > 1 else facts)
@@ -71,10 +73,18 @@ def _gained_or_lost_order(facts: DataFrame, changed_orders: DataFrame) -> DataFr
     return facts.join(changed.select(F.struct("*").alias("other")), is_due, "left_semi")
 
 
-def _sold_after_change(sales: Table, changed_products: DataFrame) -> DataFrame:
-    keys = BatchKeys(changed_products, "product_id", "active_from")
+def _sold_after_change(sales: Table, changed_products: DataFrame, known: DataFrame) -> DataFrame:
+    """A `known` version that stays can only have moved its end; sales before both ends stand."""
+    keys = BatchKeys(changed_products, "id", "product_id", "active_from")
     facts = keys.narrow(sales.read(since=keys.least("active_from")), "product_id")
-    changes = changed_products.groupBy("product_id").agg(F.min("active_from").alias("changed_from"))
+    version = ["id", "product_id", "active_from"]
+    ends = keys.narrow(known, "id").select(*version, F.col("active_to").alias("known_to"))
+    stays = F.col("known_to").isNotNull() & ~F.col("deleted")
+    last_unchanged = F.least("active_to", "known_to") - F.lit(MICROSECOND)
+    changed_from = F.greatest("active_from", F.when(stays, last_unchanged))
+    compared = look_up(changed_products, ends, version, "left")
+    changes = compared.groupBy("product_id").agg(F.min(changed_from).alias("changed_from"))
+    changes = changes if is_small(facts) else materialize(changes)
     sold = look_up(facts, changes, ["product_id"])
     return sold.where(F.col("event_ts") > F.col("changed_from")).drop("changed_from")
 
