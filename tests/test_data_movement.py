@@ -20,10 +20,13 @@ from tiffin.plans import documents
 from tiffin.plans.star import Star
 from tiffin.runs.integrity import table_health
 from tiffin.sources.folder import unique_events
+from tiffin.staging.order_system import store_changes
 from tiffin.storage import files
 from tiffin.storage.layout import Layout
 from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
+from tiffin.streaming.files import replay
+from tiffin.streaming.loads import stage_documents
 from tiffin.streaming.orders import LifecycleStream, PaymentMatchStream
 from tiffin.streaming.settlement import SettlementStream
 
@@ -250,3 +253,18 @@ def test_a_late_menu_relinks_no_sale_from_before_its_day(spark, warehouse, sourc
     assert work.rows_written < 50
     changed = core.sales.changes_since(1).select("event_id", F.isnull("product_sk"))
     assert_same_rows(changed, [(1, True), (2, False)])
+
+
+def test_streamed_documents_are_shuffled_once(spark, warehouse):
+    feed = materialize(order_feed(spark, 2000, 7).union(order_feed(spark, 20, 6, "OPEN")))
+    with measured(spark) as work:
+        replay(lambda stream: stage_documents(warehouse, stream, "orders"), feed)
+    assert work.bytes_shuffled < 3_000_000
+    assert_same_rows(warehouse.staging.documents["orders"].read(), order_feed(spark, 2000, 7))
+    assert_same_rows(warehouse.staging.feed("orders"), feed)
+
+
+def test_a_large_batch_replaces_documents_older_than_all_of_it(spark, warehouse):
+    for day in (6, 7):
+        store_changes(warehouse.staging, "orders", order_feed(spark, 200, day))
+    assert_same_rows(warehouse.staging.documents["orders"].read(), order_feed(spark, 200, 7))

@@ -44,7 +44,7 @@ class _Replay:
         folder = scratch_folder(self.spark, "replay")
         self.waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(self.waiting)
+        dealt.write.options(**files.DENSE).partitionBy("delivery").parquet(self.waiting)
         files.make_folder(self.spark, self.inbox)
 
     def deliver(self, count: int) -> DataFrame:
