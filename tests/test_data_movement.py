@@ -19,7 +19,7 @@ from tiffin.operators import partitions
 from tiffin.plans import documents
 from tiffin.plans.star import Star
 from tiffin.runs.integrity import table_health
-from tiffin.sources.folder import unique_events
+from tiffin.sources.folder import Sources, unique_events
 from tiffin.staging.order_system import store_changes
 from tiffin.storage import files
 from tiffin.storage.layout import Layout
@@ -268,3 +268,15 @@ def test_a_large_batch_replaces_documents_older_than_all_of_it(spark, warehouse)
     for day in (6, 7):
         store_changes(warehouse.staging, "orders", order_feed(spark, 200, day))
     assert_same_rows(warehouse.staging.documents["orders"].read(), order_feed(spark, 200, 7))
+
+
+def test_resumed_orders_shuffle_no_text_and_keep_ids(spark, warehouse, sources_of, tmp_path):
+    core, opening = warehouse.core, ("r", restaurant("R"), datetime(2024, 1, 1))
+    CoreLoad(core, sources_of(restaurant_docs=[opening])).restaurants()
+    with measured(spark) as work:
+        for feed in (order_feed(spark, 1000, 6, "OPEN"), order_feed(spark, 1500, 7)):
+            feed.write.mode("append").parquet(f"{tmp_path}/order_docs.parquet")
+            CoreLoad(core, Sources(spark, str(tmp_path))).orders()
+    assert work.bytes_shuffled < 1_000_000
+    assert_same_rows(core.orders.read().groupBy("order_status").count(), [("CLOSED", 1500)])
+    assert core.orders.read(1).join(core.orders.read(), ["id", "order_key"]).count() == 1000
