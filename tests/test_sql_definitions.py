@@ -19,7 +19,7 @@ def check(spark, name, source_dir):
 @pytest.fixture(scope="module")
 def odd_row_checks(request, spark, odd_dir):
     """The selected checks of `test_odd_rows`, run a few at a time in sessions of their own."""
-    tests = [item for item in request.session.items if item.originalname == "test_odd_rows"]
+    tests = [item for item in request.session.items if item.function is test_odd_rows]
     names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, spark.newSession(), name, odd_dir) for name in names}
