@@ -186,13 +186,13 @@ def test_facts_meet_five_dimensions_in_two_shuffles(spark, star):
     assert work.rows_shuffled < 3 * 20_000
 
 
-def test_product_keys_are_not_shuffled_with_the_facts(spark, star):
+def test_product_keys_are_not_shuffled_with_the_facts(spark, star, as_if_large):
     products = star.core.products
     products.replace(products.read().withColumn("product_id", F.expr(noise())))
     star.core.sales.replace(star.core.sales.read().withColumn("order_sk", F.col("event_id") % 2000))
     with measured(spark) as work:
         assert len(views.sales(star.core).collect()) == 20_000
-    assert work.bytes_shuffled < 8_000_000
+    assert work.bytes_shuffled < 5_000_000
 
 
 def test_the_working_copy_of_a_feed_is_dense(warehouse, tied_feed):
