@@ -195,6 +195,12 @@ def test_product_keys_are_not_shuffled_with_the_facts(spark, star, as_if_large):
     assert work.bytes_shuffled < 5_000_000
 
 
+def test_the_sales_view_joins_products_last(warehouse):
+    plan = views.sales(warehouse.core)._jdf.queryExecution().analyzed().toString()
+    last, first = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "order_sk" in first and "product_sk" in last
+
+
 def test_the_working_copy_of_a_feed_is_dense(warehouse, tied_feed):
     versions = accept_documents(warehouse.core, "orders", tied_feed)
     assert versions.count() == 2000
