@@ -36,10 +36,12 @@ _MEMBERS = {
 }
 
 
-def accept_documents(core: Core, collection: str, rows: DataFrame) -> DataFrame:
+def accept_documents(
+    core: Core, collection: str, rows: DataFrame, members: documents.Members | None = None
+) -> DataFrame:
     """The typed versions among feed rows, after quarantining the unreadable ones."""
     is_rejected = ~F.col("readable")
-    sifted = documents.sift(rows, _MEMBERS[collection])
+    sifted = documents.sift(rows, members or _MEMBERS[collection])
     sifted, rejected = materialize_counted(sifted, is_rejected, dense=True)
     if rejected:
         core.rejected_documents[collection].insert_missing(sifted.where(is_rejected))
@@ -55,11 +57,15 @@ class CoreLoad:
 
     However the changes are split into runs, and wherever a run stops, the next complete run leaves
     the same tables as one load of everything. The loads are listed in dependency order.
+
+    With `read_menus_ahead`, the restaurant load parses the menus too, which saves the product load
+    a pass over the feed. Turn it off for a run that loads no products.
     """
 
-    def __init__(self, core: Core, staged: Changes):
+    def __init__(self, core: Core, staged: Changes, read_menus_ahead: bool = True):
         self.core = core
         self.staged = staged
+        self.read_menus_ahead = read_menus_ahead
         # Two loads read each of the restaurant and order feeds, as a rule from equal marks.
         self._taken: dict[tuple, tuple[Batch | None, DataFrame | None]] = {}
 
@@ -154,12 +160,16 @@ class CoreLoad:
         """The versions that are due, or None; the next mark is logged when the block succeeds."""
         collection = FEED_OF_LOAD[mark_key]
         mark = self.core.marks.current(mark_key, times.TIME_FLOOR)
+        members = _MEMBERS[collection]
+        if mark_key == "restaurants" and not self.read_menus_ahead:
+            members = documents.restaurant_members
         with self._arrivals(mark_key) as (seen, arrivals):
-            if (collection, mark, seen) not in self._taken:
+            if (members, mark, seen) not in self._taken:
                 batch, rows = self._due_rows(collection, mark, arrivals)
-                versions = None if rows is None else accept_documents(self.core, collection, rows)
-                self._taken[collection, mark, seen] = batch, versions
-            batch, versions = self._taken[collection, mark, seen]
+                if rows is not None:
+                    rows = accept_documents(self.core, collection, rows, members)
+                self._taken[members, mark, seen] = batch, rows
+            batch, versions = self._taken[members, mark, seen]
             yield versions
         if batch:
             self.core.marks.log(mark_key, batch.next_mark)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.batch_keys import BatchKeys
 from tiffin.operators.keyed import first_per_key, look_up, matching
-from tiffin.operators.partitions import gather_if_trivial, union_all
+from tiffin.operators.partitions import gather_if_trivial, is_small, union_all
 from tiffin.plans import dimensions
 from tiffin.plans.dimensions import ORDER_COLUMNS
 from tiffin.storage.changes import unseen_changes
-from tiffin.storage.scratch import materialize_counted, reusable
+from tiffin.storage.scratch import materialize, materialize_counted, reusable
 from tiffin.storage.warehouse import Core
 
 
@@ -80,6 +80,9 @@ def _place(core: Core, states: DataFrame) -> None:
     had_pending, withdrawn = core.pending_orders.version() > 0, None
     in_batch = keys.admit_in(core.orders.read(), "order_key")
     if held_count:
+        if not is_small(held):
+            # Stored, they are known to be few, so the dimension isn't shuffled to find them.
+            held = materialize(held, dense=True)
         core.pending_orders.merge(dimensions.with_hold_reason(held, restaurants), within=in_batch)
         withdrawn = matching(core.orders.read().where(in_batch), held, ["order_key"])
     core.orders.merge(kept, within=in_batch, replacing=withdrawn)

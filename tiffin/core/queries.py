@@ -15,8 +15,8 @@ from tiffin.sources.folder import Sources
 from tiffin.storage.warehouse import Warehouse
 
 
-def _first_load(sources: Sources) -> CoreLoad:
-    return CoreLoad(Warehouse.temporary(sources.spark).core, sources)
+def _first_load(sources: Sources, read_menus_ahead: bool = True) -> CoreLoad:
+    return CoreLoad(Warehouse.temporary(sources.spark).core, sources, read_menus_ahead)
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def dim_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order dimension: each order with its user, moment and restaurant version."""
-    load = _first_load(Sources(spark, source_dir))
+    load = _first_load(Sources(spark, source_dir), read_menus_ahead=False)
     load.side_by_side(load.users, load.restaurants, load.timestamps)
     load.orders()
     return views.orders(load.core)
@@ -58,7 +58,7 @@ def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pending_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load orders; returns those held back for lack of a valid restaurant version, and why."""
-    load = _first_load(Sources(spark, source_dir))
+    load = _first_load(Sources(spark, source_dir), read_menus_ahead=False)
     load.side_by_side(load.restaurants, load.timestamps)
     load.orders()
     held = load.core.pending_orders.read()
@@ -99,7 +99,7 @@ def orders_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume the order load from its logged mark; returns its effect on each changed order."""
     sources = Sources(spark, source_dir)
     mark = sources.marks("core")["orders"]
-    first = _first_load(sources.up_to(orders=mark))
+    first = _first_load(sources.up_to(orders=mark), read_menus_ahead=False)
     first.side_by_side(first.users, first.restaurants, first.timestamps)
     first.orders()
     core = first.core
@@ -163,7 +163,8 @@ def late_order_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 def held_order_retry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Let a stalled restaurant feed catch up; returns the orders released, moved or still held."""
     sources = Sources(spark, source_dir)
-    first = _first_load(sources.up_to(restaurants=sources.marks("staging")["restaurants"]))
+    stalled = sources.up_to(restaurants=sources.marks("staging")["restaurants"])
+    first = _first_load(stalled, read_menus_ahead=False)
     first.side_by_side(first.users, first.restaurants, first.timestamps)
     first.orders()
     core = first.core

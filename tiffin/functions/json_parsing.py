@@ -51,7 +51,7 @@ def sealed_text(source: Column, texts: Sequence[str], amounts: Sequence[str]) ->
     named in `texts` are quoted. Those in `amounts` that a variant would round are quoted too,
     after the seal, which tells them from strings.
     """
-    is_object = source.startswith("{") | source.rlike(r"\A\s*\{")
+    is_object = _opens_object(source)
     source = _quote_numbers(source, texts, _ANY_NUMBER, "")
     source = _quote_numbers(source, amounts, _INEXACT_NUMBER, SEAL)
     ending = f',{{"{SEAL}":true}}]}}'
@@ -72,6 +72,19 @@ def parse_sealed(column: str) -> Column:
     return F.coalesce(F.try_parse_json(column), F.when(is_long, F.expr(second_attempt)))
 
 
+def parse_unchanged(source: Column) -> Column:
+    """The object and the seal as a variant array, with no number quoted; null if Spark refuses it.
+
+    The seal holds an empty array, which unlike a plain value is read without a cast.
+    """
+    sealed = F.concat(F.lit("["), source, F.lit(f',{{"{SEAL}":[]}}]'))
+    return F.try_parse_json(F.when(_opens_object(source), sealed))
+
+
+def _opens_object(source: Column) -> Column:
+    return source.startswith("{") | source.rlike(r"\A\s*\{")
+
+
 def _quote_numbers(source: Column, members: Sequence[str], number: str, prefix: str) -> Column:
     if not members:
         return source

@@ -4,18 +4,21 @@ A text is parsed once into a variant, and members are then picked from it by pat
 wrong kind nulls only its own column, where `from_json` would discard the array around it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import times
-from tiffin.functions.json_parsing import SEAL, parse_sealed, sealed_text
+from tiffin.functions.json_parsing import SEAL, parse_sealed, parse_unchanged, sealed_text
 from tiffin.functions.money import AMOUNT
 
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
+# How a container or a number reads as text. A string that looks like one is only parsed again.
+_MAYBE_NO_STRING = r"\A(?:[{\[]|-?(?:\d[\d.E+-]*+|Infinity)\z)"
+
 # The kind of a JSON value by its first character; every other one is a string or a number.
 _KINDS = {"{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -97,6 +100,30 @@ def with_document(
     ).drop("_sealed")
 
 
+def with_text_members(
+    rows: DataFrame, text_column: str, members: Callable[[Json], list[Column]], texts: Sequence[str]
+) -> DataFrame:
+    """Add `readable` and `members`, which are texts, ids or times, as `with_document` reads them.
+
+    Searching a text for numbers to quote costs as much as parsing it, and strings don't need it. So
+    each text is parsed as it is, and goes through `with_document` only if that fails or one of the
+    members may be no string.
+    """
+    source, is_whole = F.col(text_column), Json("_plain", "$[1]")[SEAL].elements().isNotNull()
+    plain = rows.withColumn("_plain", parse_unchanged(source)).select(
+        *rows.columns, is_whole.alias("readable"), *members(Json("_plain", "$[0]"))
+    )
+    added, is_settled = dict(plain.dtypes[len(rows.columns) :]), F.col("readable")
+    for name, data_type in added.items():
+        if data_type == "string":
+            is_settled &= F.col(name).isNull() | ~F.col(name).rlike(_MAYBE_NO_STRING)
+    settled = plain.select(*rows.columns, F.when(is_settled, F.struct(*added)).alias("_settled"))
+    rest = settled.withColumn("_rest", F.when(F.col("_settled").isNull(), source))
+    found = F.coalesce("_settled", F.struct("readable", *members(DOCUMENT)))
+    parsed = with_document(rest, "_rest", texts).withColumn("_found", found)
+    return parsed.select(*rows.columns, "_found.*")
+
+
 def kind(variant: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`."""
     first_character = F.substring(F.to_json(variant), 1, 1)

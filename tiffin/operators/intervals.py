@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import times
 from tiffin.operators.keyed import look_up, matching, top_per_key, without
+from tiffin.operators.partitions import is_small
 from tiffin.operators.sequences import along, max_before, next_row, rows_before
 from tiffin.storage.scratch import materialize, materialize_counted
 
@@ -37,6 +38,7 @@ def as_of_join(
 
     A join on key and range would compare each row with every version of its key. Here a key's
     few versions travel as one short array, and a key with many is looked up on a sorted timeline.
+    While the timelines can be broadcast in pages, `rows` are computed once and never sorted.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(INTERVALS_PER_ROW_SETTING, str(DEFAULT_INTERVALS_PER_ROW)))
@@ -59,6 +61,10 @@ def as_of_join(
 
     crowded = materialize(packed.where(is_crowded).select(key))
     timeline = _timeline(matching(intervals, crowded, [key]), key)
+    timeline, beyond_pages = materialize_counted(timeline, F.col("stretch") >= limit**2)
+    if not beyond_pages and is_small(timeline):
+        found = _search_arrays(rows, packed.where(~is_crowded), key, at)
+        return _search_pages(found, timeline, key, at, limit)
     return _search_arrays(without(rows, crowded, [key]), packed, key, at).unionByName(
         _search_timeline(materialize(matching(rows, crowded, [key])), timeline, key, at)
     )
@@ -107,11 +113,28 @@ def _timeline(intervals: DataFrame, key: str) -> DataFrame:
         stretches.select("*", level)
         .withColumn("block", F.expr("shiftright(stretch, level)"))
         .join(blocks, [key, "level", "block"], "left")
-        .groupBy(key, "edge")
+        .groupBy(key, "edge", "stretch")
         .agg(*answer)
     )
 
 
+def _search_pages(found: DataFrame, timeline: DataFrame, key: str, at: str, size: int) -> DataFrame:
+    """Fill in the answers of the timeline's keys: a row finds its page, and there its last edge."""
+
+    def last_reached(edges: str) -> Column:
+        return F.array_size(F.filter(edges, lambda edge: edge <= F.col(at))) - 1
+
+    edges = F.sort_array(F.collect_list(F.struct("edge", "match", "matches"))).alias("_edges")
+    pages = materialize(timeline.groupBy(key, F.expr(f"int(stretch div {size}) _page")).agg(edges))
+    starts = F.collect_list(F.get("_edges", 0)["edge"]).alias("_starts")
+    paged = look_up(found, materialize(pages.groupBy(key).agg(starts)), [key], "left")
+    paged = paged.select(*found.columns, last_reached("_starts").alias("_page"))
+    answer = F.get("_edges", last_reached("_edges.edge"))
+    answered = look_up(paged, pages, [key, "_page"], "left").withColumn("_answer", answer)
+    filled = {name: F.coalesce(f"_answer.{name}", name) for name in ("match", "matches")}
+    return answered.withColumns(filled).select(*found.columns)
+
+
 def _search_timeline(rows: DataFrame, timeline: DataFrame, key: str, at: str) -> DataFrame:
     """Sort rows in among the edges and give each the answer of the last edge before it."""
     edges = timeline.select(

@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import DOCUMENT, Json, with_document
+from tiffin.functions.json_values import DOCUMENT, Json, with_document, with_text_members
 from tiffin.functions.times import is_dated
 from tiffin.operators.key_filters import split_by_repeats
 from tiffin.operators.keyed import first_per_key, matching
-from tiffin.operators.partitions import is_large, spread_if_small
+from tiffin.operators.partitions import is_large, is_small, spread_if_small
 from tiffin.storage.scratch import materialize, materialize_counted
 
 Members = Callable[[Json], list[Column]]
@@ -80,9 +80,16 @@ def parse_feed(feed: DataFrame, with_prices: bool = True) -> DataFrame:
 
 
 def shred(feed: DataFrame, members: Members) -> DataFrame:
-    """The dated rows of a feed with `readable` and the typed members."""
-    parsed = parse_feed(feed.where(is_dated("update_ts")), with_prices=members is menu_members)
-    return parsed.select(*CHANGE_KEY, "object_value", "readable", *members(DOCUMENT))
+    """The dated rows of a feed with `readable` and the typed members.
+
+    A small feed gets the shorter plan, and any other without prices the cheaper parse.
+    """
+    dated, with_prices = feed.where(is_dated("update_ts")), members is menu_members
+    if with_prices or feed.isStreaming or is_small(feed):
+        parsed = parse_feed(dated, with_prices)
+        return parsed.select(*CHANGE_KEY, "object_value", "readable", *members(DOCUMENT))
+    rows = spread_if_small(dated, *CHANGE_KEY).select(*CHANGE_KEY, "object_value")
+    return with_text_members(rows, "object_value", members, _TEXT_MEMBERS)
 
 
 def versions(feed: DataFrame, members: Members) -> DataFrame:
